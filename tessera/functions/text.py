@@ -5,8 +5,8 @@ delete ASCII digits and fifteen punctuation characters (deleted, not replaced
 by a space), split on space, CR and LF only, and drop empty tokens. Tabs,
 non-breaking and zero-width spaces and all other symbols stay inside tokens.
 
-All expressions here are built-in Spark functions, so they run inside
-whole-stage code generation on the executors.
+All expressions here except :func:`nfc` are built-in Spark functions, so
+they run inside whole-stage code generation on the executors.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters deleted from a line before it is split: ASCII digits and the
 # fifteen characters , . : ; ' " ( ) ! ? ^ $ * % -
@@ -66,6 +67,6 @@ def nfc(c: Column | str) -> Column:
     return _nfc_udf(_col(c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))

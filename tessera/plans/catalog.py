@@ -114,7 +114,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = tb.text_lines(spark, tables_dir).schema
     work = fresh_work_path(spark, "word-count-stream")
     sj.word_count_stream(spark, src, schema, f"{work}/totals", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/totals")
+    return sj.read_result(spark, f"{work}/totals", "word string, n bigint")
 
 
 def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,7 +352,7 @@ def trade_count_per_year_stream(spark: SparkSession, tables_dir: str) -> DataFra
     schema = tb.trade_records(spark, tables_dir).schema
     work = fresh_work_path(spark, "trade-year-stream")
     sj.trade_count_per_year_stream(spark, src, schema, f"{work}/counts", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/counts")
+    return sj.read_result(spark, f"{work}/counts", "year string, n bigint")
 
 
 def trade_load_windows_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,7 +361,10 @@ def trade_load_windows_watermarked(spark: SparkSession, tables_dir: str) -> Data
     schema = tb.trade_records(spark, tables_dir).schema
     work = fresh_work_path(spark, "trade-load-windows")
     sj.load_windows(spark, src, schema, f"{work}/windows", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/windows")
+    return sj.read_result(
+        spark, f"{work}/windows",
+        "window_start timestamp, window_end timestamp, records bigint, value_usd double",
+    )
 
 
 # ---------------------------------------------------------------- sequences

@@ -8,7 +8,10 @@ under its own grammar (see :mod:`tessera.functions.numbers`).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FIRE_SCHEMA = T.StructType([
@@ -40,24 +43,43 @@ def scan_fires(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFr
     return spark.read.csv(path, schema=FIRE_SCHEMA, sep=",", quote="", header=False, mode=mode)
 
 
+def project_fields(
+    df: DataFrame, col: str, sep: str, names: list[str], positions: list[int] | None = None
+) -> DataFrame:
+    """Split a text column on a literal separator and pick fields by position.
+
+    Blank fields stay empty strings; positions past the end of a short line
+    are null. No quoting is applied.
+    """
+    parts = F.split(F.col(col), re.escape(sep), -1)
+    positions = positions if positions is not None else list(range(len(names)))
+    return df.select(
+        *[F.try_element_at(parts, F.lit(p + 1)).alias(n) for n, p in zip(names, positions)],
+        *[c for c in df.columns if c != col],
+    )
+
+
 def scan_trade(
-    spark: SparkSession, path: str, header: bool = False, mode: str = "PERMISSIVE"
+    spark: SparkSession, path: str, header: bool = False, with_source: bool = False
 ) -> DataFrame:
     """Read semicolon-separated trade extracts as ten text fields.
 
-    Blank fields stay empty strings (not null), as the raw line holds them; a
-    truncated line has nulls in its missing trailing fields.
+    Lines are split by position, so a blank field stays an empty string and a
+    truncated line has nulls in its missing trailing fields. A trailing CR is
+    dropped. With ``header`` the header lines (whose year field is the text
+    'year') are removed; without it they stay, as the raw files hold them.
+    With ``with_source`` each row also gets its file (``source_file``) and the
+    file's modification time (``loaded_at``).
     """
-    return spark.read.csv(
-        path,
-        schema=TRADE_SCHEMA,
-        sep=";",
-        quote="",
-        escape="",
-        header=header,
-        mode=mode,
-        nullValue="\u0000",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    raw = spark.read.text(path)
+    extra = []
+    if with_source:
+        extra = [
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("loaded_at"),
+        ]
+    lines = raw.select(F.regexp_replace("value", "\r\\z", "").alias("value"), *extra)
+    rows = project_fields(lines, "value", ";", TRADE_FIELDS)
+    if header:
+        rows = rows.where(F.coalesce(F.col("year") != F.lit("year"), F.lit(True)))
+    return rows
