@@ -8,7 +8,7 @@ passes over the data.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -104,17 +104,20 @@ def fire_label() -> Column:
 
 
 def fire_model_pipeline(seed: int = 11) -> Pipeline:
-    """Gradient-boosted trees on the weather fields, month and weekday."""
+    """A random forest on the weather fields, month and weekday.
+
+    All trees grow together, one distributed pass over the data per tree
+    level, so training cost grows with depth rather than with the tree count.
+    """
     month = StringIndexer(inputCol="month", outputCol="month_ix", handleInvalid="keep")
     day = StringIndexer(inputCol="day", outputCol="day_ix", handleInvalid="keep")
     feats = VectorAssembler(
         inputCols=[*MODEL_NUMERIC, "month_ix", "day_ix"], outputCol="features", handleInvalid="keep"
     )
-    gbt = GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, stepSize=0.1,
-        subsamplingRate=0.8, seed=seed, maxBins=64,
+    forest = RandomForestClassifier(
+        labelCol="label", featuresCol="features", numTrees=50, maxDepth=8, seed=seed, maxBins=64,
     )
-    return Pipeline(stages=[month, day, feats, gbt])
+    return Pipeline(stages=[month, day, feats, forest])
 
 
 def split_for_model(readings: DataFrame, folds: int = 5) -> tuple[DataFrame, DataFrame]:

@@ -100,14 +100,18 @@ def temp_area_correlation(readings: DataFrame) -> DataFrame:
     Null when fewer than two rows or either column is constant.
     """
     t = readings.select("month", _temp().alias("t"), "area").where(F.col("t").isNotNull())
+    # Built from the numerically stable co-moment aggregates; the guard keeps
+    # the division away from a zero variance (which ANSI mode would reject).
     g = t.groupBy("month").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("t", "area").alias("c"),
+        F.covar_pop("t", "area").alias("cov"),
         F.var_pop("t").alias("vt"),
         F.var_pop("area").alias("va"),
     )
     ok = (F.col("n") >= 2) & (F.col("vt") > 0) & (F.col("va") > 0)
-    return g.select("month", "n", F.when(ok, usable_double("c")).alias("correlation"))
+    corr = F.col("cov") / F.sqrt(F.col("vt") * F.col("va"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))
+    return g.select("month", "n", F.when(ok, bounded).alias("correlation"))
 
 
 def temp_median_by_month(readings: DataFrame) -> DataFrame:

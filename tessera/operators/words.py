@@ -188,12 +188,15 @@ def word_cooccurrence_in_line(lines: DataFrame, text_col: str = "value") -> Data
     The number of pairs is what the result holds; the only shuffle is the
     final count, which is combined map-side.
     """
-    words = F.array_sort(F.array_distinct(tx.token_array(text_col)))
-    per_line = lines.select(words.alias("w")).where(F.size("w") > 1)
-    firsts = per_line.select("w", F.posexplode("w").alias("i", "word_a"))
+    words = F.sort_array(F.array_distinct(tx.token_array(text_col)))
+    per_line = lines.select(words.alias("w"))
+    # The outer generators keep Spark from inferring size filters on ``w``,
+    # which it would push below the projection and so tokenize every line
+    # again; the padding rows they add are dropped on the generated column.
+    firsts = per_line.select("w", F.posexplode_outer("w").alias("i", "word_a"))
     pairs = firsts.select(
-        "word_a", F.explode(F.slice("w", F.col("i") + 2, F.size("w"))).alias("word_b")
-    )
+        "word_a", F.explode_outer(F.slice("w", F.coalesce(F.col("i"), F.lit(0)) + 2, F.size("w"))).alias("word_b")
+    ).where(F.col("word_b").isNotNull())
     return pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -203,7 +206,7 @@ def inverted_index_postings(lines: DataFrame, text_col: str = "value") -> DataFr
     This is the scalable form of the index: stored bucketed or sorted by word,
     a lookup reads only the rows of the words it asks for.
     """
-    return tokens(lines, keep=["line_id"], text_col=text_col).distinct()
+    return tokens(lines, keep=["line_id"], text_col=text_col).select("word", "line_id").distinct()
 
 
 def inverted_index(lines: DataFrame, text_col: str = "value") -> DataFrame:

@@ -400,3 +400,28 @@ def fasta_kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fasta_gc_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.gc_windows(tb.fasta_lines(spark, tables_dir), w=1000)
+
+
+# ---------------------------------------------------------------- set-aside rows
+
+
+def inverted_index_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (word, line_id): the stored form of the word index."""
+    return words.inverted_index_postings(tb.text_lines(spark, tables_dir))
+
+
+def trade_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade lines the typed load sets aside, unchanged, with their reason."""
+    _, quarantine = quality.trade_typed_load(tb.trade_records(spark, tables_dir))
+    return quarantine
+
+
+def fire_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings (one per reading_id) that the weather jobs cannot use, with the reason."""
+    _, quarantine = quality.fire_typed_load(tb.fire_readings(spark, tables_dir))
+    return quarantine.select("reading_id", "reason")
+
+
+def word_count_shard_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored count lines without a valid word and 64-bit count."""
+    return words.invalid_count_lines(tb.word_count_shards(spark, tables_dir))

@@ -12,6 +12,8 @@ SQL = reference_sql()
 # The pair count grows with the square of line length, so it is checked on
 # the smallest folder; every other query runs on sf0.01 and on the odd rows.
 SMALL = {"word_cooccurrence_in_line"}
+# Set-aside rows that the small sample folders happen not to contain.
+MAY_BE_EMPTY = {"word_count_shard_invalid_lines"}
 
 
 def _duck(folder):
@@ -30,7 +32,8 @@ def test_matches_reference_sql(spark, data_root, name, folder):
     path = f"{data_root}/{folder}"
     expected = _duck(path).execute(SQL[name]).df()
     actual = getattr(catalog, name)(spark, path).toPandas()
+    assert list(actual.columns) == list(expected.columns)
     problems = diff(actual, expected)
     assert not problems, problems
-    if folder == "sf0.01":
+    if folder == "sf0.01" and name not in MAY_BE_EMPTY:
         assert len(actual) > 0
