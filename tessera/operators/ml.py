@@ -47,15 +47,15 @@ def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _nearest(centers: list[list[float]], cols: list[str]) -> Column:
-    """Index of the nearest center (Euclidean), as a JVM-side expression."""
-    dists = [
-        F.aggregate(
-            F.array(*[(F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, center)]),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        )
-        for center in centers
-    ]
+    """Index of the nearest center (Euclidean), as plain column arithmetic
+    that whole-stage code generation compiles."""
+    dists = []
+    for center in centers:
+        terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(cols, center)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        dists.append(total)
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     expr = F.lit(None).cast("int")
     for i in reversed(range(len(dists))):
@@ -75,7 +75,7 @@ def weather_clusters(
     cols = CLUSTER_FEATURES
     z = standardize(usable_readings(readings), cols).cache()
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(z)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_refine):
         assigned = z.withColumn("cluster", _nearest(centers, cols))

@@ -22,31 +22,50 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 16
 
 
-def running_sum(
+def running_sums(
     df: DataFrame,
     group: Sequence[str],
     order: str,
-    value: Column | str,
-    out: str,
+    values: dict[str, Column],
     chunk_size: int = DEFAULT_CHUNK,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows of the same group whose
-    ``order`` is at or before this row's (ties included)."""
+    """Add one column per entry of ``values``: the sum of that value over rows
+    of the same group whose ``order`` is at or before this row's (ties
+    included). All sums share one pass: one chunk window, one chunk-total
+    aggregate and one join."""
     group = list(group)
-    value = F.col(value) if isinstance(value, str) else value
     chunk = "_rs_chunk"
-    d = (
-        df.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_size)).cast("bigint"))
-        .withColumn("_rs_v", F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint")))
-    )
+    names = list(values)
+    d = df.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_size)).cast("bigint"))
+    for i, name in enumerate(names):
+        d = d.withColumn(f"_rs_v{i}", F.coalesce(values[name].cast("bigint"), F.lit(0).cast("bigint")))
     in_chunk = Window.partitionBy(*group, chunk).orderBy(order)
-    d = d.withColumn("_rs_in", F.sum("_rs_v").over(in_chunk))
-    totals = d.groupBy(*group, chunk).agg(F.sum("_rs_v").alias("_rs_total"))
+    for i in range(len(names)):
+        d = d.withColumn(f"_rs_in{i}", F.sum(f"_rs_v{i}").over(in_chunk))
+    totals = d.groupBy(*group, chunk).agg(
+        *[F.sum(f"_rs_v{i}").alias(f"_rs_t{i}") for i in range(len(names))]
+    )
     before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *group, chunk, F.coalesce(F.sum("_rs_total").over(before), F.lit(0)).alias("_rs_off")
+        *group, chunk,
+        *[F.coalesce(F.sum(f"_rs_t{i}").over(before), F.lit(0)).alias(f"_rs_o{i}") for i in range(len(names))],
     )
     joined = d.join(offsets, on=[*group, chunk], how="inner")
-    return joined.withColumn(out, F.col("_rs_off") + F.col("_rs_in")).drop(
-        chunk, "_rs_v", "_rs_in", "_rs_off"
-    )
+    for i, name in enumerate(names):
+        joined = joined.withColumn(name, F.col(f"_rs_o{i}") + F.col(f"_rs_in{i}"))
+    helpers = [chunk] + [f"_rs_{k}{i}" for i in range(len(names)) for k in ("v", "in", "o")]
+    return joined.drop(*helpers)
+
+
+def running_sum(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    value: Column | str,
+    out: str,
+    chunk_size: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same group whose
+    ``order`` is at or before this row's (ties included)."""
+    value = F.col(value) if isinstance(value, str) else value
+    return running_sums(df, group, order, {out: value}, chunk_size)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import sequence as sq
-from tessera.operators.scans import running_sum
+from tessera.operators.scans import running_sum, running_sums
+from tessera.session import materialize
 
 # Symbols counted by string arithmetic; any other symbol is rare and exploded.
 COMMON_SYMBOLS = ["A", "C", "G", "T", "N"]
@@ -142,13 +143,38 @@ def entropy_per_record(lines: DataFrame) -> DataFrame:
     return g.select("file_name", "record_no", "symbols", entropy.alias("entropy"))
 
 
-def _numbered_sequence(lines: DataFrame) -> DataFrame:
-    """Non-empty sequence lines with ``seq`` upper-cased and ``ord``, their order
-    among the non-empty sequence lines of the file."""
-    seq = _record_sequences(lines).select(
-        "file_name", "record_no", "line_no", F.upper("seq").alias("seq")
-    ).where(F.length("seq") > 0)
-    return running_sum(seq, ["file_name"], "line_no", F.lit(1), "ord")
+def _positioned_sequence(lines: DataFrame) -> DataFrame:
+    """Non-empty sequence lines of records, upper-cased and white-space free,
+    with ``record_no``, ``ord`` (order among the file's non-empty sequence
+    lines), ``len`` and ``off`` (symbols before the line in its record).
+
+    One chunked pass over each file gives the header count, the line ordinal
+    and the running symbol total, written once to the checkpoint folder; a
+    record's start is the running total at its header line, joined back from
+    the (small) table of header rows.
+    """
+    hdr = sq.is_header("value")
+    d = lines.select(
+        "file_name", "line_no", hdr.alias("is_header"),
+        F.when(~hdr, F.upper(sq.symbols("value"))).otherwise(F.lit("")).alias("seq"),
+    ).withColumn("len", F.length("seq").cast("bigint"))
+    d = running_sums(
+        d, ["file_name"], "line_no",
+        {
+            "record_no": F.col("is_header").cast("int"),
+            "ord": (F.col("len") > 0).cast("int"),
+            "end": F.col("len"),
+        },
+    )
+    d = materialize(
+        d.where(F.col("record_no") > 0).withColumn("record_no", F.col("record_no").cast("int"))
+    )
+    starts = d.where("is_header").select("file_name", "record_no", F.col("end").alias("rec_start"))
+    body = d.where(~F.col("is_header") & (F.col("len") > 0))
+    return body.join(starts, ["file_name", "record_no"]).select(
+        "file_name", "record_no", "line_no", "seq", "ord", "len",
+        (F.col("end") - F.col("len") - F.col("rec_start")).alias("off"),
+    )
 
 
 def kmer_counts(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -158,7 +184,7 @@ def kmer_counts(lines: DataFrame, k: int = 3) -> DataFrame:
     that follow it in its record: the next k - 1 non-empty lines each send
     their first k - 1 symbols back to it (a small, bounded group per line).
     """
-    seq = _numbered_sequence(lines)
+    seq = _positioned_sequence(lines).select("file_name", "record_no", "ord", "seq")
     if k > 1:
         offsets = F.sequence(F.lit(1), F.lit(k - 1))
         sent = seq.select(
@@ -194,16 +220,11 @@ def kmer_counts(lines: DataFrame, k: int = 3) -> DataFrame:
 def gc_windows(lines: DataFrame, w: int = 1000) -> DataFrame:
     """GC content of consecutive windows of ``w`` symbols along every record.
 
-    A line's offset in its record is a chunked running sum of the lengths of
-    the lines before it; each line then splits into the (at most a few)
-    windows it overlaps, and the pieces are summed per window.
+    A line's offset in its record comes from the chunked running sum of line
+    lengths; each line then splits into the (at most a few) windows it
+    overlaps, and the pieces are summed per window.
     """
-    seq = _record_sequences(lines).select(
-        "file_name", "record_no", "line_no", F.upper("seq").alias("seq")
-    ).where(F.length("seq") > 0)
-    seq = seq.withColumn("len", F.length("seq").cast("bigint"))
-    seq = running_sum(seq, ["file_name", "record_no"], "line_no", F.col("len"), "end")
-    seq = seq.withColumn("off", F.col("end") - F.col("len"))
+    seq = _positioned_sequence(lines).withColumn("end", F.col("off") + F.col("len"))
     first = F.floor(F.col("off") / w)
     last = F.floor((F.col("end") - 1) / w)
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
+from tessera.session import materialize
 
 
 def tokens(
@@ -107,10 +108,10 @@ def word_tf_idf(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """``file_name``, ``word``, ``n``, ``tf``, ``idf``, ``tf_idf`` per file and word.
 
     tf = n / tokens of the file, idf = ln(files / files containing the word).
-    The per-file and per-word totals are small aggregates joined back to the
-    (file, word) counts.
+    The (file, word) counts are written once and feed three branches: the
+    per-file token totals, the per-word file counts and the result.
     """
-    counts = word_count_per_file(lines, text_col=text_col)
+    counts = materialize(word_count_per_file(lines, text_col=text_col))
     n_files = lines.agg(F.countDistinct("file_name")).scalar()
     file_tokens = counts.groupBy("file_name").agg(F.sum("n").alias("file_tokens"))
     df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,6 +39,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if root:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
@@ -51,6 +56,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one costly intermediate feeds several branches of a plan:
+    Spark recomputes a shared subplan once per branch when the branches
+    prune different columns, and a written intermediate also survives the
+    loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), *parts])

@@ -85,3 +85,34 @@ def test_shard_merge_job(spark, scratch):
     jobs.run_shard_merge(spark, f"{scratch}/runs/r1", f"{scratch}/merged", f"{scratch}/invalid")
     assert _text_lines(f"{scratch}/merged") == ["al\t7", "be\t3"]
     assert spark.read.parquet(f"{scratch}/invalid").count() == 2
+
+
+def test_table_writers(spark, scratch):
+    import datetime as dt
+
+    lines = spark.createDataFrame(
+        [(1, "f", 1, "b a"), (2, "f", 2, "a c"), (3, "g", 1, "c")],
+        "line_id long, file_name string, line_no long, value string",
+    )
+    jobs.run_inverted_index(spark, lines, f"{scratch}/index")
+    index = {r["word"]: list(r["line_ids"]) for r in spark.read.parquet(f"{scratch}/index").collect()}
+    assert index == {"a": [1, 2], "b": [1], "c": [2, 3]}
+
+    fasta = spark.createDataFrame(
+        [(1, "x.fa", 1, ">id1 desc"), (2, "x.fa", 2, "ACGT\r"), (3, "x.fa", 3, "gg  ")],
+        "line_id long, file_name string, line_no long, value string",
+    )
+    jobs.run_fasta_records_table(spark, fasta, f"{scratch}/records")
+    rec = spark.read.parquet(f"{scratch}/records").first()
+    assert (rec["seq_id"], rec["description"], rec["sequence"], rec["length"]) == ("id1", "desc", "ACGTgg", 6)
+
+    t = dt.datetime(2017, 1, 1)
+    schema = ("reading_id long, x int, y int, month string, day string, ffmc double, dmc double, dc double, "
+              "isi double, temp double, rh int, wind double, rain double, area double, loaded_at timestamp")
+    readings = spark.createDataFrame(
+        [(1, 1, 2, "aug", "mon", 1.0, 1.0, 1.0, 1.0, 20.0, 40, 2.0, 0.0, 0.0, t),
+         (2, 1, 2, "Aug", "mon", 1.0, 1.0, 1.0, 1.0, 20.0, 40, 2.0, 0.0, 0.0, t)], schema)
+    jobs.run_fire_typed_load(spark, readings, f"{scratch}/valid", f"{scratch}/quarantine")
+    assert [r["reading_id"] for r in spark.read.parquet(f"{scratch}/valid").collect()] == [1]
+    q = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert [(r["reading_id"], r["reason"]) for r in q] == [(2, "bad_month")]
