@@ -85,3 +85,19 @@ def usable_double(c: Column | str) -> Column:
     """A double with NaN turned into null, so aggregates skip it."""
     c = _col(c)
     return F.nanvl(c, F.lit(None).cast("double"))
+
+
+def parse_number(c: Column | str, blank_as_zero: bool = False) -> Column:
+    """A readable number as a double (null when unreadable); with
+    ``blank_as_zero`` a blank or null field reads as 0."""
+    return readable_or_zero(c) if blank_as_zero else readable_number(c)
+
+
+def unit_price(value: Column, quantity: Column, on_zero: str = "ieee") -> Column:
+    """value / quantity. ``on_zero='ieee'`` gives +-Infinity or NaN for a zero
+    quantity; ``on_zero='skip'`` gives null, so a mean leaves the row out."""
+    if on_zero == "ieee":
+        return ieee_divide(value, quantity)
+    if on_zero == "skip":
+        return F.when(quantity != F.lit(0.0), value / quantity)
+    raise ValueError(f"on_zero must be 'ieee' or 'skip', not {on_zero!r}")

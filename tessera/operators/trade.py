@@ -36,6 +36,26 @@ def _usd() -> Column:
     return num.plain_decimal("trade_usd")
 
 
+def filter_country(trade: DataFrame, country: str = "Brazil") -> DataFrame:
+    """Rows of one reporting country: exact, case-sensitive, untrimmed."""
+    return trade.where(F.col("country_or_area") == F.lit(country))
+
+
+def filter_year(trade: DataFrame, year: str = "2016") -> DataFrame:
+    """Rows of one year, compared as text."""
+    return trade.where(F.col("year") == F.lit(year))
+
+
+def filter_flow_country(trade: DataFrame, flow: str = "Export", country: str = "Brazil") -> DataFrame:
+    """Rows of one flow and one country, both exact."""
+    return filter_country(trade, country).where(F.col("flow") == F.lit(flow))
+
+
+def filter_parsable(trade: DataFrame, col: str) -> DataFrame:
+    """Rows whose field is a plain decimal; other rows are dropped silently."""
+    return trade.where(num.is_plain_decimal(col))
+
+
 def country_count(trade: DataFrame, country: str = "Brazil") -> DataFrame:
     """``country``, ``n``: rows of one country (exact match); no row if none."""
     m = trade.where(_not_header() & (F.col("country_or_area") == F.lit(country)))

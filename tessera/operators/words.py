@@ -42,6 +42,16 @@ def tokens(
     return lines.select(*keep, F.explode(arr).alias("word"))
 
 
+def filter_empty_tokens(toks: DataFrame, word_col: str = "word") -> DataFrame:
+    """Drop empty tokens (the tokenizer already leaves none out of its arrays)."""
+    return toks.where(F.col(word_col) != F.lit(""))
+
+
+def filter_min_length(toks: DataFrame, min_len: int = 2, word_col: str = "word") -> DataFrame:
+    """Keep tokens of at least ``min_len`` code points."""
+    return toks.where(tx.token_length(word_col) >= min_len)
+
+
 def word_count(lines: DataFrame, text_col: str = "value", normalize: bool = False) -> DataFrame:
     """``word``, ``n``: occurrences of each distinct token."""
     return (

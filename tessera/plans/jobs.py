@@ -203,6 +203,13 @@ def run_fasta_entropy(
     return entropy
 
 
+def run_fasta_records_from_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Read FASTA files with exact line numbers and write the records table."""
+    from tessera.sources.fasta import scan_fasta_lines
+
+    return run_fasta_records_table(spark, scan_fasta_lines(spark, input_path), output_path)
+
+
 def run_fasta_records_table(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
     """Write one row per FASTA record with its id, description and sequence."""
     records = sequence.records_table(lines)

@@ -116,3 +116,40 @@ def test_table_writers(spark, scratch):
     assert [r["reading_id"] for r in spark.read.parquet(f"{scratch}/valid").collect()] == [1]
     q = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert [(r["reading_id"], r["reason"]) for r in q] == [(2, "bad_month")]
+
+
+def test_numbered_lines_across_splits(spark, scratch):
+    import random
+
+    from tessera.sources.text import scan_numbered_lines
+
+    rng = random.Random(4)
+    files = {}
+    for name in ("a.fa", "b.fa"):
+        # Made-up FASTA text, long enough to be read as several splits.
+        rows = []
+        for r in range(30):
+            rows.append(f">rec{r} note")
+            rows.extend("".join(rng.choice("ACGTN") for _ in range(70)) for _ in range(rng.randint(3, 40)))
+        files[name] = rows
+        _write(f"{scratch}/{name}", "\n".join(rows) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = scan_numbered_lines(spark, scratch).collect()
+        jobs.run_fasta_records_from_files(spark, scratch, f"{scratch}/records_out")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file_name"].rsplit("/", 1)[1], {})[r["line_no"]] = r["value"]
+    for name, rows in files.items():
+        assert by_file[name] == {i + 1: v for i, v in enumerate(rows)}
+    records = spark.read.parquet(f"{scratch}/records_out")
+    assert records.count() == 60
+    first = records.where("record_no = 1").collect()
+    for r in first:
+        name = r["file_name"].rsplit("/", 1)[1]
+        rows = files[name]
+        nxt = rows.index(">rec1 note")
+        assert r["sequence"] == "".join(rows[1:nxt])

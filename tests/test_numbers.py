@@ -46,3 +46,16 @@ def test_ieee_divide(spark, a, b, expected):
         assert math.isnan(got)
     else:
         assert got == expected
+
+
+def test_parse_number_and_unit_price(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("10", ""), ("10", "4"), ("n/a", "1")], "v string, q string")
+    got = df.select(
+        num.unit_price(num.parse_number("v"), num.parse_number("q", blank_as_zero=True)).alias("ieee"),
+        num.unit_price(num.parse_number("v"), num.parse_number("q", blank_as_zero=True), on_zero="skip").alias("skip"),
+    ).collect()
+    assert [tuple(r) for r in got] == [(math.inf, None), (2.5, 2.5), (None, None)]
+    with pytest.raises(ValueError):
+        num.unit_price(F.col("v"), F.col("q"), on_zero="zero")
