@@ -198,8 +198,8 @@ def fire_burned_area_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, held = ml.split_for_model(tb.fire_readings(spark, tables_dir))
     model = ml.train_fire_model(train)
     work = fresh_work_path(spark, "fire-model")
-    model.write().overwrite().save(f"{work}/model")
-    ml.score_fire_model(model, held).write.mode("overwrite").parquet(f"{work}/scores")
+    model.write().save(f"{work}/model")
+    ml.score_fire_model(model, held).write.parquet(f"{work}/scores")
     return spark.read.parquet(f"{work}/scores")
 
 
@@ -344,7 +344,7 @@ def trade_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, src, schema, f"{work}/typed", f"{work}/quarantine", f"{work}/manifest",
         f"{work}/checkpoint",
     )
-    return sj.read_loaded_table(spark, f"{work}/typed")
+    return sj.read_loaded_table(spark, f"{work}/typed", f"{work}/manifest")
 
 
 def trade_count_per_year_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

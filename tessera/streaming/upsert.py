@@ -3,9 +3,11 @@
 The totals table is kept as numbered versions under one folder, next to a log
 of applied runs. Applying a run reads the current version, merges the run's
 per-word counts into it (a full outer join keyed by word), writes the next
-version and then records the run in the log; the log entry is the commit.
-A run already in the log is skipped, and a crash before the log entry leaves
-the same next version to be rewritten, so every run counts exactly once.
+version into a new attempt folder and then adds a log entry naming the run,
+the version and the attempt; the log entry is the commit. A run already in
+the log is skipped, and a crash before the log entry leaves only an
+uncommitted attempt that readers ignore, so every run counts exactly once.
+Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -13,37 +15,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.fs import has_data
+from tessera.sources.fs import has_data, new_attempt_name
 
 
 def _log_path(base: str) -> str:
     return f"{base}/_runs"
 
 
-def _version_path(base: str, version: int) -> str:
-    return f"{base}/version={version:08d}"
+def _version_path(base: str, version: int, attempt: str) -> str:
+    return f"{base}/version={version:08d}/attempt={attempt}"
 
 
 def applied_runs(spark: SparkSession, base: str) -> DataFrame | None:
-    """The log of applied runs (``run``, ``version``), or None before the first."""
+    """The log of applied runs (``run``, ``version``, ``attempt``), or None before the first."""
     log = _log_path(base)
-    return spark.read.parquet(log) if has_data(spark, log) else None
+    if not has_data(spark, log):
+        return None
+    return spark.read.parquet(log).select("run", "version", "attempt")
 
 
-def current_version(spark: SparkSession, base: str) -> int:
+def current_version(spark: SparkSession, base: str) -> tuple[int, str | None]:
+    """(version, attempt) of the current totals; (0, None) before the first run."""
     log = applied_runs(spark, base)
     if log is None:
-        return 0
-    v = log.agg(F.max("version")).first()[0]
-    return int(v or 0)
+        return 0, None
+    row = log.orderBy(F.col("version").desc(), F.col("attempt")).select("version", "attempt").first()
+    return int(row["version"]), row["attempt"]
 
 
 def read_totals(spark: SparkSession, base: str) -> DataFrame:
     """The current totals: ``word``, ``n``, ``runs``."""
-    v = current_version(spark, base)
+    v, attempt = current_version(spark, base)
     if v == 0:
         return spark.createDataFrame([], "word string, n bigint, runs bigint")
-    return spark.read.parquet(_version_path(base, v)).select("word", "n", "runs")
+    return spark.read.parquet(_version_path(base, v, attempt)).select("word", "n", "runs")
 
 
 def apply_run(spark: SparkSession, base: str, run: str, counts: DataFrame) -> bool:
@@ -54,12 +59,12 @@ def apply_run(spark: SparkSession, base: str, run: str, counts: DataFrame) -> bo
     log = applied_runs(spark, base)
     if log is not None and log.where(F.col("run") == F.lit(run)).limit(1).count() > 0:
         return False
-    v = current_version(spark, base)
+    v, attempt = current_version(spark, base)
     run_counts = counts.groupBy("word").agg(F.sum("n").alias("rn"))
     if v == 0:
         merged = run_counts.select("word", F.col("rn").alias("n"), F.lit(1).cast("bigint").alias("runs"))
     else:
-        old = spark.read.parquet(_version_path(base, v))
+        old = spark.read.parquet(_version_path(base, v, attempt)).select("word", "n", "runs")
         merged = old.join(run_counts, "word", "full_outer").select(
             "word",
             (F.coalesce("n", F.lit(0)) + F.coalesce("rn", F.lit(0))).cast("bigint").alias("n"),
@@ -67,7 +72,8 @@ def apply_run(spark: SparkSession, base: str, run: str, counts: DataFrame) -> bo
             .cast("bigint")
             .alias("runs"),
         )
-    merged.write.mode("overwrite").parquet(_version_path(base, v + 1))
-    entry = spark.createDataFrame([(run, v + 1)], "run string, version int")
-    entry.write.mode("overwrite").parquet(f"{_log_path(base)}/run_version={v + 1:08d}")
+    new_attempt = new_attempt_name()
+    merged.write.parquet(_version_path(base, v + 1, new_attempt))
+    entry = spark.createDataFrame([(run, v + 1, new_attempt)], "run string, version int, attempt string")
+    entry.write.parquet(f"{_log_path(base)}/entry={new_attempt}")
     return True

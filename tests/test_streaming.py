@@ -23,14 +23,14 @@ def test_word_count_stream_survives_restart(spark, data_root, scratch):
     chunks[0].write.parquet(f"{landing}/a")
     ckpt, out = f"{scratch}/ckpt", f"{scratch}/totals"
     sj.word_count_stream(spark, landing, lines.schema, out, ckpt, max_files_per_trigger=1)
-    first = {r["word"]: r["n"] for r in spark.read.parquet(out).collect()}
+    first = {r["word"]: r["n"] for r in sj.read_result(spark, out, "word string, n long").collect()}
     assert first == {r["word"]: r["n"] for r in words.word_count(chunks[0]).collect()}
     # Stop, more files arrive, restart with the same checkpoint.
     chunks[1].write.parquet(f"{landing}/b")
     chunks[2].write.parquet(f"{landing}/c")
     sj.word_count_stream(spark, landing, lines.schema, out, ckpt, max_files_per_trigger=1)
     sj.word_count_stream(spark, landing, lines.schema, out, ckpt, max_files_per_trigger=1)
-    got = {r["word"]: r["n"] for r in spark.read.parquet(out).collect()}
+    got = {r["word"]: r["n"] for r in sj.read_result(spark, out, "word string, n long").collect()}
     assert got == {r["word"]: r["n"] for r in words.word_count(lines).collect()}
 
 
@@ -45,10 +45,11 @@ def test_incremental_load_ignores_redelivered_files(spark, data_root, scratch):
     # A file delivered again after it was loaded adds nothing.
     trade.where(F.col("source_file") == files[0]).write.parquet(f"{landing}/again")
     sj.incremental_trade_load(spark, landing, trade.schema, *args)
-    got = sj.read_loaded_table(spark, args[0])
+    got = sj.read_loaded_table(spark, args[0], args[2])
     typed, quarantine = quality.trade_typed_load(trade)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, typed.collect()))
-    assert spark.read.parquet(args[1]).count() == quarantine.count()
+    quarantined = sj.read_committed(spark, args[1], args[2], "reason string")
+    assert quarantined.count() == quarantine.count()
 
 
 def test_maxima_and_year_counts_stream(spark, data_root, scratch):
@@ -65,7 +66,7 @@ def test_maxima_and_year_counts_stream(spark, data_root, scratch):
     _split_into_files(trade, f"{scratch}/trade", 2)
     sj.trade_count_per_year_stream(spark, f"{scratch}/trade", trade.schema, f"{scratch}/years", f"{scratch}/c2",
                                    max_files_per_trigger=1)
-    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/years").collect()))
+    got = sorted(map(tuple, sj.read_result(spark, f"{scratch}/years", "year string, n long").collect()))
     assert got == sorted(map(tuple, tr.count_per_year(trade).collect()))
 
 
