@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import numbers as num
+from tessera.operators.quantiles import exact_quantiles
 from tessera.operators.words import top_k_by_rank
 
 
@@ -233,19 +234,17 @@ def weighted_unit_price(trade: DataFrame) -> DataFrame:
 def unit_price_distribution(trade: DataFrame) -> DataFrame:
     """Quartiles of per-row unit price per (comm_code, quantity_name), with outliers.
 
-    Quartiles interpolate linearly at position (n - 1) * q. Outliers lie more
-    than 1.5 interquartile ranges outside the quartiles; they are counted by
-    joining the small per-group quartile table back to the priced rows.
+    Quartiles interpolate linearly at position (n - 1) * q and are computed by
+    rank over range-partitioned rows, so a commodity with a huge number of
+    records is never sorted in one task. Outliers lie more than 1.5
+    interquartile ranges outside the quartiles; they are counted by joining
+    the small per-group quartile table back to the priced rows.
     """
     rows = _priced_rows(trade).select(
         "comm_code", "quantity_name", (F.col("v") / F.col("q")).alias("price")
     )
-    quart = rows.groupBy("comm_code", "quantity_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"),
-    ).select(
-        "comm_code", "quantity_name", "n",
-        F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
+    quart = exact_quantiles(
+        rows, ["comm_code", "quantity_name"], "price", {"q1": 0.25, "median": 0.5, "q3": 0.75}
     )
     iqr = F.col("q3") - F.col("q1")
     flagged = rows.join(quart, ["comm_code", "quantity_name"]).select(

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from tessera.operators import quality, trade
 from tessera.sources.delimited import scan_trade
 
@@ -118,3 +120,27 @@ def test_country_name_variants(spark):
         "Brazil": (3, "Brazil", 3), "brazil": (2, "Brazil", 3), "Brazil ": (1, "Brazil", 3),
         "Chile": (1, "Chile", 1),
     }
+
+
+def test_exact_quantiles_brute_force(spark):
+    import random
+
+    from tessera.operators.quantiles import exact_quantiles
+
+    rng = random.Random(8)
+    # One group holds most rows, so it spans several range partitions.
+    rows = [("hot", float(rng.randint(0, 500))) for _ in range(3000)]
+    rows += [(f"g{i}", float(rng.randint(0, 50))) for i in range(40) for _ in range(rng.randint(1, 9))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, partitions=7).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    for g, vs in groups.items():
+        vs.sort()
+        n = len(vs)
+        assert got[g]["n"] == n
+        for name, q in (("q1", 0.25), ("med", 0.5), ("q3", 0.75)):
+            p = (n - 1) * q
+            lo, hi = int(math.floor(p)), int(math.ceil(p))
+            assert got[g][name] == pytest.approx(vs[lo] + (p - lo) * (vs[hi] - vs[lo]))
