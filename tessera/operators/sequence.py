@@ -177,8 +177,9 @@ def _positioned_sequence(lines: DataFrame) -> DataFrame:
     )
 
 
-def kmer_counts(lines: DataFrame, k: int = 3) -> DataFrame:
-    """``kmer``, ``n``: overlapping k-mers of A, C, G, T within records.
+def kmer_occurrences(lines: DataFrame, k: int = 3) -> DataFrame:
+    """``file_name``, ``record_no``, ``kmer``: one row per overlapping k-mer
+    of A, C, G, T within a record.
 
     A k-mer may cross line breaks. Each line borrows the first k - 1 symbols
     that follow it in its record: the next k - 1 non-empty lines each send
@@ -210,9 +211,19 @@ def kmer_counts(lines: DataFrame, k: int = 3) -> DataFrame:
     # A zero-width lookahead finds every overlapping k-mer start. A match that
     # began inside the borrowed tail would be shorter than k, so none does.
     found = F.regexp_extract_all(text, F.lit(f"(?=([ACGT]{{{k}}}))"), 1)
+    return seq.select("file_name", "record_no", F.explode(found).alias("kmer"))
+
+
+def kmer_counts(lines: DataFrame, k: int = 3) -> DataFrame:
+    """``kmer``, ``n``: overlapping k-mers of A, C, G, T over all records."""
+    return kmer_occurrences(lines, k).groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
+
+
+def record_kmer_counts(lines: DataFrame, k: int = 3) -> DataFrame:
+    """``file_name``, ``record_no``, ``kmer``, ``n``: the k-mer profile of each record."""
     return (
-        seq.select(F.explode(found).alias("kmer"))
-        .groupBy("kmer")
+        kmer_occurrences(lines, k)
+        .groupBy("file_name", "record_no", "kmer")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

@@ -57,6 +57,24 @@ def monthly_maxima(readings: DataFrame, total_label: str = "anual") -> DataFrame
     )
 
 
+def cell_monthly_maxima(readings: DataFrame, total_label: str = "anual") -> DataFrame:
+    """``x``, ``y``, ``month``, ``max_temp``, ``max_wind`` per grid cell and
+    stored month, plus one row per cell labelled ``total_label`` over all its
+    readings. Both levels come from one scan (grouping sets)."""
+    g = readings.groupingSets(
+        [["x", "y", "month"], ["x", "y"]], "x", "y", "month"
+    ).agg(
+        F.max(_temp()).alias("max_temp"),
+        F.max(usable_double("wind")).alias("max_wind"),
+        F.grouping("month").alias("_total"),
+    )
+    return g.select(
+        "x", "y",
+        F.when(F.col("_total") == 1, F.lit(total_label)).otherwise(F.col("month")).alias("month"),
+        "max_temp", "max_wind",
+    )
+
+
 def stats_by_weekday(readings: DataFrame) -> DataFrame:
     """``day``, ``readings``, ``avg_temp``, ``fires``, ``burned_area`` per weekday."""
     return readings.groupBy("day").agg(

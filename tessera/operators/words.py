@@ -255,6 +255,21 @@ def merge_word_counts(shards: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def word_count_per_run(shards: DataFrame, line_col: str = "line") -> DataFrame:
+    """``run``, ``word``, ``n``, ``shards``: valid stored counts per run (the
+    folder part of ``shard_file``) and word, with the run's shards holding it."""
+    valid = parse_count_lines(shards, line_col).where("valid").select(
+        F.regexp_extract("shard_file", r"^(.*)/[^/]*$", 1).alias("run"),
+        F.col("key").alias("word"),
+        "shard_file",
+        "count",
+    )
+    per_shard = valid.groupBy("run", "word", "shard_file").agg(F.sum("count").alias("n"))
+    return per_shard.groupBy("run", "word").agg(
+        F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("shards")
+    )
+
+
 def invalid_count_lines(shards: DataFrame, line_col: str = "line") -> DataFrame:
     """``shard_file``, ``line_no``, ``line`` of stored lines that hold no valid count."""
     parsed = parse_count_lines(shards, line_col)

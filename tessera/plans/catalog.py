@@ -425,3 +425,21 @@ def fire_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_shard_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored count lines without a valid word and 64-bit count."""
     return words.invalid_count_lines(tb.word_count_shards(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def word_count_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored word counts per run and word, for auditing runs before they are merged."""
+    return words.word_count_per_run(tb.word_count_shards(spark, tables_dir))
+
+
+def fire_cell_monthly_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly maxima of temperature and wind per grid cell, with a per-cell overall row."""
+    return weather.cell_monthly_maxima(tb.fire_readings(spark, tables_dir))
+
+
+def fasta_record_kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 3-mer profile of every FASTA record."""
+    return sequence.record_kmer_counts(tb.fasta_lines(spark, tables_dir), k=3)
