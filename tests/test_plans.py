@@ -39,8 +39,9 @@ def test_rollup_scans_once(spark, sf):
     assert plan.count("FileScan parquet") == 1 and "Expand" in plan
 
 
-def test_top_k_limits_before_the_shuffle(spark, sf):
-    df = catalog.trade_top_exporters_per_year(spark, sf)
+@pytest.mark.parametrize("name", ["trade_top_exporters_per_year", "word_top_k", "fire_top_cells_by_area"])
+def test_top_k_limits_before_the_shuffle(spark, sf, name):
+    df = getattr(catalog, name)(spark, sf)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
