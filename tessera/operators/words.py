@@ -205,10 +205,19 @@ def word_cooccurrence_in_line(lines: DataFrame, text_col: str = "value") -> Data
     # which it would push below the projection and so tokenize every line
     # again; the padding rows they add are dropped on the generated column.
     firsts = per_line.select("w", F.posexplode_outer("w").alias("i", "word_a"))
-    pairs = firsts.select(
-        "word_a", F.explode_outer(F.slice("w", F.coalesce(F.col("i"), F.lit(0)) + 2, F.size("w"))).alias("word_b")
-    ).where(F.col("word_b").isNotNull())
-    return pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines"))
+    # Tokens never hold a space, so "word_a word_b" is one exact key; one
+    # string key hashes and shuffles faster than two.
+    later = F.slice("w", F.coalesce(F.col("i"), F.lit(0)) + 2, F.size("w"))
+    pairs = firsts.select("word_a", F.explode_outer(later).alias("word_b")).where(
+        F.col("word_b").isNotNull()
+    )
+    keys = pairs.select(F.concat("word_a", F.lit(" "), "word_b").alias("pair"))
+    counts = keys.groupBy("pair").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.select(
+        F.substring_index("pair", " ", 1).alias("word_a"),
+        F.substr("pair", F.instr("pair", " ") + F.lit(1)).alias("word_b"),
+        "lines",
+    )
 
 
 def inverted_index_postings(lines: DataFrame, text_col: str = "value") -> DataFrame:
