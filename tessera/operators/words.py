@@ -150,9 +150,13 @@ def word_top_k(lines: DataFrame, k: int = 100, text_col: str = "value") -> DataF
 
 
 def word_bigram_count(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """``first``, ``second``, ``n``: adjacent token pairs within a line."""
+    """``first``, ``second``, ``n``: adjacent token pairs within a line.
+
+    Tokens never hold a space, so each pair is counted under the one exact
+    key "first second" and split back after the count.
+    """
     t = F.col("t")
-    pairs = lines.select(tx.token_array(text_col).alias("t")).select(
+    adjacent = lines.select(tx.token_array(text_col).alias("t")).select(
         F.explode(
             F.transform(
                 F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))),
@@ -160,10 +164,12 @@ def word_bigram_count(lines: DataFrame, text_col: str = "value") -> DataFrame:
             )
         ).alias("p")
     )
-    return (
-        pairs.select(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
-        .groupBy("first", "second")
-        .agg(F.count(F.lit(1)).alias("n"))
+    pairs = adjacent.select(F.concat("p.first", F.lit(" "), "p.second").alias("pair"))
+    counts = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(
+        F.substring_index("pair", " ", 1).alias("first"),
+        F.substr("pair", F.instr("pair", " ") + F.lit(1)).alias("second"),
+        "n",
     )
 
 
