@@ -104,3 +104,13 @@ def test_upsert_applies_each_run_once(spark, scratch):
     upsert.apply_run(spark, other, "b", run_b)
     upsert.apply_run(spark, other, "a", run_a)
     assert sorted(map(tuple, upsert.read_totals(spark, other).collect())) == got
+
+
+def test_empty_result_reads_as_empty_table(spark, scratch):
+    # Made-up extract holding only a header line: the year count is empty.
+    schema = "year string, flow string"
+    spark.createDataFrame([("year", "flow")], schema).write.parquet(f"{scratch}/in/f0")
+    src_schema = spark.createDataFrame([], schema).schema
+    sj.trade_count_per_year_stream(spark, f"{scratch}/in", src_schema, f"{scratch}/out", f"{scratch}/ck")
+    got = sj.read_result(spark, f"{scratch}/out", "year string, n long")
+    assert got.count() == 0 and got.columns == ["year", "n"]
