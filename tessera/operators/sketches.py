@@ -48,10 +48,8 @@ def approx_quantiles(
 def _misra_gries(m: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        total = 0
         for pdf in batches:
             words = pdf["word"]
-            total += len(words)
             counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
             if len(counters) > m:
                 # Misra-Gries step: drop the (m+1)-th largest count from every
@@ -59,8 +57,7 @@ def _misra_gries(m: int):
                 cut = counters.nlargest(m + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
         out = pd.DataFrame({"word": counters.index.astype(object), "n": counters.values})
-        tail = pd.DataFrame({"word": [None], "n": [total]})
-        yield pd.concat([out, tail], ignore_index=True)
+        yield out
 
     return run
 
@@ -79,9 +76,11 @@ def heavy_hitters(
         _misra_gries(m), "word string, n long"
     )
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("word").isNull()).agg(F.sum("n")).scalar()
+    # The token total is a plain count on the JVM side, so the Python
+    # summary pass runs once.
+    total = words.agg(F.count(F.lit(1))).scalar()
     bound = F.lit(share) * total - total / F.lit(m + 1)
-    return merged.where(F.col("word").isNotNull() & (F.col("n") >= bound)).select(
+    return merged.where(F.col("n") >= bound).select(
         "word", F.col("n").cast("double").alias("n_estimate")
     )
 
