@@ -61,50 +61,62 @@ def key_value_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each word in each source file."""
     return words.word_count_per_file(tb.text_lines(spark, tables_dir))
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, lines and occurrences holding each word."""
     return words.word_document_frequency(tb.text_lines(spark, tables_dir))
 
 
 def word_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF weight of every word in every file (natural-log idf)."""
     return words.word_tf_idf(tb.text_lines(spark, tables_dir))
 
 
 def word_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most frequent words with their rank; ties at the boundary kept."""
     return words.word_top_k(tb.text_lines(spark, tables_dir), k=100)
 
 
 def word_bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each pair of adjacent tokens within a line."""
     return words.word_bigram_count(tb.text_lines(spark, tables_dir))
 
 
 def distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row: lines, tokens, distinct words and words seen once."""
     return words.distinct_word_count(tb.text_lines(spark, tables_dir))
 
 
 def line_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines, empty lines, tokens, longest line and last line number."""
     return words.line_stats_per_file(tb.text_lines(spark, tables_dir))
 
 
 def word_cooccurrence_in_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines in which each pair of different words occurs together."""
     return words.word_cooccurrence_in_line(tb.text_lines(spark, tables_dir))
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word with the ascending list of line ids that hold it."""
     return words.inverted_index(tb.text_lines(spark, tables_dir))
 
 
 def word_count_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word count after NFC normalization of each line."""
     return words.word_count_normalized(tb.text_lines(spark, tables_dir))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HLL estimate of the number of distinct words."""
     return sketches.approx_distinct_words(tb.text_lines(spark, tables_dir))
 
 
 def word_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words holding at least 0.1 % of the tokens, with estimated counts."""
     return sketches.word_heavy_hitters(tb.text_lines(spark, tables_dir), share=0.001)
 
 
@@ -141,55 +153,68 @@ def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fire_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall mean of usable temperatures under the label 'media'."""
     return weather.mean_temperature(tb.fire_readings(spark, tables_dir))
 
 
 def fire_monthly_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest temperature and wind per stored month plus the overall 'anual' row."""
     return weather.monthly_maxima(tb.fire_readings(spark, tables_dir))
 
 
 def fire_monthly_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of usable temperatures per stored month."""
     return weather.monthly_mean_temperature(tb.fire_readings(spark, tables_dir))
 
 
 def temp_partials_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, count and mean temperature per month from stored batch states."""
     return weather.merge_mean_partials(tb.temp_partials(spark, tables_dir), ["month"])
 
 
 def fire_stats_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, mean temperature, fires and burned area per weekday."""
     return weather.stats_by_weekday(tb.fire_readings(spark, tables_dir))
 
 
 def fire_month_weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and fires per stored month and weekday."""
     return weather.month_weekday_counts(tb.fire_readings(spark, tables_dir))
 
 
 def fire_cell_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, fires, total and largest burned area and mean temperature per grid cell."""
     return weather.cell_summary(tb.fire_readings(spark, tables_dir))
 
 
 def fire_top_cells_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten grid cells with the largest total burned area, ranked."""
     return weather.top_cells_by_area(tb.fire_readings(spark, tables_dir), k=10)
 
 
 def fire_temp_area_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of temperature and burned area per month."""
     return weather.temp_area_correlation(tb.fire_readings(spark, tables_dir))
 
 
 def fire_temp_median_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median temperature per month."""
     return weather.temp_median_by_month(tb.fire_readings(spark, tables_dir))
 
 
 def fire_rate_by_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of readings with a fire per 5-degree and 2-km/h weather band."""
     return weather.fire_rate_by_conditions(tb.fire_readings(spark, tables_dir))
 
 
 def fire_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One valid row per reading_id; unusable readings go to the quarantine."""
     valid, _ = quality.fire_typed_load(tb.fire_readings(spark, tables_dir))
     return valid
 
 
 def fire_weather_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five k-means clusters of standardized weather, with sizes and centroids."""
     return ml.weather_clusters(tb.fire_readings(spark, tables_dir), k=5)
 
 
@@ -204,6 +229,7 @@ def fire_burned_area_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fire_monthly_maxima_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly and overall maxima kept current by a streaming job."""
     src = tb.table_path(tables_dir, "fire_readings")
     schema = tb.fire_readings(spark, tables_dir).schema
     work = fresh_work_path(spark, "fire-maxima-stream")
@@ -215,74 +241,92 @@ def fire_monthly_maxima_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def trade_country_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows reported by Brazil (exact name)."""
     return trade.country_count(tb.trade_records(spark, tables_dir), "Brazil")
 
 
 def trade_count_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per year text, header lines skipped."""
     return trade.count_per_year(tb.trade_records(spark, tables_dir))
 
 
 def trade_top_commodity_per_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flow, the 2016 row with the largest quantity and its commodity code."""
     return trade.top_commodity_per_flow(tb.trade_records(spark, tables_dir), "2016")
 
 
 def trade_mean_value_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean plain-decimal trade value per year."""
     return trade.mean_value_per_year(tb.trade_records(spark, tables_dir))
 
 
 def trade_mean_unit_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean per-row unit price of Brazil's exports by year, category and unit."""
     return trade.mean_unit_price(tb.trade_records(spark, tables_dir), "Export", "Brazil")
 
 
 def trade_max_value_per_unit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest single-row trade value per unit and year."""
     return trade.max_value_per_unit_year(tb.trade_records(spark, tables_dir))
 
 
 def trade_count_per_flow_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per flow and year."""
     return trade.count_per_flow_year(tb.trade_records(spark, tables_dir))
 
 
 def trade_count_per_country_flow_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per country, flow and year."""
     return trade.count_per_country_flow_year(tb.trade_records(spark, tables_dir))
 
 
 def trade_value_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total value of commodity detail rows per country, flow and year."""
     return trade.value_per_country_year(tb.trade_records(spark, tables_dir))
 
 
 def trade_balance_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports, imports and their balance per country and year."""
     return trade.balance_per_country_year(tb.trade_records(spark, tables_dir))
 
 
 def trade_top_exporters_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest exporters of each year, ranked."""
     return trade.top_exporters_per_year(tb.trade_records(spark, tables_dir), k=10)
 
 
 def trade_top_commodities_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty commodities with the highest total value per year and flow."""
     return trade.top_commodities_per_year(tb.trade_records(spark, tables_dir), k=20)
 
 
 def trade_weighted_unit_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total value over total quantity per commodity, unit and year."""
     return trade.weighted_unit_price(tb.trade_records(spark, tables_dir))
 
 
 def trade_unit_price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact unit-price quartiles and outlier counts per commodity and unit."""
     return trade.unit_price_distribution(tb.trade_records(spark, tables_dir))
 
 
 def trade_value_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of each country's value per flow."""
     return trade.value_growth(tb.trade_records(spark, tables_dir))
 
 
 def trade_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of a country's value per flow and year."""
     return trade.category_share(tb.trade_records(spark, tables_dir))
 
 
 def trade_distinct_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct commodity codes and rows per country and flow."""
     return trade.distinct_commodities(tb.trade_records(spark, tables_dir))
 
 
 def trade_distinct_commodities_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HLL estimate of distinct commodity codes per country and flow."""
     rows = tb.trade_records(spark, tables_dir).where(
         (F.col("year") != "year") & (F.col("comm_code") != "TOTAL")
     )
@@ -291,6 +335,7 @@ def trade_distinct_commodities_approx(spark: SparkSession, tables_dir: str) -> D
 
 
 def trade_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of value per category."""
     from tessera.functions.numbers import plain_decimal
 
     rows = tb.trade_records(spark, tables_dir).select(
@@ -300,6 +345,7 @@ def trade_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def trade_sample_by_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded 1 % Bernoulli sample of trade rows, the same rate in every flow."""
     from tessera.operators.aggregates import sample_within
 
     rows = tb.trade_records(spark, tables_dir).where(F.col("year") != "year")
@@ -307,31 +353,38 @@ def trade_sample_by_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country spellings that differ only in case or surrounding space, with the usual one."""
     return trade.country_name_variants(tb.trade_records(spark, tables_dir))
 
 
 def trade_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported TOTAL rows against the sum of detail rows per country, flow and year."""
     return trade.total_reconciliation(tb.trade_records(spark, tables_dir))
 
 
 def trade_unit_price_all_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean per-row unit price for every country and flow, positive quantities only."""
     return trade.unit_price_all_countries(tb.trade_records(spark, tables_dir))
 
 
 def trade_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed valid trade lines; invalid ones go to the quarantine."""
     typed, _ = quality.trade_typed_load(tb.trade_records(spark, tables_dir))
     return typed
 
 
 def trade_number_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per numeric field and kind of number text."""
     return quality.number_check(tb.trade_records(spark, tables_dir))
 
 
 def trade_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct trade line once, with its number of copies."""
     return quality.exact_dedup(tb.trade_records(spark, tables_dir).select(*quality.TRADE_COLUMNS))
 
 
 def trade_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract file: lines, headers, repeats, bad values and late loads."""
     return quality.load_audit(tb.trade_records(spark, tables_dir))
 
 
@@ -348,6 +401,7 @@ def trade_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_count_per_year_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per year kept current by a streaming job."""
     src = tb.table_path(tables_dir, "trade_records")
     schema = tb.trade_records(spark, tables_dir).schema
     work = fresh_work_path(spark, "trade-year-stream")
@@ -371,34 +425,42 @@ def trade_load_windows_watermarked(spark: SparkSession, tables_dir: str) -> Data
 
 
 def fasta_base_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each sequence symbol over all FASTA files."""
     return sequence.base_counts(tb.fasta_lines(spark, tables_dir))
 
 
 def fasta_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shannon entropy of the pooled symbol distribution, with each symbol's bits."""
     return sequence.base_entropy(tb.fasta_lines(spark, tables_dir))
 
 
 def fasta_sequence_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-header FASTA line, unchanged."""
     return sequence.sequence_lines(tb.fasta_lines(spark, tables_dir))
 
 
 def fasta_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per FASTA record: id, description and full sequence."""
     return sequence.records_table(tb.fasta_lines(spark, tables_dir))
 
 
 def fasta_record_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length, GC share, unknown, soft-masked and other symbols per record."""
     return sequence.record_stats(tb.fasta_lines(spark, tables_dir))
 
 
 def fasta_entropy_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shannon entropy of each record's symbol distribution."""
     return sequence.entropy_per_record(tb.fasta_lines(spark, tables_dir))
 
 
 def fasta_kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every DNA 3-mer over all records, across line breaks."""
     return sequence.kmer_counts(tb.fasta_lines(spark, tables_dir), k=3)
 
 
 def fasta_gc_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GC share in consecutive 1000-symbol windows of every record."""
     return sequence.gc_windows(tb.fasta_lines(spark, tables_dir), w=1000)
 
 
