@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
+#: Links that one task handles well; small link tables go on in few tasks.
+LINKS_PER_TASK = 200_000
+
 
 def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     """Links (a, b) with a > b, moved to the smallest node around each node."""
@@ -21,7 +24,7 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     least = around.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
     moved = around.join(least, "a")
     if both_ways:
-        return moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        return moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     kept = least.select("a", F.col("m").alias("b"))
     return moved.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionAll(kept).distinct()
 
@@ -42,4 +45,5 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct()
             )
         before = state
-        links = materialize(_star(_star(links, both_ways=True), both_ways=False))
+        tasks = 1 + state[0] // LINKS_PER_TASK
+        links = materialize(_star(_star(links.coalesce(tasks), both_ways=True), both_ways=False).coalesce(tasks))

@@ -121,6 +121,8 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int, bands:
 def linked_in_block(sets: list[np.ndarray], probes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect what is similar in a block: each probe is compared with
     all sets at once, until all that is left to compare is connected already."""
+    if not probes.any():
+        return []
     sizes = np.array([len(s) for s in sets])
     codes, _ = pd.factorize(np.concatenate(sets))
     begins = spans.prefix(sizes)[:-1]
@@ -152,6 +154,7 @@ def _links(blocks: DataFrame, percent: int) -> DataFrame:
     kind = blocks.schema["id"].dataType
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[rows["shingles"].str.len() > 0]
         sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
         found = linked_in_block(sets, rows["probe"].to_numpy(), percent)
         ids = rows["id"].to_numpy()
@@ -195,7 +198,6 @@ def near_duplicates(
     members = (
         texts.join(clusters.join(counts, "cluster"), "id")
         .select("id", "cluster", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block"), shingles_of("text").alias("shingles"))
-        .where(F.length("shingles") > 0)
     )
     members = materialize(members)
     alone = members.select("id", "cluster", "block", "shingles", F.lit(0).alias("part"), F.lit(True).alias("probe"))
