@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 #: A comment, an element whose content is no markup, a declaration, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -49,7 +51,11 @@ ASIDE_WORDS = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
 SLOT = "#"
+#: Parts in which the streams of a host are aligned first.
 GROUP = 256
+#: Wrappers up to so many characters in all are sent to every executor; beyond
+#: that, pages and wrappers meet by a shuffle.
+MOST_SENT = 16 << 20
 
 
 def _label(name: str, attributes: str) -> str:
@@ -193,6 +199,10 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
     hosted = pages.withColumn("_host", host)
-    wrappers = infer_wrappers(hosted, "_host", html_col).select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
+    wrappers = materialize(
+        infer_wrappers(hosted, "_host", html_col).select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
+    )
+    if (wrappers.agg(F.sum(F.length("_host") + F.length("_wrapper"))).first()[0] or 0) <= MOST_SENT:
+        wrappers = F.broadcast(wrappers)
     kept = [c for c in pages.columns if c not in (html_col, out)]
     return hosted.join(wrappers, "_host", "left").select(*kept, extract(html_col, "_wrapper").alias(out))
