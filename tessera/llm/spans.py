@@ -23,20 +23,23 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
 
 
+def row_ranges(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of consecutive parts that hold about ``most``
+    elements (one row at least); row k holds those from ends[k] to ends[k + 1]."""
+    at, rows = 0, len(ends) - 1
+    while at < rows:
+        upto = max(at + 1, int(np.searchsorted(ends, ends[at] + most, side="right")) - 1)
+        yield at, upto - at
+        at = upto
+
+
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The column in consecutive slices of about ``most`` bytes (one text at
     least), so that the memory a task needs does not follow its batch size."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    if not len(column):
-        return
-    ends = np.frombuffer(column.cast(pa.large_string()).buffers()[1], dtype=np.int64)
-    ends = ends[column.offset : column.offset + len(column) + 1]
-    at = 0
-    while at < len(column):
-        upto = max(at + 1, int(np.searchsorted(ends, ends[at] + most, side="right")) - 1)
-        yield column.slice(at, upto - at)
-        at = upto
+    if len(column):
+        whole = column.cast(pa.large_string())
+        ends = np.frombuffer(whole.buffers()[1], dtype=np.int64)[whole.offset : whole.offset + len(whole) + 1]
+        yield from (column.slice(at, rows) for at, rows in row_ranges(ends, most))
 
 
 def by_slices(column: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
