@@ -221,12 +221,10 @@ class BytePairTokenizer:
         """Token ids of each text; a null or empty text has none."""
         return spans.by_slices(column, self._encode, pa.list_(pa.int32()))
 
-    def decode(self, column: pa.Array) -> pa.Array:
-        """Text of each list of ids, control tokens included. Bytes that are not
-        UTF-8 become the replacement character; a null list gives an empty text."""
+    def _decode(self, column: pa.Array) -> pa.Array:
         ids = column.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
         counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        known = (ids >= 0) & (ids < len(self.piece_at) - 1)
+        known = (ids >= 0) & (ids < self.size)
         ids = np.where(known, ids, 0)
         lengths = np.where(known, np.diff(self.piece_at)[ids], 0)
         data = self.piece_bytes[spans.ragged(self.piece_at[ids], lengths)]
@@ -237,6 +235,13 @@ class BytePairTokenizer:
         except pa.ArrowInvalid:
             return pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], type=pa.string())
 
+    def decode(self, column: pa.Array) -> pa.Array:
+        """Text of each list of ids, control tokens included. Bytes that are not
+        UTF-8 become the replacement character; a null list gives an empty text."""
+        ends = spans.prefix(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        parts = (self._decode(column.slice(at, rows)) for at, rows in spans.row_ranges(ends, spans.SLICE_BYTES // 4))
+        return pa.concat_arrays([pa.array([], type=pa.string()), *parts])
+
 
 def encoder(tokenizer: BytePairTokenizer) -> Callable[[Column | str], Column]:
     """A column function: text to its token ids (array of int)."""
