@@ -40,10 +40,10 @@ def test_incremental_load_ignores_redelivered_files(spark, data_root, scratch):
     landing = f"{scratch}/landing"
     args = (f"{scratch}/typed", f"{scratch}/quarantine", f"{scratch}/manifest", f"{scratch}/ckpt")
     for i, f in enumerate(files):
-        trade.where(F.col("source_file") == f).write.parquet(f"{landing}/delivery_{i}")
+        trade.where(F.col("source_file") == f).coalesce(1).write.parquet(f"{landing}/delivery_{i}")
         sj.incremental_trade_load(spark, landing, trade.schema, *args)
     # A file delivered again after it was loaded adds nothing.
-    trade.where(F.col("source_file") == files[0]).write.parquet(f"{landing}/again")
+    trade.where(F.col("source_file") == files[0]).coalesce(1).write.parquet(f"{landing}/again")
     sj.incremental_trade_load(spark, landing, trade.schema, *args)
     got = sj.read_loaded_table(spark, args[0], args[2])
     typed, quarantine = quality.trade_typed_load(trade)
@@ -52,6 +52,19 @@ def test_incremental_load_ignores_redelivered_files(spark, data_root, scratch):
     assert quarantined.count() == quarantine.count()
 
 
+def test_incremental_load_takes_extracts_in_parts(spark, data_root, scratch):
+    trade = tb.trade_records(spark, f"{data_root}/sf0.001").dropDuplicates()
+    args = (f"{scratch}/typed", f"{scratch}/quarantine", f"{scratch}/manifest", f"{scratch}/ckpt")
+    # One extract in three parts, one per batch; the first part lands twice at once.
+    for i, part in enumerate(trade.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        for copy in range(2 if i == 0 else 1):
+            part.coalesce(1).write.parquet(f"{scratch}/landing/delivery_{i}_{copy}")
+        sj.incremental_trade_load(spark, f"{scratch}/landing", trade.schema, *args)
+    got = sj.read_loaded_table(spark, args[0], args[2])
+    typed, _ = quality.trade_typed_load(trade)
+    assert sorted(map(str, got.collect())) == sorted(map(str, typed.collect()))
+
+
 def test_maxima_and_year_counts_stream(spark, data_root, scratch):
     from tessera.operators import trade as tr
     from tessera.operators import weather
@@ -73,7 +86,7 @@ def test_maxima_and_year_counts_stream(spark, data_root, scratch):
 def test_watermark_drops_late_rows(spark, scratch):
     import datetime as dt
 
-    schema = "trade_usd string, loaded_at timestamp"
+    schema = "trade_usd string, loaded_at timestamp, year string, comm_code string"
     t0 = dt.datetime(2017, 3, 1, 10, 0)
     # Made-up arrivals: the second file moves the watermark past 10:00, so
     # the 10:30 row in the third file is late and dropped.
@@ -83,6 +96,9 @@ def test_watermark_drops_late_rows(spark, scratch):
         [("7", t0 + dt.timedelta(minutes=30)), ("9", t0 + dt.timedelta(hours=9))],
     ]
     for i, rows in enumerate(batches):
+        rows = [(*r, "2016", "010110") for r in rows]
+        # A header line and a roll-up of the other lines count for nothing.
+        rows += [("trade_usd", rows[0][1], "year", "comm_code"), ("1000", rows[0][1], "2016", "TOTAL")]
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/f{i}")
         sj.load_windows(spark, f"{scratch}/in", spark.createDataFrame([], schema).schema,
                         f"{scratch}/out", f"{scratch}/ck", lateness="2 hours")
