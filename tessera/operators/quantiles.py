@@ -1,11 +1,11 @@
 """Exact quantiles with linear interpolation, without putting a group in one task.
 
-Rows are range-partitioned by (group keys, value), so a group holding a large
-share of all rows is spread over many tasks in value order. Each row's rank
-in its group is its position within its partition plus the number of rows of
-the same group in earlier partitions (a prefix over a small per-partition
-count table). The order statistics each quantile needs are then picked by
-rank, and the quantile interpolates between them at position (n - 1) * q.
+Equal values of a group are counted first, so a value that fills most of a group
+is one row. The counted values are range-partitioned by (group keys, value), so a
+large group is spread over many tasks in value order, and written once: ranks and
+offsets have to see the same partitions. The last rank of a value is the running
+count in its partition plus that of the group's earlier partitions. A quantile
+interpolates between the values at ranks around position (n - 1) * q.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -28,29 +30,31 @@ def exact_quantiles(
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ranged = rows.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
-    in_part = Window.partitionBy("_pid", *keys)
-    ranked = ranged.withColumn("_local", F.row_number().over(in_part.orderBy("_v")))
-    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    values = rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = materialize(values.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()))
+    in_part = Window.partitionBy("_pid", *keys).orderBy("_v")
+    ranked = ranged.withColumn("_local", F.sum("_c").over(in_part))
+    counts = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_c"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys, "_pid",
         F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"),
         F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    ranked = ranked.join(offsets, [*keys, "_pid"]).withColumn("_rank", F.col("_off") + F.col("_local"))
+    ranked = ranked.join(offsets, [*keys, "_pid"]).withColumn("_last", F.col("_off") + F.col("_local"))
     pos = {name: (F.col("_n") - 1) * F.lit(q) for name, q in qs.items()}
     lo = {name: F.floor(p) + 1 for name, p in pos.items()}
     hi = {name: F.ceil(p) + 1 for name, p in pos.items()}
+    holds = lambda rank: (rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_c"))
     wanted = None
     for name in qs:
-        c = (F.col("_rank") == lo[name]) | (F.col("_rank") == hi[name])
+        c = holds(lo[name]) | holds(hi[name])
         wanted = c if wanted is None else (wanted | c)
     picked = ranked.where(wanted)
     aggs = [F.first("_n").alias("n")]
     for name in qs:
-        aggs.append(F.max(F.when(F.col("_rank") == lo[name], F.col("_v"))).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when(F.col("_rank") == hi[name], F.col("_v"))).alias(f"_hi_{name}"))
+        aggs.append(F.max(F.when(holds(lo[name]), F.col("_v"))).alias(f"_lo_{name}"))
+        aggs.append(F.max(F.when(holds(hi[name]), F.col("_v"))).alias(f"_hi_{name}"))
         aggs.append(F.first(pos[name] - F.floor(pos[name])).alias(f"_fr_{name}"))
     g = picked.groupBy(*keys).agg(*aggs)
     out = [
