@@ -65,7 +65,8 @@ def ascii_bigint(c: Column | str) -> Column:
 
 
 def ieee_divide(num: Column, den: Column) -> Column:
-    """Division with IEEE rules: x/0 is +-Infinity and 0/0 (or NaN) is NaN.
+    """Division with IEEE rules: x/0 is +-Infinity, with the sign of both
+    numbers (a zero can be negative), and 0/0 (or NaN) is NaN.
 
     Spark's ``/`` raises or returns null on a zero divisor, so the zero case is
     spelled out.
@@ -76,7 +77,7 @@ def ieee_divide(num: Column, den: Column) -> Column:
         F.when(den.isNull() | num.isNull(), F.lit(None).cast("double"))
         .when(den != F.lit(0.0), num / den)
         .when(F.isnan(num) | (num == F.lit(0.0)), nan)
-        .when(num > F.lit(0.0), inf)
+        .when((num > F.lit(0.0)) == (den.cast("string") != F.lit("-0.0")), inf)
         .otherwise(-inf)
     )
 

@@ -70,7 +70,8 @@ def weather_clusters(
 
     Spark ML k-means finds the clusters; Lloyd steps then continue until the
     assignment is stable, so every centroid is the mean of the readings
-    nearest to it. Centers are k small vectors held on the driver.
+    nearest to it. Centers are k small vectors held on the driver. If the
+    assignment still changes after ``max_refine`` steps, the job fails.
     """
     cols = CLUSTER_FEATURES
     z = standardize(usable_readings(readings), cols).cache()
@@ -89,14 +90,18 @@ def weather_clusters(
         for r in rows:
             new[r["cluster"]] = [float(r[c]) for c in cols]
         if all(abs(a - b) <= 1e-12 for ca, cb in zip(new, centers) for a, b in zip(ca, cb)):
-            centers = new
             break
         centers = new
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_refine} steps")
     assigned = z.withColumn("cluster", _nearest(centers, cols))
     result = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(c) for c in cols]
     )
-    return result.select(F.col("cluster").cast("int"), "size", *cols)
+    result = result.select(F.col("cluster").cast("int"), "size", *cols)
+    rows = [tuple(r) for r in result.collect()]  # one per cluster
+    z.unpersist()
+    return readings.sparkSession.createDataFrame(rows, result.schema)
 
 
 def fire_label() -> Column:
@@ -109,15 +114,14 @@ def fire_model_pipeline(seed: int = 11) -> Pipeline:
     All trees grow together, one distributed pass over the data per tree
     level, so training cost grows with depth rather than with the tree count.
     """
-    month = StringIndexer(inputCol="month", outputCol="month_ix", handleInvalid="keep")
-    day = StringIndexer(inputCol="day", outputCol="day_ix", handleInvalid="keep")
+    names = StringIndexer(inputCols=["month", "day"], outputCols=["month_ix", "day_ix"], handleInvalid="keep")
     feats = VectorAssembler(
         inputCols=[*MODEL_NUMERIC, "month_ix", "day_ix"], outputCol="features", handleInvalid="keep"
     )
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=50, maxDepth=8, seed=seed, maxBins=64,
     )
-    return Pipeline(stages=[month, day, feats, forest])
+    return Pipeline(stages=[names, feats, forest])
 
 
 def split_for_model(readings: DataFrame, folds: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +132,11 @@ def split_for_model(readings: DataFrame, folds: int = 5) -> tuple[DataFrame, Dat
 
 
 def train_fire_model(train: DataFrame, seed: int = 11) -> PipelineModel:
-    return fire_model_pipeline(seed).fit(train)
+    train = train.persist()  # the indexer and every tree level read it
+    try:
+        return fire_model_pipeline(seed).fit(train)
+    finally:
+        train.unpersist()
 
 
 def score_fire_model(model: PipelineModel, readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ counts always add up to the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import numbers as num
@@ -90,33 +90,25 @@ def number_check(trade: DataFrame, fields: tuple[str, ...] = ("trade_usd", "weig
 def load_audit(trade: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per extract file: lines, header lines, repeated lines, bad values and late loads.
 
-    Repeats are counted from one (file, line) aggregate; the first load time of
-    a file comes from the same pass, so no row is sent twice through a shuffle.
+    Copies of a line are counted first, then lines per file and load time. All
+    else, the late lines included, follows from that small table.
     """
     is_header = F.coalesce(F.col("year") == F.lit("year"), F.lit(False))
     per_line = trade.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_line = per_line.select(
-        "source_file", "loaded_at", "copies",
-        is_header.alias("hdr"),
-        (~is_header & ~num.is_plain_decimal("trade_usd")).alias("bad"),
+    total = lambda which: F.sum(F.when(which, F.col("copies")).otherwise(0))
+    per_load = per_line.groupBy("source_file", "loaded_at").agg(
+        F.sum("copies").alias("lines"),
+        total(is_header).alias("header_lines"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_lines"),
+        total(~is_header & ~num.is_plain_decimal("trade_usd")).alias("bad_trade_usd"),
     )
-    per_file = per_line.groupBy("source_file").agg(
-        F.sum("copies").cast("bigint").alias("lines"),
-        F.sum(F.when(F.col("hdr"), F.col("copies")).otherwise(0)).cast("bigint").alias("header_lines"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_lines"),
-        F.sum(F.when(F.col("bad"), F.col("copies")).otherwise(0)).cast("bigint").alias("bad_trade_usd"),
+    per_load = per_load.withColumn("first_loaded", F.min("loaded_at").over(Window.partitionBy("source_file")))
+    late = F.col("loaded_at") > F.col("first_loaded") + F.expr(f"INTERVAL {late_after_hours} HOURS")
+    return per_load.groupBy("source_file").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "header_lines", "repeated_lines", "bad_trade_usd")],
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
-    )
-    late = (
-        per_line.join(per_file.select("source_file", "first_loaded"), "source_file")
-        .where(F.col("loaded_at") > F.col("first_loaded") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
-        .groupBy("source_file")
-        .agg(F.sum("copies").cast("bigint").alias("late_lines"))
-    )
-    return per_file.join(late, "source_file", "left").select(
-        "source_file", "lines", "header_lines", "repeated_lines", "bad_trade_usd",
-        "first_loaded", "last_loaded", F.coalesce("late_lines", F.lit(0).cast("bigint")).alias("late_lines"),
+        F.sum(F.when(late, F.col("lines")).otherwise(0)).cast("bigint").alias("late_lines"),
     )
 
 

@@ -112,10 +112,11 @@ def mean_value_per_year(trade: DataFrame) -> DataFrame:
 
 
 def unit_price_rows(
-    trade: DataFrame, flow: str = "Export", country: str = "Brazil"
+    trade: DataFrame, flow: str = "Export", country: str = "Brazil", on_zero: str = "ieee"
 ) -> DataFrame:
-    """Rows of one country and flow with their IEEE unit price, and a flag for
-    rows left out because a number is unreadable."""
+    """Rows of one country and flow with their unit price (``on_zero`` as in
+    :func:`tessera.functions.numbers.unit_price`), and a flag for rows left out
+    because a number is unreadable."""
     m = trade.where(
         (F.col("flow") == F.lit(flow))
         & (F.col("country_or_area") == F.lit(country))
@@ -125,17 +126,18 @@ def unit_price_rows(
     q = num.readable_or_zero("quantity")
     return m.select(
         "year", "category", "quantity_name",
-        num.ieee_divide(v, q).alias("price"),
+        num.unit_price(v, q, on_zero).alias("price"),
         (v.isNull() | q.isNull()).alias("unreadable"),
     )
 
 
 def mean_unit_price(
-    trade: DataFrame, flow: str = "Export", country: str = "Brazil"
+    trade: DataFrame, flow: str = "Export", country: str = "Brazil", on_zero: str = "ieee"
 ) -> DataFrame:
     """``year``, ``category``, ``quantity_name``, ``avg_unit_price``: the unweighted
-    mean of per-row value / quantity for one country's flow, with IEEE rules."""
-    rows = unit_price_rows(trade, flow, country).where(~F.col("unreadable"))
+    mean of per-row value / quantity for one country's flow. A zero quantity
+    follows IEEE rules; with ``on_zero='skip'`` its row does not count."""
+    rows = unit_price_rows(trade, flow, country, on_zero).where(~F.col("unreadable"))
     return rows.groupBy("year", "category", "quantity_name").agg(
         F.avg("price").alias("avg_unit_price")
     )

@@ -96,16 +96,15 @@ def word_count_per_file(lines: DataFrame, text_col: str = "value") -> DataFrame:
 def word_document_frequency(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """``word``, ``files``, ``lines``, ``n``: files and lines containing each word.
 
-    Occurrences are first counted per (word, line), so the distinct counts
-    that follow work on at most one row per line and word.
+    A line's words are sorted in the task that reads it, where the first of
+    equal ones is marked, so that no (word, line) pair has to be shuffled.
     """
-    per_line = (
-        tokens(lines, keep=["file_name", "line_id"], text_col=text_col)
-        .groupBy("word", "file_name", "line_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+    sorted_words = lines.select("file_name", F.sort_array(tx.token_array(text_col)).alias("w"))
+    marked = F.transform(
+        "w", lambda word, i: F.struct(word.alias("word"), ((i == 0) | (word != F.get("w", i - 1))).cast("int").alias("first"))
     )
-    per_file = per_line.groupBy("word", "file_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("n").alias("n")
+    per_file = sorted_words.select("file_name", F.inline(marked)).groupBy("word", "file_name").agg(
+        F.sum("first").alias("lines"), F.count(F.lit(1)).alias("n")
     )
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"),
@@ -230,9 +229,10 @@ def inverted_index_postings(lines: DataFrame, text_col: str = "value") -> DataFr
     """``word``, ``line_id``: one row per distinct (word, line) pair.
 
     This is the scalable form of the index: stored bucketed or sorted by word,
-    a lookup reads only the rows of the words it asks for.
+    a lookup reads only the rows of the words it asks for. ``line_id`` is unique,
+    so repeats of a word are removed within its line, without a shuffle.
     """
-    return tokens(lines, keep=["line_id"], text_col=text_col).select("word", "line_id").distinct()
+    return lines.select(F.explode(F.array_distinct(tx.token_array(text_col))).alias("word"), "line_id")
 
 
 def inverted_index(lines: DataFrame, text_col: str = "value") -> DataFrame:

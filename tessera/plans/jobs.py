@@ -16,7 +16,7 @@ from tessera.operators import quality, sequence, trade, weather, words
 from tessera.operators.aggregates import first_value_per_key
 from tessera.sources.delimited import scan_fires, scan_trade
 from tessera.sources.sinks import write_key_value, write_keyed_table, write_table
-from tessera.sources.text import scan_key_value, scan_text
+from tessera.sources.text import scan_key_value, scan_numbered_lines, scan_text
 
 # ---------------------------------------------------------------- text
 
@@ -49,12 +49,8 @@ def run_shard_merge(
     spark: SparkSession, input_path: str, output_path: str, invalid_path: str
 ) -> DataFrame:
     """Merge stored word-count folders; invalid lines go to ``invalid_path``."""
-    raw = scan_key_value(spark, input_path)
-    shards = raw.select(
-        F.col("file_name").alias("shard_file"),
-        F.concat_ws("\t", "key", "value").alias("line"),
-        F.lit(None).cast("bigint").alias("line_no"),
-    )
+    lines = scan_numbered_lines(spark, input_path)
+    shards = lines.select(F.col("file_name").alias("shard_file"), "line_no", F.col("value").alias("line"))
     merged = words.merge_word_counts(shards)
     write_key_value(merged, output_path, "word", "n")
     write_table(words.invalid_count_lines(shards), invalid_path)
@@ -123,6 +119,15 @@ def run_trade_count_per_year(
     return out
 
 
+def run_trade_mean_value_per_year(
+    spark: SparkSession, input_path: str, output_path: str, header: bool = False
+) -> DataFrame:
+    """Mean trade value per year; writes ``year<TAB>mean`` by year."""
+    out = trade.mean_value_per_year(scan_trade(spark, input_path, header=header))
+    write_key_value(out, output_path, "year", "avg_trade_usd")
+    return out
+
+
 def run_trade_count_per_flow_year(
     spark: SparkSession, input_path: str, output_path: str, header: bool = False
 ) -> DataFrame:

@@ -45,3 +45,18 @@ def test_top_k_limits_before_the_shuffle(spark, sf, name):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_word_postings_and_load_audit_shuffle_little(spark, data_root):
+    from tessera.operators import quality, words
+    from tessera.sources import tables as tb
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+    lines = tb.text_lines(spark, f"{data_root}/sf0.001")
+    assert exchanges(words.inverted_index_postings(lines)) == 0
+    assert exchanges(words.inverted_index(lines)) == 1
+    assert exchanges(words.word_document_frequency(lines)) <= 2
+    audit = quality.load_audit(tb.trade_records(spark, f"{data_root}/sf0.001"))
+    assert audit._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import quality, trade
 from tessera.sources.delimited import scan_trade
@@ -144,3 +145,31 @@ def test_exact_quantiles_brute_force(spark):
             p = (n - 1) * q
             lo, hi = int(math.floor(p)), int(math.ceil(p))
             assert got[g][name] == pytest.approx(vs[lo] + (p - lo) * (vs[hi] - vs[lo]))
+
+
+def test_quantiles_do_not_depend_on_exchange_reuse(spark):
+    from tessera.operators.quantiles import exact_quantiles
+
+    df = spark.range(6000).select((F.col("id") % 3).alias("g"), F.when(F.col("id") % 2 == 0, 7.0).otherwise((F.col("id") * 37 % 1009).cast("double")).alias("v"))
+    want = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.expr("percentile(v, array(0.25, 0.5, 0.75))").alias("p")).collect()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            got = exact_quantiles(df, ["g"], "v", {"a": 0.25, "b": 0.5, "c": 0.75}, partitions=5).collect()
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert {r["g"]: [r["a"], r["b"], r["c"]] for r in got} == want
+
+
+def test_unit_price_of_negative_zero_and_skipped_zero(spark):
+    from tessera.functions import numbers as num
+    from tessera.operators import trade as tr
+
+    row = spark.range(1).select(num.ieee_divide(F.lit(5.0), F.lit("-0").cast("double")), num.ieee_divide(F.lit(-5.0), F.lit("-0").cast("double"))).first()
+    assert tuple(row) == (float("-inf"), float("inf"))
+    lines = spark.createDataFrame(
+        [("Brazil", "2016", "Export", "10", "0", "kg", "a"), ("Brazil", "2016", "Export", "10", "4", "kg", "a")],
+        "country_or_area string, year string, flow string, trade_usd string, quantity string, quantity_name string, category string",
+    )
+    assert tr.mean_unit_price(lines).first()["avg_unit_price"] == float("inf")
+    assert tr.mean_unit_price(lines, on_zero="skip").first()["avg_unit_price"] == 2.5
