@@ -138,3 +138,31 @@ def fire_typed_load(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = checked.where(F.col("reason").isNull()).select(*FIRE_COLUMNS)
     quarantine = checked.where(F.col("reason").isNotNull())
     return valid, quarantine
+
+
+def late_loads(trade: DataFrame, limit_hours: int = 24) -> DataFrame:
+    """Per extract file and number of days late: ``first_loaded``, ``lines`` loaded
+    more than ``limit_hours`` after the file's first line, and ``still_late``, the
+    lines that a limit of that many days would still lose."""
+    loads = trade.groupBy("source_file", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    loads = loads.withColumn("first_loaded", F.min("loaded_at").over(Window.partitionBy("source_file")))
+    late = F.unix_micros("loaded_at") - F.unix_micros("first_loaded")
+    days = F.ceil(late / F.lit(86_400_000_000)).cast("int")
+    per_day = (
+        loads.where(late > limit_hours * 3_600_000_000)
+        .groupBy("source_file", days.alias("days_late"), "first_loaded").agg(F.sum("n").alias("lines"))
+    )
+    later = Window.partitionBy("source_file").orderBy(F.desc("days_late")).rowsBetween(Window.unboundedPreceding, -1)
+    return per_day.select("source_file", "days_late", "first_loaded", "lines", F.coalesce(F.sum("lines").over(later), F.lit(0)).alias("still_late"))
+
+
+def identical_readings(readings: DataFrame) -> DataFrame:
+    """``reading_id``, ``original_id``, ``readings`` of readings whose weather fields
+    all equal those of another id; the original is the smallest such id."""
+    fields = [c for c in FIRE_COLUMNS if c not in ("reading_id", "loaded_at")]
+    alike = Window.partitionBy(*fields)
+    return (
+        one_per_reading(readings)
+        .select("reading_id", F.min("reading_id").over(alike).alias("original_id"), F.count(F.lit(1)).over(alike).alias("readings"))
+        .where("readings > 1")
+    )

@@ -289,3 +289,14 @@ def invalid_count_lines(shards: DataFrame, line_col: str = "line") -> DataFrame:
     """``shard_file``, ``line_no``, ``line`` of stored lines that hold no valid count."""
     parsed = parse_count_lines(shards, line_col)
     return parsed.where(~F.col("valid")).select("shard_file", "line_no", line_col)
+
+
+def stored_count_check(lines: DataFrame, shards: DataFrame) -> DataFrame:
+    """``word``, ``counted_n``, ``stored_n``, ``difference``: stored word totals
+    against a fresh count, for every word that either has."""
+    counted = word_count(lines).select("word", F.col("n").alias("counted"))
+    stored = merge_word_counts(shards).select("word", F.col("n").alias("stored"))
+    zero = lambda c: F.coalesce(c, F.lit(0).cast("bigint"))
+    return counted.join(stored, "word", "full").select(
+        "word", zero("counted").alias("counted_n"), zero("stored").alias("stored_n"), (zero("stored") - zero("counted")).alias("difference")
+    )

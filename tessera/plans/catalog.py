@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import ml, quality, sequence, sketches, trade, weather, words
+from tessera.operators import exports, ml, quality, sequence, sketches, trade, weather, words
 from tessera.session import fresh_work_path
 from tessera.sources import tables as tb
 from tessera.streaming import jobs as sj
@@ -132,20 +132,14 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals after folding every stored word-count run in, one run at a time."""
     shards = tb.word_count_shards(spark, tables_dir)
-    counts = (
-        words.parse_count_lines(shards)
-        .where("valid")
-        .select(
-            F.regexp_extract("shard_file", r"^(.*)/[^/]*$", 1).alias("run"),
-            F.col("key").alias("word"),
-            F.col("count").alias("n"),
-        )
-    )
+    folder = F.regexp_extract("shard_file", r"^(.*)/[^/]*$", 1)
     base = fresh_work_path(spark, "word-totals")
     # The run names are metadata (one per output folder), not data rows.
-    runs = [r["run"] for r in counts.select("run").distinct().orderBy("run").collect()]
-    for run in runs:
-        upsert.apply_run(spark, base, run, counts.where(F.col("run") == F.lit(run)))
+    for (run,) in sorted(shards.select(folder).distinct().collect()):
+        # the prefix reaches the scan, so a run reads its own files' lines only
+        own = shards.where(F.col("shard_file").startswith(f"{run}/") & (folder == run))
+        valid = words.parse_count_lines(own).where("valid")
+        upsert.apply_run(spark, base, run, valid.select(F.lit(run).alias("run"), F.col("key").alias("word"), F.col("count").alias("n")))
     return upsert.read_totals(spark, base)
 
 
@@ -505,3 +499,33 @@ def fire_cell_monthly_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fasta_record_kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 3-mer profile of every FASTA record."""
     return sequence.record_kmer_counts(tb.fasta_lines(spark, tables_dir), k=3)
+
+
+def trade_revealed_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each country specializes in exporting each commodity, per year."""
+    return exports.revealed_advantage(tb.trade_records(spark, tables_dir))
+
+
+def trade_export_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of years in which a country exported a commodity."""
+    return exports.export_spells(tb.trade_records(spark, tables_dir))
+
+
+def trade_commodity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual description, category and unit of every commodity code."""
+    return exports.commodity_lookup(tb.trade_records(spark, tables_dir))
+
+
+def trade_late_load_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each extract file that came late, by days, to size a lateness limit."""
+    return quality.late_loads(tb.trade_records(spark, tables_dir))
+
+
+def fire_identical_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that were entered again under a new id."""
+    return quality.identical_readings(tb.fire_readings(spark, tables_dir))
+
+
+def word_count_stored_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored word-count outputs against a fresh count, word by word."""
+    return words.stored_count_check(tb.text_lines(spark, tables_dir), tb.word_count_shards(spark, tables_dir))

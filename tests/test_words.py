@@ -106,3 +106,10 @@ def test_shard_merge(spark):
     assert got == {"al": (5, 2), "be": (5000000000, 1)}
     bad = sorted((r["shard_file"], r["line_no"]) for r in words.invalid_count_lines(df).collect())
     assert bad == [("run1/part-0", 2), ("run2/part-0", 1), ("run2/part-0", 3), ("run2/part-0", 4)]
+
+
+def test_stored_counts_against_a_fresh_count(spark):
+    lines = spark.createDataFrame([(1, "f", 1, "um dois um")], "line_id long, file_name string, line_no long, value string")
+    shards = spark.createDataFrame([("r/p0", 1, "um\t1"), ("r/p1", 1, "um\t1"), ("r/p1", 2, "tres\t4"), ("r/p1", 3, "\t9")], "shard_file string, line_no long, line string")
+    got = sorted(map(tuple, words.stored_count_check(lines, shards).collect()))
+    assert got == [("dois", 1, 0, -1), ("tres", 0, 4, 4), ("um", 2, 2, 0)]
