@@ -15,17 +15,20 @@ one row per base.
 
 from __future__ import annotations
 
-import math
+import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import sequence as sq
-from tessera.operators.scans import running_sum, running_sums
-from tessera.session import materialize
+from tessera.operators.scans import running_sum, sums_since
 
 # Symbols counted by string arithmetic; any other symbol is rare and exploded.
 COMMON_SYMBOLS = ["A", "C", "G", "T", "N"]
+# First symbols of a line that travel without the line; the longest k-mer.
+HEAD = 64
 
 
 def sequence_lines(lines: DataFrame) -> DataFrame:
@@ -143,38 +146,22 @@ def entropy_per_record(lines: DataFrame) -> DataFrame:
     return g.select("file_name", "record_no", "symbols", entropy.alias("entropy"))
 
 
-def _positioned_sequence(lines: DataFrame) -> DataFrame:
-    """Non-empty sequence lines of records, upper-cased and white-space free,
-    with ``record_no``, ``ord`` (order among the file's non-empty sequence
-    lines), ``len`` and ``off`` (symbols before the line in its record).
+def positioned_sequence(lines: DataFrame, seq: Column | None = None, counts: dict[str, str] | None = None) -> DataFrame:
+    """Non-empty sequence lines of records: ``record_no``, ``seq`` (upper-cased and
+    white-space free unless given), its length ``len``, and from the record's
+    beginning up to the line the symbols (``off``) and non-empty lines (``ord``).
 
-    One chunked pass over each file gives the header count, the line ordinal
-    and the running symbol total, written once to the checkpoint folder; a
-    record's start is the running total at its header line, joined back from
-    the (small) table of header rows.
+    ``counts`` names character classes whose symbols are counted up to the line
+    as well. One chunked pass gives all of it.
     """
     hdr = sq.is_header("value")
-    d = lines.select(
-        "file_name", "line_no", hdr.alias("is_header"),
-        F.when(~hdr, F.upper(sq.symbols("value"))).otherwise(F.lit("")).alias("seq"),
-    ).withColumn("len", F.length("seq").cast("bigint"))
-    d = running_sums(
-        d, ["file_name"], "line_no",
-        {
-            "record_no": F.col("is_header").cast("int"),
-            "ord": (F.col("len") > 0).cast("int"),
-            "end": F.col("len"),
-        },
-    )
-    d = materialize(
-        d.where(F.col("record_no") > 0).withColumn("record_no", F.col("record_no").cast("int"))
-    )
-    starts = d.where("is_header").select("file_name", "record_no", F.col("end").alias("rec_start"))
-    body = d.where(~F.col("is_header") & (F.col("len") > 0))
-    return body.join(starts, ["file_name", "record_no"]).select(
-        "file_name", "record_no", "line_no", "seq", "ord", "len",
-        (F.col("end") - F.col("len") - F.col("rec_start")).alias("off"),
-    )
+    seq = F.upper(sq.symbols("value")) if seq is None else seq
+    d = lines.select("file_name", "line_no", hdr.alias("is_header"), F.when(~hdr, seq).otherwise(F.lit("")).alias("seq"))
+    d = d.withColumn("len", F.length("seq").cast("bigint")).withColumn("head", F.substring("seq", 1, HEAD))
+    sums = {"off": F.col("len"), "ord": (F.col("len") > 0).cast("int")}
+    sums |= {name: sq.count_matching("seq", symbols) for name, symbols in (counts or {}).items()}
+    d = sums_since(d, ["file_name"], "line_no", "is_header", "record_no", sums)
+    return d.where((F.col("record_no") > 0) & (F.col("len") > 0)).withColumn("record_no", F.col("record_no").cast("int"))
 
 
 def kmer_occurrences(lines: DataFrame, k: int = 3) -> DataFrame:
@@ -185,12 +172,15 @@ def kmer_occurrences(lines: DataFrame, k: int = 3) -> DataFrame:
     that follow it in its record: the next k - 1 non-empty lines each send
     their first k - 1 symbols back to it (a small, bounded group per line).
     """
-    seq = _positioned_sequence(lines).select("file_name", "record_no", "ord", "seq")
+    if k > HEAD:
+        raise ValueError(f"k must be at most {HEAD}: {k}")
+    placed = positioned_sequence(lines)
+    seq = placed.select("file_name", "record_no", "ord", "seq")
     if k > 1:
         offsets = F.sequence(F.lit(1), F.lit(k - 1))
-        sent = seq.select(
+        sent = placed.select(
             "file_name", "record_no", F.explode(offsets).alias("j"), "ord",
-            F.substring("seq", 1, k - 1).alias("head"),
+            F.substring("head", 1, k - 1).alias("head"),
         ).select("file_name", "record_no", (F.col("ord") - F.col("j")).alias("ord"), "j", "head")
         carry = sent.groupBy("file_name", "record_no", "ord").agg(
             F.substring(
@@ -235,7 +225,7 @@ def gc_windows(lines: DataFrame, w: int = 1000) -> DataFrame:
     lengths; each line then splits into the (at most a few) windows it
     overlaps, and the pieces are summed per window.
     """
-    seq = _positioned_sequence(lines).withColumn("end", F.col("off") + F.col("len"))
+    seq = positioned_sequence(lines).withColumn("end", F.col("off") + F.col("len"))
     first = F.floor(F.col("off") / w)
     last = F.floor((F.col("end") - 1) / w)
 
@@ -290,6 +280,45 @@ def records_table(lines: DataFrame) -> DataFrame:
     ).withColumn("length", F.length("sequence").cast("bigint"))
 
 
-def max_entropy_bits(symbols: int) -> float:
-    """Upper bound of the entropy of a distribution over ``symbols`` symbols."""
-    return math.log2(symbols) if symbols > 0 else 0.0
+
+def runs_of(pattern: str) -> Callable[[Column | str], Column]:
+    """A column function: the runs of a text that match ``pattern``, each with its
+    ``start``, ``length`` and ``earlier``, the symbols of earlier runs."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("earlier", pa.int64())]))
+    find = re.compile(pattern).finditer
+
+    @F.arrow_udf("array<struct<start:bigint,length:bigint,earlier:bigint>>")
+    def runs(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts.to_pylist():
+            earlier, own = 0, []
+            for start, end in (m.span() for m in find(text or "")):
+                own.append((start, end - start, earlier))
+                earlier += end - start
+            found.append(own)
+        return pa.array([[dict(zip(("start", "length", "earlier"), r, strict=True)) for r in own] for own in found], type=kind)
+
+    return runs
+
+
+def masked_intervals(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``record_no``, ``kind``, ``start``, ``end``: every longest run
+    of unknown (N, n) and of soft-masked (lower-case) symbols of a record.
+
+    A run may cross any number of lines. Its parts are those with the same number
+    of other symbols before them, so they meet by that number, combined before
+    the shuffle, and no record is read in order by one task.
+    """
+    lower = r"\p{Ll}"
+    placed = positioned_sequence(lines, sq.symbols("value"), {"unknown": "[Nn]", "soft_masked": lower})
+    parts = lambda kind, runs: F.transform(runs, lambda r: F.struct(
+        F.lit(kind).alias("kind"), (F.col("off") + r["start"]).alias("start"), r["length"].alias("length"),
+        (F.col("off") + r["start"] - F.col(kind) - r["earlier"]).alias("others"),
+    ))
+    found = F.concat(
+        parts("unknown", runs_of("[Nn]+")("seq")),
+        parts("soft_masked", runs_of("a+")(F.regexp_replace("seq", lower, "a"))),
+    )
+    runs = placed.select("file_name", "record_no", F.inline(found)).groupBy("file_name", "record_no", "kind", "others")
+    whole = runs.agg(F.min("start").alias("start"), F.sum("length").alias("length"))
+    return whole.select("file_name", "record_no", "kind", "start", (F.col("start") + F.col("length")).alias("end"))
