@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,3 +60,49 @@ def commodity_lookup(trade: DataFrame) -> DataFrame:
         F.count(F.when(of("commodity"), F.col("value"))).alias("descriptions"),
         F.sum(F.when(of("commodity"), F.col("n"))).alias("records"),
     )
+
+
+def export_similarity(trade: DataFrame) -> DataFrame:
+    """``year``, ``country_a``, ``country_b``, ``common``, ``similarity``: for each two
+    countries with a common export of the year, the number of such commodities and
+    the sum of the smaller of the two shares that each has in its country's exports.
+
+    A commodity's exporters are one row, at most as long as the list of countries,
+    and are paired inside it; pairs are combined before the shuffle.
+    """
+    share = F.col("export_usd") / F.sum("export_usd").over(Window.partitionBy("year", "country"))
+    shares = export_values(trade).select("year", "comm_code", "country", share.alias("share"))
+    sellers = shares.groupBy("year", "comm_code").agg(F.array_sort(F.collect_list(F.struct("country", "share"))).alias("by"))
+    first = sellers.select("year", "by", F.posexplode("by").alias("i", "a"))
+    pairs = first.select("year", "a", F.explode(F.slice("by", F.col("i") + 2, F.size("by"))).alias("b"))
+    return pairs.groupBy("year", F.col("a.country").alias("country_a"), F.col("b.country").alias("country_b")).agg(
+        F.count(F.lit(1)).alias("common"), F.sum(F.least("a.share", "b.share")).alias("similarity")
+    )
+
+
+def country_fitness(trade: DataFrame, rounds: int = 20) -> DataFrame:
+    """``year``, ``country``, ``commodities``, ``fitness``: how many commodities a
+    country exports with an advantage of 1 or more, and how exclusive they are.
+
+    Fitness sums the quality of these commodities, and a commodity loses quality
+    by every exporter, most by unfit ones; both are scaled to a mean of 1 in each of
+    the ``rounds``. A year's table has one row per country and commodity code,
+    however many trade lines there are, so a year is one task's work.
+    """
+
+    def settle(pairs: pd.DataFrame) -> pd.DataFrame:
+        country, names = pd.factorize(pairs["country"], sort=True)
+        commodity, codes = pd.factorize(pairs["comm_code"], sort=True)
+        strong = pairs["advantage"].to_numpy() >= 1 - 1e-9
+        c, p = country[strong], commodity[strong]
+        fitness, quality = np.ones(len(names)), np.ones(len(codes))
+        for _ in range(rounds):
+            new = np.bincount(c, weights=quality[p], minlength=len(names))
+            quality = 1 / np.bincount(p, weights=1 / fitness[c], minlength=len(codes))
+            fitness, quality = new / new.mean(), quality / quality.mean()
+        return pd.DataFrame({
+            "year": pairs["year"].iloc[0], "country": names, "commodities": np.bincount(c, minlength=len(names)), "fitness": fitness
+        })
+
+    pairs = revealed_advantage(trade).select("year", "country", "comm_code", "advantage")
+    return pairs.groupBy("year").applyInPandas(settle, "year string, country string, commodities bigint, fitness double")

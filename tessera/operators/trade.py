@@ -137,7 +137,7 @@ def mean_unit_price(
     """``year``, ``category``, ``quantity_name``, ``avg_unit_price``: the unweighted
     mean of per-row value / quantity for one country's flow. A zero quantity
     follows IEEE rules; with ``on_zero='skip'`` its row does not count."""
-    rows = unit_price_rows(trade, flow, country, on_zero).where(~F.col("unreadable"))
+    rows = unit_price_rows(trade, flow, country, on_zero).where(~F.col("unreadable") & F.col("price").isNotNull())
     return rows.groupBy("year", "category", "quantity_name").agg(
         F.avg("price").alias("avg_unit_price")
     )

@@ -104,6 +104,31 @@ def cell_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def cell_hotspots(readings: DataFrame) -> DataFrame:
+    """``x``, ``y``, ``total_area``, ``neighbourhood``, ``z``: the Getis-Ord Gi* score
+    of each grid cell's burned area. A neighbourhood is the cell and those around it
+    that have readings; resent readings count once. ``z`` is null where all cells
+    burned alike or are neighbours."""
+    once = readings.dropDuplicates(["reading_id"])
+    cells = once.groupBy("x", "y").agg(F.coalesce(F.sum("area"), F.lit(0.0)).alias("total_area"))
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    spread = cells.select("x", "y", "total_area", F.inline(steps))
+    own = (F.col("i") == 0) & (F.col("j") == 0)
+    around = spread.groupBy((F.col("x") + F.col("i")).alias("x"), (F.col("y") + F.col("j")).alias("y")).agg(
+        F.max(F.when(own, F.col("total_area"))).alias("total_area"),
+        F.count(F.lit(1)).alias("w"), F.sum("total_area").alias("local_area"),
+    ).where(F.col("total_area").isNotNull())
+    park = cells.agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.avg("total_area").alias("m"), F.stddev_pop("total_area").alias("s"),
+        (F.min("total_area") < F.max("total_area")).alias("differs"),
+    )).scalar()
+    around = around.withColumn("park", park)
+    n, w = F.col("park.n"), F.col("w")
+    spread_of_sum = F.col("park.s") * F.sqrt((n * w - w * w) / F.nullif(n - 1, F.lit(0)))
+    z = F.when(F.col("park.differs") & (w < n), (F.col("local_area") - w * F.col("park.m")) / F.nullif(spread_of_sum, F.lit(0.0)))
+    return around.select("x", "y", "total_area", w.cast("int").alias("neighbourhood"), z.alias("z"))
+
+
 def top_cells_by_area(readings: DataFrame, k: int = 10) -> DataFrame:
     """``x``, ``y``, ``total_area``, ``rank`` for the k cells with most burned area."""
     from tessera.operators.words import top_k_by_rank

@@ -300,3 +300,34 @@ def stored_count_check(lines: DataFrame, shards: DataFrame) -> DataFrame:
     return counted.join(stored, "word", "full").select(
         "word", zero("counted").alias("counted_n"), zero("stored").alias("stored_n"), (zero("stored") - zero("counted")).alias("difference")
     )
+
+
+def spelling_suggestions(lines: DataFrame) -> DataFrame:
+    """``word``, ``n``, ``suggestion``, ``suggestion_n``: for each word the most
+    frequent word that is one inserted, deleted or replaced character away, where
+    that word is the more frequent one.
+
+    Words that differ in one character are equal without it, and a word with one
+    character more is equal to the other after losing it. So each word goes out once
+    whole and once without each of its characters, and the best word that meets it
+    under a key is found without making pairs. A key has few words: they differ in
+    one character.
+    """
+    counts = word_count(lines)
+    cut = F.transform(
+        F.sequence(F.lit(1), F.length("word")),
+        lambda i: F.struct(i.alias("at"), F.concat(F.substr("word", F.lit(1), i - 1), F.substr("word", i + 1)).alias("key")),
+    )
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.col("word").alias("key")))
+    keyed = counts.select("word", "n", F.inline(F.concat(whole, cut)))
+    best = lambda which, *keys: F.min(F.when(which, F.struct((-F.col("n")).alias("less"), "word"))).over(Window.partitionBy(*keys))
+    is_cut = F.col("at") > 0
+    met = keyed.select(
+        "word", "n",
+        F.when(is_cut, best(is_cut, "key", "at")).alias("replaced"),
+        best(~is_cut, "key").alias("shorter"),
+        F.when(~is_cut, best(is_cut, "key")).alias("longer"),
+    )
+    # the least (-n, word) is the most frequent word, of equal ones the first
+    found = met.groupBy("word", "n").agg(F.min(F.least("replaced", "shorter", "longer")).alias("s"))
+    return found.where(-F.col("s.less") > F.col("n")).select("word", "n", F.col("s.word").alias("suggestion"), (-F.col("s.less")).alias("suggestion_n"))

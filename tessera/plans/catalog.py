@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import exports, ml, quality, sequence, sketches, trade, weather, words
+from tessera.operators import exports, ml, quality, reading_frames, sequence, sketches, trade, weather, words
+from tessera.plans import jobs
 from tessera.session import fresh_work_path
 from tessera.sources import tables as tb
 from tessera.streaming import jobs as sj
@@ -529,3 +530,38 @@ def fire_identical_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_stored_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored word-count outputs against a fresh count, word by word."""
     return words.stored_count_check(tb.text_lines(spark, tables_dir), tb.word_count_shards(spark, tables_dir))
+
+
+def trade_export_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike the exports of each two countries are, per year, to find competitors."""
+    return exports.export_similarity(tb.trade_records(spark, tables_dir))
+
+
+def trade_country_fitness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Economic fitness of each exporting country per year."""
+    return exports.country_fitness(tb.trade_records(spark, tables_dir), rounds=20)
+
+
+def trade_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All trade reports in one job: written as text folders, and as one table."""
+    return jobs.run_trade_reports(tb.trade_records(spark, tables_dir), fresh_work_path(spark, "trade-reports"))
+
+
+def fire_cell_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot and cold spots of burned area among neighbouring grid cells."""
+    return weather.cell_hotspots(tb.fire_readings(spark, tables_dir))
+
+
+def fasta_masked_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown and soft-masked stretches of every record, for tools that skip them."""
+    return sequence.masked_intervals(tb.fasta_lines(spark, tables_dir))
+
+
+def fasta_open_reading_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open reading frames of every record on both strands, with their protein."""
+    return reading_frames.open_reading_frames(tb.fasta_lines(spark, tables_dir))
+
+
+def word_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word the most frequent word one edit away, to find typing errors."""
+    return words.spelling_suggestions(tb.text_lines(spark, tables_dir))

@@ -8,12 +8,15 @@ object-store URIs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import formatting as fmt
 from tessera.operators import quality, sequence, trade, weather, words
 from tessera.operators.aggregates import first_value_per_key
+from tessera.session import materialize
 from tessera.sources.delimited import scan_fires, scan_trade
 from tessera.sources.sinks import write_key_value, write_keyed_table, write_table
 from tessera.sources.text import scan_key_value, scan_numbered_lines, scan_text
@@ -171,6 +174,46 @@ def run_trade_mean_unit_price(
     return out, int(left_out)
 
 
+def trade_reports(rows: DataFrame, year: str = "2016", flow: str = "Export", country: str = "Brazil") -> DataFrame:
+    """Every line of the trade reports: ``report``, ``key1`` to ``key3``, ``value`` and,
+    for the top commodities, ``comm_code``."""
+    prices = ["year", "category", "quantity_name"]
+    results = {
+        "ex1": (trade.country_count(rows, country), ["country"], "n"),
+        "ex2": (trade.count_per_year(rows), ["year"], "n"),
+        "exe3": (trade.top_commodity_per_flow(rows, year), ["flow"], "quantity"),
+        "exe4": (trade.mean_value_per_year(rows), ["year"], "avg_trade_usd"),
+        "exe5": (trade.mean_unit_price(rows, flow, country), prices, "avg_unit_price"),
+        "exe5_skip": (trade.mean_unit_price(rows, flow, country, on_zero="skip"), prices, "avg_unit_price"),
+        "exe6": (trade.max_value_per_unit_year(rows), ["quantity_name", "year"], "max_trade_usd"),
+        "exe7": (trade.count_per_flow_year(rows), ["flow", "year"], "n"),
+    }
+    lines = [
+        found.select(
+            F.lit(report).alias("report"),
+            *[(F.coalesce(keys[i], F.lit("")) if i < len(keys) else F.lit("")).alias(f"key{i + 1}") for i in range(3)],
+            F.col(value).cast("double").alias("value"),
+            (F.col("comm_code") if report == "exe3" else F.lit(None).cast("string")).alias("comm_code"),
+        )
+        for report, (found, keys, value) in results.items()
+    ]
+    return reduce(DataFrame.unionAll, lines)
+
+
+def run_trade_reports(rows: DataFrame, output_path: str) -> DataFrame:
+    """Compute all trade reports once and write each as sorted ``key<TAB>value``
+    lines to a folder of its own name under ``output_path``."""
+    lines = materialize(trade_reports(rows))
+    count, pair, triple = F.col("value").cast("bigint"), fmt.pair_layout("key1", "key2"), fmt.triple_layout("key1", "key2", "key3")
+    layouts = {
+        "ex1": ("key1", count), "ex2": ("key1", count), "exe3": ("key1", fmt.pair_layout("value", "comm_code")), "exe4": ("key1", "value"),
+        "exe5": (triple, "value"), "exe5_skip": (triple, "value"), "exe6": (pair, "value"), "exe7": (pair, count),
+    }
+    for report, (key, value) in layouts.items():
+        write_key_value(lines.where(F.col("report") == report), f"{output_path}/{report}", key, value, sort_by=["key1", "key2", "key3"])
+    return lines
+
+
 def run_trade_typed_load(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str, header: bool = False
 ) -> DataFrame:
