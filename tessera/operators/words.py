@@ -7,8 +7,8 @@ agree on what a word is.
 
 Scale notes: a word count is an ``explode`` followed by a hash aggregate with
 map-side partial counts, so a very frequent word (or a file holding a fifth of
-all lines) is combined on each executor before the shuffle. Per-line pair
-generation stays inside the task that holds the line; no self-join is needed.
+all lines) is combined on each executor before the shuffle. The pairs of a line
+are made inside one task, without a self-join.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
-from tessera.session import materialize
+from tessera.session import fresh_work_path, materialize
 
 
 def tokens(
@@ -199,30 +199,24 @@ def line_stats_per_file(lines: DataFrame, text_col: str = "value") -> DataFrame:
 def word_cooccurrence_in_line(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """``word_a``, ``word_b``, ``lines``: lines in which two different words occur.
 
-    Each line's distinct tokens are sorted (code-point order), and every word
-    is paired with the words after it, inside the task that read the line.
-    The number of pairs is what the result holds; the only shuffle is the
-    final count, which is combined map-side.
+    Far more pairs are counted than there are words, so the pairs are made and
+    counted as numbers. Each distinct word gets one, stored once so that every
+    step sees the same, and the words come back when the pairs are counted.
     """
-    words = F.sort_array(F.array_distinct(tx.token_array(text_col)))
-    per_line = lines.select(words.alias("w"))
-    # The outer generators keep Spark from inferring size filters on ``w``,
-    # which it would push below the projection and so tokenize every line
-    # again; the padding rows they add are dropped on the generated column.
-    firsts = per_line.select("w", F.posexplode_outer("w").alias("i", "word_a"))
-    # Tokens never hold a space, so "word_a word_b" is one exact key; one
-    # string key hashes and shuffles faster than two.
-    later = F.slice("w", F.coalesce(F.col("i"), F.lit(0)) + 2, F.size("w"))
-    pairs = firsts.select("word_a", F.explode_outer(later).alias("word_b")).where(
-        F.col("word_b").isNotNull()
-    )
-    keys = pairs.select(F.concat("word_a", F.lit(" "), "word_b").alias("pair"))
-    counts = keys.groupBy("pair").agg(F.count(F.lit(1)).alias("lines"))
-    return counts.select(
-        F.substring_index("pair", " ", 1).alias("word_a"),
-        F.substr("pair", F.instr("pair", " ") + F.lit(1)).alias("word_b"),
-        "lines",
+    spark, path = lines.sparkSession, fresh_work_path(lines.sparkSession, "word-numbers")
+    words = tokens(lines, text_col=text_col).distinct()
+    words.withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
+    numbers = spark.read.parquet(path)
+    per_line = (
+        inverted_index_postings(lines, text_col).join(numbers, "word")
+        .groupBy("line_id").agg(F.array_sort(F.collect_set("id")).alias("w"))
     )
+    firsts = per_line.select("w", F.posexplode("w").alias("i", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("w", F.col("i") + 2, F.size("w"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("lines"))
+    for side in ("a", "b"):
+        counts = counts.join(numbers.select(F.col("id").alias(side), F.col("word").alias(f"of_{side}")), side)
+    return counts.select(F.least("of_a", "of_b").alias("word_a"), F.greatest("of_a", "of_b").alias("word_b"), "lines")
 
 
 def inverted_index_postings(lines: DataFrame, text_col: str = "value") -> DataFrame:

@@ -127,7 +127,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = tb.text_lines(spark, tables_dir).schema
     work = fresh_work_path(spark, "word-count-stream")
     sj.word_count_stream(spark, src, schema, f"{work}/totals", f"{work}/checkpoint")
-    return sj.read_result(spark, f"{work}/totals", "word string, n bigint")
+    return sj.read_changed_totals(spark, f"{work}/totals", "word string, n bigint", "word", "n")
 
 
 def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

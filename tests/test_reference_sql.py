@@ -9,9 +9,8 @@ from tessera.plans.reference_sql import reference_sql
 
 TABLES = ["text_lines", "trade_records", "fire_readings", "fasta_lines", "word_count_shards", "temp_partials"]
 SQL = reference_sql()
-# The pair count grows with the square of line length, so it is checked on
-# the smallest folder; every other query runs on sf0.01 and on the odd rows.
-SMALL = {"word_cooccurrence_in_line"}
+# Results of millions of rows are written and compared inside DuckDB.
+LARGE = {"word_cooccurrence_in_line"}
 # Set-aside rows that the small sample folders happen not to contain.
 MAY_BE_EMPTY = {"word_count_shard_invalid_lines"}
 
@@ -26,10 +25,17 @@ def _duck(folder):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
-    if name in SMALL and folder != "odd":
-        folder = "sf0.001"
+def test_matches_reference_sql(spark, data_root, scratch, name, folder):
     path = f"{data_root}/{folder}"
+    if name in LARGE:
+        getattr(catalog, name)(spark, path).write.parquet(f"{scratch}/result")
+        con = _duck(path)
+        con.execute(f"CREATE TABLE expected AS {SQL[name]}")
+        con.execute(f"CREATE TABLE actual AS SELECT * FROM read_parquet('{scratch}/result/*.parquet')")
+        count = lambda query: con.execute(f"SELECT count(*) FROM ({query})").fetchone()[0]
+        assert count("FROM actual") == count("FROM expected") > 0
+        assert count("FROM actual EXCEPT FROM expected") == 0
+        return
     expected = _duck(path).execute(SQL[name]).df()
     actual = getattr(catalog, name)(spark, path).toPandas()
     assert list(actual.columns) == list(expected.columns)

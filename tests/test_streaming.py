@@ -23,14 +23,17 @@ def test_word_count_stream_survives_restart(spark, data_root, scratch):
     chunks[0].write.parquet(f"{landing}/a")
     ckpt, out = f"{scratch}/ckpt", f"{scratch}/totals"
     sj.word_count_stream(spark, landing, lines.schema, out, ckpt, max_files_per_trigger=1)
-    first = {r["word"]: r["n"] for r in sj.read_result(spark, out, "word string, n long").collect()}
+    first = {r["word"]: r["n"] for r in sj.read_changed_totals(spark, out, "word string, n long", "word", "n").collect()}
     assert first == {r["word"]: r["n"] for r in words.word_count(chunks[0]).collect()}
     # Stop, more files arrive, restart with the same checkpoint.
     chunks[1].write.parquet(f"{landing}/b")
     chunks[2].write.parquet(f"{landing}/c")
     sj.word_count_stream(spark, landing, lines.schema, out, ckpt, max_files_per_trigger=1)
     sj.word_count_stream(spark, landing, lines.schema, out, ckpt, max_files_per_trigger=1)
-    got = {r["word"]: r["n"] for r in sj.read_result(spark, out, "word string, n long").collect()}
+    # The last batch wrote its own words only.
+    vocabulary = words.word_count(lines).count()
+    assert 0 < spark.read.parquet(sj.latest_result_path(spark, out)).count() < vocabulary
+    got = {r["word"]: r["n"] for r in sj.read_changed_totals(spark, out, "word string, n long", "word", "n").collect()}
     assert got == {r["word"]: r["n"] for r in words.word_count(lines).collect()}
 
 
