@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from . import spans
 
 #: A comment, an element whose content is no markup, a declaration, or a tag.
 MARKUP = re.compile(
@@ -198,11 +199,12 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
         return pa.array(found, type=pa.string())
 
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
-    hosted = pages.withColumn("_host", host)
+    of_host, expression = (spans.free_name(name, pages.columns) for name in ("_host", "_wrapper"))
+    hosted = pages.withColumn(of_host, host)
     wrappers = materialize(
-        infer_wrappers(hosted, "_host", html_col).select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
+        infer_wrappers(hosted, of_host, html_col).select(F.col("host").alias(of_host), F.col("wrapper").alias(expression))
     )
-    if (wrappers.agg(F.sum(F.length("_host") + F.length("_wrapper"))).first()[0] or 0) <= MOST_SENT:
+    if (wrappers.agg(F.sum(F.length(of_host) + F.length(expression))).first()[0] or 0) <= MOST_SENT:
         wrappers = F.broadcast(wrappers)
     kept = [c for c in pages.columns if c not in (html_col, out)]
-    return hosted.join(wrappers, "_host", "left").select(*kept, extract(html_col, "_wrapper").alias(out))
+    return hosted.join(wrappers, of_host, "left").select(*kept, extract(html_col, expression).alias(out))

@@ -23,7 +23,6 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_shouted")
 
 
-
 def rules(measures: Column) -> dict[str, Column]:
     """Name and failure condition of each rule on a struct of measurements. A
     rule's place is its bit, so new rules go to the end."""
@@ -155,8 +154,9 @@ def passes(failed: Column, version: str = CURRENT_POLICY) -> Column:
 
 def keep_passing(docs: DataFrame, text_col: str = "text", version: str = CURRENT_POLICY) -> DataFrame:
     """The documents that the policy keeps, with their columns as they are."""
-    judged = docs.withColumn("_measures", _measured(text_col))
-    return judged.where(passes(failed_bits(F.col("_measures")), version)).select(*docs.columns)
+    measures = spans.free_name("_measures", docs.columns)
+    judged = docs.withColumn(measures, _measured(text_col))
+    return judged.where(passes(failed_bits(F.col(measures)), version)).select(*docs.columns)
 
 
 def ablation(entries: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:

@@ -8,7 +8,7 @@ known by a 64-bit hash of its bytes, which is the same in every task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,14 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
 
 
+def free_name(name: str, columns: Iterable[str]) -> str:
+    """``name``, made longer until no column has it, in whatever case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_ranges(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """First row and number of rows of consecutive parts that hold about ``most``
     elements (one row at least); row k holds those from ends[k] to ends[k + 1]."""
