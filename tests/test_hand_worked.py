@@ -2,7 +2,8 @@
 
 import pytest
 
-from tessera.operators import exports, quality, trade, weather
+from tessera.operators import exports, quality, trade, weather, words
+from tessera.plans import jobs
 
 
 def rows(df, *columns):
@@ -74,3 +75,41 @@ def test_fire_statistics(spark):
     assert rows(weather.month_weekday_counts(fires), "month", "day", "readings", "fires") == [("aug", "mon", 2, 1), ("sep", "tue", 1, 1)]
     assert rows(weather.cell_summary(fires), "x", "y", "readings", "fires", "total_area", "max_area") == [(1, 1, 2, 1, 4.0, 4.0), (1, 2, 1, 1, 6.0, 6.0)]
     assert rows(weather.cell_monthly_maxima(fires), "x", "y", "month", "max_temp", "max_wind")[:2] == [(1, 1, "anual", 20.0, 3.0), (1, 1, "aug", 20.0, 3.0)]
+
+
+def test_exports_alike(spark):
+    made = [("A", "01", "50"), ("A", "02", "50"), ("B", "01", "20"), ("B", "03", "80"), ("C", "04", "1")]
+    trade_lines = spark.createDataFrame([(c, "2015", p, "Export", v) for c, p, v in made], "country_or_area string, year string, comm_code string, flow string, trade_usd string")
+    assert rows(exports.export_similarity(trade_lines), "country_a", "country_b", "common", "similarity") == [("a", "b", 1, 0.2)]
+
+
+def test_trade_reports_are_written_as_text(spark, lines, scratch):
+    table = jobs.run_trade_reports(lines, f"{scratch}/reports")
+    text = lambda report: [r["value"] for r in spark.read.option("lineSep", "\x00").text(f"{scratch}/reports/{report}").collect()]
+    assert "".join(text("ex2")) == "2015\t3\n2016\t5\n"
+    assert "".join(text("exe3")) == "Export\t50.0 01\nImport\t5.0 02\n"
+    assert "".join(text("exe4")).startswith("2015\t133.33")
+    assert table.where("report = 'exe7' and key1 = 'Export' and key2 = '2016'").first()["value"] == 4.0
+    with pytest.raises(Exception, match="(?i)exist"):
+        jobs.run_trade_reports(lines, f"{scratch}/reports")
+
+
+def test_skipped_zero_quantities(spark):
+    made = [("2015", "x", "10", "0"), ("2015", "x", "10", "5"), ("2016", "x", "10", ""), ("2016", "x", "10", None)]
+    brazil = spark.createDataFrame([("Brazil", "Export", "kg", *m) for m in made], "country_or_area string, flow string, quantity_name string, year string, category string, trade_usd string, quantity string")
+    assert rows(trade.mean_unit_price(brazil, on_zero="skip"), "year", "avg_unit_price") == [("2015", 2.0)]
+
+
+def test_hotspots_of_three_cells(spark):
+    made = [(1, 1, 1, 8.0), (1, 1, 1, 8.0), (2, 1, 2, 1.0), (3, 5, 5, 0.0)]
+    found = rows(weather.cell_hotspots(spark.createDataFrame(made, "reading_id long, x int, y int, area double")), "x", "y", "total_area", "neighbourhood", "z")
+    # mean 3, deviation sqrt(38 / 3): (9 - 6) / (s * sqrt((3 * 2 - 4) / 2)) and (0 - 3) / (s * sqrt((3 - 1) / 2))
+    z = 3 / (38 / 3) ** 0.5
+    assert [r[:4] for r in found] == [(1, 1, 8.0, 2), (1, 2, 1.0, 2), (5, 5, 0.0, 1)]
+    assert [r[4] for r in found] == pytest.approx([z, z, -z])
+
+
+def test_spelling_suggestions(spark):
+    text = spark.createDataFrame([("casa casa casa caza cas acsa casal casal a b b ab",)], "value string")
+    assert rows(words.spelling_suggestions(text), "word", "n", "suggestion", "suggestion_n") == [
+        ("a", 1, "b", 2), ("ab", 1, "b", 2), ("cas", 1, "casa", 3), ("casal", 2, "casa", 3), ("caza", 1, "casa", 3)]
