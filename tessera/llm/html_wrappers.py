@@ -41,8 +41,12 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base col embed hr input link meta param source track".split())
-#: An open one ends where the next of its kind begins.
-SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+#: Open elements without an end tag that end where the named one begins; an open
+#: paragraph ends at every block.
+ENDS = {
+    "li": ("li",), "option": ("option",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
+    "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
+}
 #: Elements that never hold the article's text.
 ASIDE = frozenset("nav header footer aside form button menu dialog head".split())
 #: Words in class, id or role of such parts.
@@ -51,7 +55,14 @@ ASIDE_WORDS = frozenset(
     "footer header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related reply replies respond search "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Such words for an ``article`` element, which may be a comment or a teaser.
+OTHER_ARTICLES = frozenset("comment comments reply replies related promo".split())
+#: Words that tell of a layout, not of what an element holds: "has-sidebar".
+LAYOUT = re.compile(r"\b(?:has|no|with|without)-[a-z]+")
 SLOT = "#"
+#: Elements nested deeper share the place of the one around them, so that a long
+#: page without end tags keeps short places.
+DEEPEST = 48
 #: Parts in which the streams of a host are aligned first.
 GROUP = 256
 #: Wrappers up to so many characters in all are sent to every executor; beyond
@@ -61,23 +72,23 @@ MOST_SENT = 16 << 20
 
 def _label(name: str, attributes: str) -> str:
     """Tag name, with ``!`` for what stands beside the article."""
-    if name in ("html", "body", "article", "main", "h1"):
-        words: set[str] = set()
-    else:
-        words = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", found.lower())}
-    if name == "article" or name == "section":
-        words = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", found.lower())} & {"comment", "comments", "reply", "replies", "related", "promo"}
-    return name + "!" * (name in ASIDE or bool(words & ASIDE_WORDS))
-
-
-def places(page: str) -> Iterable[tuple[tuple[str, ...], str, bool]]:
-    """Texts of a page in order: labels of the open elements, the raw text, and
-    whether a new block begins with it. Missing end tags are supplied."""
-    stack: list[str] = []
+    if name in ("html", "body", "main", "h1"):
+        return name
+    known = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", LAYOUT.sub("", found.lower()))}
+    beside = known & (OTHER_ARTICLES if name == "article" else ASIDE_WORDS)
+    return name + "!" * (name in ASIDE or bool(beside))
+
+
+def places(page: str) -> Iterable[tuple[str, str, bool]]:
+    """Texts of a page in order: the place in the structure (labels of the open
+    elements), the raw text, and whether a new block begins with it. Missing end
+    tags are supplied."""
+    names: list[str] = []
+    stack = [""]
     at, fresh = 0, True
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
-            yield tuple(stack), page[at : tag.start()], fresh
+            yield stack[-1], page[at : tag.start()], fresh
             fresh = False
         at = tag.end()
         if tag[3] is None:
@@ -85,21 +96,26 @@ def places(page: str) -> Iterable[tuple[tuple[str, ...], str, bool]]:
         name = tag[3].lower()
         if name in INLINE:
             if name == "br":
-                yield tuple(stack), " ", fresh
+                yield stack[-1], " ", fresh
             continue
         fresh = True
         if tag[2]:
-            open_names = [s.rstrip("!") for s in stack]
-            if name in open_names:
-                del stack[len(stack) - 1 - open_names[::-1].index(name) :]
-        elif name not in VOID:
-            if name in SELF_CLOSING and stack and stack[-1].rstrip("!") == name:
+            if name in names:
+                while names.pop() != name:
+                    stack.pop()
                 stack.pop()
-            elif stack and stack[-1] == "p":
+        elif name not in VOID:
+            while names and (names[-1] == "p" or names[-1] in ENDS.get(name, ())):
+                names.pop()
                 stack.pop()
-            stack.append(_label(name, tag[4]))
+            names.append(name)
+            label, around = _label(name, tag[4]), stack[-1]
+            if len(names) <= DEEPEST:
+                stack.append(f"{around}/{label}")
+            else:
+                stack.append(around + "!" * (label[-1] == "!" and "!" not in around))
     if at < len(page):
-        yield tuple(stack), page[at:], fresh
+        yield stack[-1], page[at:], fresh
 
 
 def fold(tokens: list[str]) -> list[str]:
@@ -119,7 +135,7 @@ def fold(tokens: list[str]) -> list[str]:
 
 def stream(page: str) -> list[str]:
     """The page's text slots, each with its place in the structure, folded."""
-    return fold(["/".join(path) + SLOT for path, text, _ in places(page) if not text.isspace()])
+    return fold([place + SLOT for place, text, _ in places(page) if not text.isspace()])
 
 
 def align(wrapper: list[list], sample: list[list]) -> list[list]:
@@ -135,28 +151,28 @@ def align(wrapper: list[list], sample: list[list]) -> list[list]:
     return merged
 
 
-def article_places(wrapper: list[list]) -> list[str]:
-    """Places of the wrapper whose slots hold article text: those in an
-    ``article`` or else ``main`` element if there is one, else all places, in
-    each case without what stands beside the article."""
-    found = sorted({t.rstrip("+")[: -len(SLOT)] for t, _ in wrapper})
-    clean = [p for p in found if "!" not in p]
-    for container in ("article", "main"):
-        if inner := [p for p in clean if container in p.split("/")]:
-            return inner
-    return clean
+def article_places(wrapper: list[list]) -> list[frozenset[str]]:
+    """Places of the wrapper whose slots may hold article text, best ones first:
+    those in an ``article`` element, those in ``main``, and all, in each case
+    without what stands beside the article."""
+    clean = [p for p in (t.rstrip("+")[: -len(SLOT)] for t, _ in wrapper) if "!" not in p]
+    inside = [frozenset(p for p in clean if container in p.split("/")) for container in ("article", "main")]
+    return [found for found in (*inside, frozenset(clean)) if found]
 
 
-def main_text(page: str, allowed: frozenset[str]) -> str:
-    """Text at the allowed places: character references decoded, white space
-    within a block as one space, one line per block."""
-    blocks: list[str] = [""]
-    for path, text, fresh in places(page):
+def main_text(page: str, choices: list[frozenset[str]]) -> str:
+    """Text at the best places that the page has: character references decoded,
+    white space within a block as one space, one line per block."""
+    texts = list(places(page))
+    filled = {place for place, text, _ in texts if not text.isspace()}
+    allowed = next((found for found in choices if not filled.isdisjoint(found)), frozenset())
+    blocks: list[list[str]] = [[]]
+    for place, text, fresh in texts:
         if fresh and blocks[-1]:
-            blocks.append("")
-        if "/".join(path) in allowed:
-            blocks[-1] += text
-    lines = (" ".join(html.unescape(b).split()) for b in blocks)
+            blocks.append([])
+        if place in allowed:
+            blocks[-1].append(text)
+    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
     return "\n".join(line for line in lines if line)
 
 
@@ -190,11 +206,11 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     @F.arrow_udf("string")
     def extract(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        known: dict[str, frozenset[str]] = {}
+        known: dict[str, list[frozenset[str]]] = {}
         found = []
         for text, expression in zip(page.to_pylist(), wrapper.to_pylist(), strict=True):
             if expression not in known:
-                known[expression] = frozenset(article_places(json.loads(expression)) if expression else [])
+                known[expression] = article_places(json.loads(expression)) if expression else []
             found.append(main_text(text or "", known[expression]))
         return pa.array(found, type=pa.string())
 

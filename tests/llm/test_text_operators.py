@@ -171,6 +171,21 @@ def test_main_text_of_pages(spark):
     assert found == {1: "Title & so\nFirst bold text\nSecond", 2: "Title & so\nFirst bold text\nExtra\nSecond", 3: "", 4: "", 5: "Only <text"}
 
 
+def test_main_text_where_pages_of_a_host_differ_in_structure(spark):
+    listed = "<div class='post has-sidebar'><ul><li><p>One<li><p>Two</ul><table><tr><td>3<td>4<tr><td>5</table></div>"
+    pages = [
+        "<article>In an article<section class='newsletter'>Join</section></article><p>Beside",
+        f"{listed}<div class='sidebar'>Beside</div><section id='cookie-notice'>Beside</section>",
+        "<main>In main<article class='comment'>Reader</article></main><p>Beside",
+        "<article> </article>",
+        "<ul>" + "<li><div><p>x" * 5000,
+    ]
+    rows = spark.createDataFrame([(i, "http://a.org", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = [r["text"] for r in html_wrappers.extract_main_text(rows).orderBy("page_id").collect()]
+    assert found == ["In an article", "One\nTwo\n3\n4\n5", "In main", "", "\n".join("x" * 5000)]
+    assert html_wrappers.extract_main_text(rows.limit(0)).count() == 0
+
+
 def test_wrapper_alignment_makes_optional_and_repeated_groups():
     first, second = html_wrappers.fold(["h#", "p#", "p#", "f#"]), html_wrappers.fold(["h#", "p#", "q#", "f#"])
     merged = html_wrappers.align([[t, False] for t in first], [[t, False] for t in second])
