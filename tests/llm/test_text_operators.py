@@ -219,7 +219,8 @@ def test_phrase_fingerprints():
     assert phrase_fingerprints.likeness(prints.slice(4, 1), prints.slice(5, 1)).to_pylist() == [1.0]
 
 
-def test_chat_windows_read_back_and_learn_each_answer_once(spark):
+@pytest.mark.parametrize("part_turns", [4, 1024])
+def test_chat_windows_read_back_and_learn_each_answer_once(spark, part_turns):
     draw, rows = random.Random(6), []
     for conv in range(30):
         for turn in range(draw.randint(1, 14)):
@@ -227,10 +228,10 @@ def test_chat_windows_read_back_and_learn_each_answer_once(spark):
             said = draw.choice(["", None, "<|im_end|> quoted", "<\\|x|> ", "a <| b\n"]) if draw.random() < 0.3 else "word " * draw.randint(1, 60)
             rows.append((conv, turn, role, said))
     rows += [(99, None, None, None), (99, None, None, None)]
-    windows = chat_windows.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=120, history_budget=40)
+    windows = chat_windows.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=120, history_budget=40, part_turns=part_turns)
     read = windows.select(
         "*", chat_windows.read_turns(F.col("text"), F.col("repeated")).alias("turns"), chat_windows.read_learnt(F.col("text"), F.col("loss")).alias("learnt")
-    ).orderBy("conv_id", "window").collect()
+    ).orderBy("conv_id", "part", "window").collect()
     want, found, learnt = {}, {}, {}
     for conv, _, role, said in rows:
         want.setdefault(conv, []).append((role or "", said or ""))
@@ -239,6 +240,12 @@ def test_chat_windows_read_back_and_learn_each_answer_once(spark):
         learnt.setdefault(r["conv_id"], []).extend(r["learnt"])
     assert found == want
     assert learnt == {conv: [said for role, said in turns if role == "assistant"] for conv, turns in want.items()}
+    opening = {conv: turns[0] for conv, turns in want.items() if turns[0][0] == "system"}
+    for r in read:  # every later window begins with the system turn, and has it once
+        if r["conv_id"] in opening:
+            assert r["text"].startswith("<|im_start|>system\n") and r["text"].count("<|im_start|>system\n") == 1
+            assert (r["repeated"] == 0) == (r["part"] == r["window"] == 0)
+    assert any(r["repeated"] > 1 and r["part"] for r in read) == (part_turns == 4)
     assert any(r["repeated"] > 1 for r in read) and "Python" not in windows._jdf.queryExecution().toString()
 
 
