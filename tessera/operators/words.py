@@ -305,23 +305,28 @@ def spelling_suggestions(lines: DataFrame) -> DataFrame:
     character more is equal to the other after losing it. So each word goes out once
     whole and once without each of its characters, and the best word that meets it
     under a key is found without making pairs. A key has few words: they differ in
-    one character.
+    one character. Words travel as numbers in their own order and long keys as
+    digests, so that a token of many thousand characters stays small.
     """
-    counts = word_count(lines)
+    numbered = F.monotonically_increasing_id().alias("id")
+    counts = materialize(word_count(lines).orderBy("word").select("word", "n", numbered))
+    short = lambda key: F.when(F.length(key) < 32, key).otherwise(F.md5(key)).alias("key")
     cut = F.transform(
         F.sequence(F.lit(1), F.length("word")),
-        lambda i: F.struct(i.alias("at"), F.concat(F.substr("word", F.lit(1), i - 1), F.substr("word", i + 1)).alias("key")),
+        lambda i: F.struct(i.alias("at"), short(F.concat(F.substr("word", F.lit(1), i - 1), F.substr("word", i + 1)))),
     )
-    whole = F.array(F.struct(F.lit(0).alias("at"), F.col("word").alias("key")))
-    keyed = counts.select("word", "n", F.inline(F.concat(whole, cut)))
-    best = lambda which, *keys: F.min(F.when(which, F.struct((-F.col("n")).alias("less"), "word"))).over(Window.partitionBy(*keys))
+    whole = F.array(F.struct(F.lit(0).alias("at"), short(F.col("word"))))
+    keyed = counts.select("id", "n", F.inline(F.concat(whole, cut)))
+    best = lambda which, *keys: F.min(F.when(which, F.struct((-F.col("n")).alias("less"), "id"))).over(Window.partitionBy(*keys))
     is_cut = F.col("at") > 0
     met = keyed.select(
-        "word", "n",
+        "id", "n",
         F.when(is_cut, best(is_cut, "key", "at")).alias("replaced"),
         best(~is_cut, "key").alias("shorter"),
         F.when(~is_cut, best(is_cut, "key")).alias("longer"),
     )
-    # the least (-n, word) is the most frequent word, of equal ones the first
-    found = met.groupBy("word", "n").agg(F.min(F.least("replaced", "shorter", "longer")).alias("s"))
-    return found.where(-F.col("s.less") > F.col("n")).select("word", "n", F.col("s.word").alias("suggestion"), (-F.col("s.less")).alias("suggestion_n"))
+    # the least (-n, id) is the most frequent word, of equal ones the first
+    found = met.groupBy("id", "n").agg(F.min(F.least("replaced", "shorter", "longer")).alias("s"))
+    found = found.where(-F.col("s.less") > F.col("n")).select("id", F.col("s.id").alias("other"))
+    others = counts.select(F.col("id").alias("other"), F.col("word").alias("suggestion"), F.col("n").alias("suggestion_n"))
+    return found.join(others, "other").join(counts, "id").select("word", "n", "suggestion", "suggestion_n")

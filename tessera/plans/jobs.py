@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import formatting as fmt
-from tessera.operators import quality, sequence, trade, weather, words
+from tessera.operators import exports, quality, sequence, trade, weather, words
 from tessera.operators.aggregates import first_value_per_key
 from tessera.session import materialize
 from tessera.sources.delimited import scan_fires, scan_trade
@@ -214,6 +214,13 @@ def run_trade_reports(rows: DataFrame, output_path: str) -> DataFrame:
     return lines
 
 
+def run_commodity_lookup(rows: DataFrame, output_path: str) -> DataFrame:
+    """Write the usual description, category and unit of every commodity code as
+    a table sorted by code, for other jobs to join."""
+    write_keyed_table(exports.commodity_lookup(rows), output_path, "comm_code")
+    return rows.sparkSession.read.parquet(output_path)
+
+
 def run_trade_typed_load(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str, header: bool = False
 ) -> DataFrame:

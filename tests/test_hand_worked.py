@@ -113,3 +113,17 @@ def test_spelling_suggestions(spark):
     text = spark.createDataFrame([("casa casa casa caza cas acsa casal casal a b b ab",)], "value string")
     assert rows(words.spelling_suggestions(text), "word", "n", "suggestion", "suggestion_n") == [
         ("a", 1, "b", 2), ("ab", 1, "b", 2), ("cas", 1, "casa", 3), ("casal", 2, "casa", 3), ("caza", 1, "casa", 3)]
+
+
+def test_spelling_suggestions_of_very_long_words(spark):
+    long, most = "x" * 9000, "y" * 31
+    text = spark.createDataFrame([(f"{long}a {long}a {long}b {long} {most} {most} {most}y",)], "value string")
+    assert rows(words.spelling_suggestions(text), "word", "n", "suggestion", "suggestion_n") == [
+        (long, 1, f"{long}a", 2), (f"{long}b", 1, f"{long}a", 2), (f"{most}y", 1, most, 2)]
+
+
+def test_commodity_lookup_is_written_by_code(spark, lines, scratch):
+    table = jobs.run_commodity_lookup(lines, f"{scratch}/lookup")
+    assert [r["comm_code"] for r in table.collect()] == ["01", "02", "TOTAL"]  # header lines name no commodity
+    with pytest.raises(Exception, match="(?i)exist"):
+        jobs.run_commodity_lookup(lines, f"{scratch}/lookup")
