@@ -106,6 +106,8 @@ class FactorisationMachine:
 def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], factors: int = 6, passes: int = 12, rate: float = 0.05, batch: int = 128) -> FactorisationMachine:
     """Fit to (ids, values, label) rows by adaptive gradient steps on log loss.
     The result depends on the rows and their order only."""
+    if not rows:
+        return FactorisationMachine(np.zeros(SIZE, np.float32), np.zeros((SIZE, factors), np.float32))
     draw = np.random.default_rng(11)
     model = FactorisationMachine(np.zeros(SIZE, np.float32), (0.01 * draw.standard_normal((SIZE, factors))).astype(np.float32))
     seen_w, seen_v = np.full(SIZE, 1e-3, np.float32), np.full((SIZE, factors), 1e-3, np.float32)

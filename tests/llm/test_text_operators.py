@@ -252,3 +252,41 @@ def test_chat_windows_read_back_and_learn_each_answer_once(spark, part_turns):
 def test_text_slices_cover_a_column_once():
     column = pa.array(odd_texts(300)).slice(7)
     assert pa.concat_arrays(spans.slices(column, most=50)).equals(column)
+
+
+@needs_vocabulary
+def test_text_columns_of_odd_and_empty_tables(spark, tokenizer):
+    pieces = token_counts.read_pieces(f"{FOLDER}/piece_bpe_32k.model")
+    texts = [None, "", " ", "a b", "a b", "word " * 50_000]
+
+    def read(table):
+        ids = bpe.encoder(tokenizer)("text")
+        prints = phrase_fingerprints.fingerprint_column()("text")
+        found = table.select("id", ids.alias("ids"), token_counts.counter(pieces)("text").alias("n"), prints.alias("print"))
+        return found.withColumn("back", bpe.decoder(tokenizer)("ids")).withColumn("same", phrase_fingerprints.likeness_column()("print", "print"))
+
+    found = read(documents(spark, texts)).orderBy("id").collect()
+    assert [r["back"] for r in found] == [t or "" for t in texts]
+    assert [r["n"] == 0 for r in found] == [True, True, False, False, False, False]
+    assert found[0]["print"] == found[1]["print"] and found[3][1:] == found[4][1:]
+    assert {r["same"] for r in found} == {1.0}
+    assert read(documents(spark, [])).count() == 0
+
+
+def test_quality_model_of_odd_labels(spark):
+    docs = documents(spark, ["good words here", "good words here", None, "", "bad " * 30_000], "doc_id long, text string, quality string")
+    labels = spark.createDataFrame([(0, 1), (0, 1), (1, None), (2, 7), (4, 0), (None, 1), (99, 1)], "doc_id long, quality int")
+    model = quality_model.train(docs, labels)
+    scores = [r["s"] for r in docs.select("doc_id", quality_model.scorer(model)("text").alias("s")).orderBy("doc_id").collect()]
+    assert scores[0] == scores[1] > 0.5 > scores[4] and scores[2] == scores[3]
+    untrained = quality_model.scorer(quality_model.train(docs, labels.limit(0)))
+    assert {r["s"] for r in docs.select(untrained("text").alias("s")).collect()} == {0.5}
+    assert docs.limit(0).select(untrained("text")).count() == 0
+
+
+def test_chat_windows_of_an_empty_table_and_of_nulls(spark):
+    schema = "conv_id long, turn long, role string, text string, part string, window string"
+    assert chat_windows.chat_windows(spark.createDataFrame([], schema)).count() == 0
+    rows = [(None, None, None, None, "x", None), (None, 0, "assistant", None, None, "y"), (1, 0, "system", "s", None, None)]
+    found = chat_windows.chat_windows(spark.createDataFrame(rows, schema)).orderBy("conv_id").collect()
+    assert [(r["conv_id"], len(r["loss"]), r["repeated"]) for r in found] == [(None, 1, 0), (1, 0, 0)]
