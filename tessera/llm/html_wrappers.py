@@ -28,14 +28,17 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from . import spans
 
-#: A comment, an element whose content is no markup, a declaration, or a tag.
+#: A comment, the start of an element whose content is no text, a declaration, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|template|noscript|textarea|title|svg|iframe|select)(?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+(?=>)|[^>]*)(?:>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>",
     re.S | re.I,
 )
+#: Such elements that go on to the end of the page if they have no end tag; of the
+#: others only the tag is skipped then.
+RAW = frozenset("script style textarea title iframe".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements within a line of text; they neither end a block nor count as structure.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -79,6 +82,18 @@ def _label(name: str, attributes: str) -> str:
     return name + "!" * (name in ASIDE or bool(beside))
 
 
+def _end_of(name: str, attributes: str, page: str, at: int, unclosed: set[str]) -> int:
+    """Where an element without text ends whose start tag ends at ``at``.
+    ``unclosed`` collects names that have no end tag in the rest of the page."""
+    if name in unclosed or (name == "svg" and attributes.endswith("/")):
+        return at
+    end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
+    if end:
+        return end.end()
+    unclosed.add(name)
+    return len(page) if name in RAW else at
+
+
 def places(page: str) -> Iterable[tuple[str, str, bool]]:
     """Texts of a page in order: the place in the structure (labels of the open
     elements), the raw text, and whether a new block begins with it. Missing end
@@ -86,20 +101,23 @@ def places(page: str) -> Iterable[tuple[str, str, bool]]:
     names: list[str] = []
     stack = [""]
     at, fresh = 0, True
-    for tag in MARKUP.finditer(page):
+    unclosed: set[str] = set()
+    while tag := MARKUP.search(page, at):
         if tag.start() > at:
             yield stack[-1], page[at : tag.start()], fresh
             fresh = False
         at = tag.end()
-        if tag[3] is None:
+        if tag[1]:
+            at = _end_of(tag[1].lower(), tag[2], page, at, unclosed)
+        if tag[4] is None:
             continue
-        name = tag[3].lower()
+        name = tag[4].lower()
         if name in INLINE:
             if name == "br":
                 yield stack[-1], " ", fresh
             continue
         fresh = True
-        if tag[2]:
+        if tag[3]:
             if name in names:
                 while names.pop() != name:
                     stack.pop()
@@ -109,7 +127,7 @@ def places(page: str) -> Iterable[tuple[str, str, bool]]:
                 names.pop()
                 stack.pop()
             names.append(name)
-            label, around = _label(name, tag[4]), stack[-1]
+            label, around = _label(name, tag[5]), stack[-1]
             if len(names) <= DEEPEST:
                 stack.append(f"{around}/{label}")
             else:

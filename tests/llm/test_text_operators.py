@@ -186,6 +186,12 @@ def test_main_text_where_pages_of_a_host_differ_in_structure(spark):
     assert html_wrappers.extract_main_text(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("icon", ['<svg class="i"/>', '<svg-icon name="x"></svg-icon>', "<svg><path d='M0'>", "<svg><text>x</text></svg>", "<title-bar></title-bar>", "<SCRIPT>'<p>'</SCRIPT >"])
+def test_text_after_an_element_without_text_stays(icon):
+    found = [text for _, text, _ in html_wrappers.places(f"<article><p>One</p>{icon}<p>Two</p></article>")]
+    assert found == ["One", "Two"]
+
+
 def test_wrapper_alignment_makes_optional_and_repeated_groups():
     first, second = html_wrappers.fold(["h#", "p#", "p#", "f#"]), html_wrappers.fold(["h#", "p#", "q#", "f#"])
     merged = html_wrappers.align([[t, False] for t in first], [[t, False] for t in second])
