@@ -1,15 +1,16 @@
 """Main text of web pages, by wrappers inferred for each host.
 
-A page is a stream of structural tags and text slots. Neighbouring equal parts
-fold into a repeated group, so that pages of one host leave few different
-streams, however many pages there are. These are aligned one after another: what
-only some of them have becomes an optional group. The result is a union-free
-regular expression of tokens, repeated and optional groups, the host's wrapper.
-From its labels follows which places of the structure hold the article, and the
-pages of the host give the text at these places.
-
-Streams of a host are aligned in groups of bounded size first, then the groups'
-wrappers are aligned, as one stream may stand for a third of all pages.
+A page is a stream of text slots with their places in the structure. Neighbouring
+equal parts fold into a repeated group, and pages of one host are aligned slot by
+slot: what only some of them have becomes an optional group. The result is a
+union-free regular expression of single, repeated and optional slots, the host's
+wrapper. Each slot knows which texts recur in it. What stands in the same slot on
+most pages, though these tell of different things, is part of the template and no
+text of the page; what changes is. Tag names and class words then tell which of the
+changing places hold the article.
+
+Wrappers of a host are aligned in groups first, then the groups' wrappers are
+aligned, as one host may have a third of all pages.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -39,6 +41,7 @@ MARKUP = re.compile(
 #: Such elements that go on to the end of the page if they have no end tag; of the
 #: others only the tag is skipped then.
 RAW = frozenset("script style textarea title iframe".split())
+TITLE = re.compile(r"<title(?:\s[^>]*)?>(.*?)</title", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements within a line of text; they neither end a block nor count as structure.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -66,6 +69,8 @@ SLOT = "#"
 #: Elements nested deeper share the place of the one around them, so that a long
 #: page without end tags keeps short places.
 DEEPEST = 48
+#: Different pages that must share a text before it counts as template.
+WITNESSES = 3
 #: Parts in which the streams of a host are aligned first.
 GROUP = 256
 #: Wrappers up to so many characters in all are sent to every executor; beyond
@@ -136,81 +141,182 @@ def places(page: str) -> Iterable[tuple[str, str, bool]]:
         yield stack[-1], page[at:], fresh
 
 
-def fold(tokens: list[str]) -> list[str]:
-    """Runs of equal neighbouring tokens as one repeated group (``+``)."""
-    folded: list[str] = []
-    for token in tokens:
-        if folded and folded[-1].rstrip("+") == token:
-            folded[-1] = token + "+"
+def blocks(page: str) -> list[tuple[str, str]]:
+    """Place and raw text of each block that is not blank."""
+    found: list[tuple[str, list[str]]] = []
+    for place, text, fresh in places(page):
+        if fresh or not found:
+            found.append((place, []))
+        found[-1][1].append(text)
+    joined = ((place, "".join(texts)) for place, texts in found)
+    return [(place, text) for place, text in joined if not text.isspace()]
+
+
+def groups(tokens: list[str]) -> list[tuple[str, list[int]]]:
+    """Runs of equal neighbouring tokens as one repeated group (``+``), each with
+    the numbers of the tokens in it."""
+    names: list[str] = []
+    many: list[bool] = []
+    held: list[list[int]] = []
+    for k, token in enumerate(tokens):
+        if names and names[-1] == token:
+            many[-1] = True
+            held[-1].append(k)
         else:
-            folded.append(token)
+            names.append(token)
+            many.append(False)
+            held.append([k])
         for width in (2, 3, 4):  # groups of a few tokens that repeat as a whole
-            if len(folded) >= 2 * width and [t.rstrip("+") for t in folded[-width:]] == [t.rstrip("+") for t in folded[-2 * width : -width]]:
-                del folded[-width:]
-                folded[-width:] = [t.rstrip("+") + "+" for t in folded[-width:]]
-    return folded
+            if len(names) >= 2 * width and names[-width:] == names[-2 * width : -width]:
+                again = held[-width:]
+                del names[-width:], many[-width:], held[-width:]
+                many[-width:] = [True] * width
+                for own, more in zip(held[-width:], again, strict=True):
+                    own += more
+    return [(name + "+" * plus, numbers) for name, plus, numbers in zip(names, many, held, strict=True)]
 
 
-def stream(page: str) -> list[str]:
-    """The page's text slots, each with its place in the structure, folded."""
-    return fold([place + SLOT for place, text, _ in places(page) if not text.isspace()])
+def fold(tokens: list[str]) -> list[str]:
+    """Runs of equal neighbouring tokens as one repeated group (``+``)."""
+    return [token for token, _ in groups(tokens)]
+
+
+def digest(text: str) -> str:
+    """Short name of a text, whatever its white space."""
+    return blake2b(" ".join(text.split()).encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def page_wrapper(page: str) -> list[list]:
+    """The page as a wrapper of its own. Items are [token, optional, pages, texts];
+    for each text of the slot, ``texts`` has the number of pages with it and, up to
+    ``WITNESSES``, their different subjects and contents.
+
+    The subject is the heading or else the title, so versions of one article have
+    one subject. The content is the two longest blocks."""
+    found = blocks(page)
+    texts = [digest(text) for _, text in found]
+    longest = sorted(range(len(found)), key=lambda k: (-len(found[k][1]), k))[:2]
+    content = digest(" ".join(sorted(texts[k] for k in longest)))
+    heading = " ".join(text for place, text in found if place.endswith("/h1"))
+    title = TITLE.search(page)
+    named = heading or (title[1] if title else "")
+    subject = content if not named or named.isspace() else digest(named)
+    return [
+        [token, False, 1, {texts[k]: [1, [subject], [content]] for k in numbers}]
+        for token, numbers in groups([place + SLOT for place, _ in found])
+    ]
+
+
+def _both(first: list, second: list) -> list:
+    """Pages and texts of two slots that are one."""
+    if not first or not second:
+        return first or second
+    texts = dict(first[1])
+    for text, (count, *seen) in second[1].items():
+        if text in texts:
+            known = texts[text]
+            seen = [a if len(a) >= WITNESSES else sorted({*a, *b})[:WITNESSES] for a, b in zip(known[1:], seen, strict=True)]
+            count += known[0]
+        texts[text] = [count, *seen]
+    return [first[0] + second[0], texts]
+
+
+def frequent(wrapper: list[list]) -> list[list]:
+    """The wrapper without texts that fewer than a quarter of a slot's pages have,
+    so that its size doesn't follow the number of pages."""
+    return [[token, optional, pages, {t: seen for t, seen in texts.items() if 4 * seen[0] >= pages}] for token, optional, pages, texts in wrapper]
 
 
 def align(wrapper: list[list], sample: list[list]) -> list[list]:
-    """Both expressions in one. Items are [token, optional]; a repeated group
-    matches a single one, and what only one side has becomes optional."""
-    left, right = ([t.rstrip("+") for t, _ in side] for side in (wrapper, sample))
+    """Both expressions in one. Items are [token, optional], with pages and texts
+    if known; a repeated group matches a single one, and what only one side has
+    becomes optional."""
+    left, right = ([item[0].rstrip("+") for item in side] for side in (wrapper, sample))
+    if left == right:
+        steps = [("equal", 0, len(left), 0, len(right))]
+    else:
+        steps = SequenceMatcher(None, left, right, autojunk=False).get_opcodes()
     merged: list[list] = []
-    for kind, a, b, c, d in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
+    for kind, a, b, c, d in steps:
         if kind == "equal":
-            merged += [[max(x[0], y[0], key=len), x[1] or y[1]] for x, y in zip(wrapper[a:b], sample[c:d], strict=True)]
+            merged += [[max(x[0], y[0], key=len), x[1] or y[1], *_both(x[2:], y[2:])] for x, y in zip(wrapper[a:b], sample[c:d], strict=True)]
         else:
-            merged += [[t, True] for t, _ in wrapper[a:b]] + [[t, True] for t, _ in sample[c:d]]
+            merged += [[item[0], True, *item[2:]] for item in (*wrapper[a:b], *sample[c:d])]
     return merged
 
 
+def template_texts(wrapper: list[list]) -> tuple[frozenset[tuple[str, str]], frozenset[tuple[str, str]]]:
+    """Place and digest of the texts that at least half of a slot's pages share:
+    those on pages of different subjects, and those on pages that differ at least
+    in content."""
+    shared = [
+        (token.rstrip("+")[: -len(SLOT)], text, seen)
+        for token, _, pages, texts in wrapper for text, (count, *seen) in texts.items() if 2 * count >= pages
+    ]
+    by_subject, by_content = (frozenset((place, text) for place, text, seen in shared if len(seen[k]) >= WITNESSES) for k in (0, 1))
+    return by_subject, by_content | by_subject
+
+
 def article_places(wrapper: list[list]) -> list[frozenset[str]]:
     """Places of the wrapper whose slots may hold article text, best ones first:
     those in an ``article`` element, those in ``main``, and all, in each case
     without what stands beside the article."""
-    clean = [p for p in (t.rstrip("+")[: -len(SLOT)] for t, _ in wrapper) if "!" not in p]
+    clean = [p for p in (item[0].rstrip("+")[: -len(SLOT)] for item in wrapper) if "!" not in p]
     inside = [frozenset(p for p in clean if container in p.split("/")) for container in ("article", "main")]
     return [found for found in (*inside, frozenset(clean)) if found]
 
 
-def main_text(page: str, choices: list[frozenset[str]]) -> str:
-    """Text at the best places that the page has: character references decoded,
-    white space within a block as one space, one line per block."""
-    texts = list(places(page))
-    filled = {place for place, text, _ in texts if not text.isspace()}
+def own_blocks(page: str, template: tuple[frozenset, frozenset]) -> list[tuple[str, str]]:
+    """The page's blocks without those of the template. Where subjects don't tell
+    pages apart, one that has less than a fifth of its text for itself is a version
+    of another page, and what they share is its text."""
+    found = blocks(page)
+    by_subject, by_content = template
+    if not by_content:
+        return found
+    known = [(place, digest(text)) for place, text in found]
+    own = [block for block, key in zip(found, known, strict=True) if key not in by_content]
+    size = lambda some: sum(len(text) for place, text in some if "!" not in place)
+    rest = [block for block, key in zip(found, known, strict=True) if key not in by_subject]
+    return own if 5 * size(own) >= size(rest) else rest
+
+
+def main_text(page: str, choices: list[frozenset[str]], template: tuple[frozenset, frozenset] = (frozenset(), frozenset())) -> str:
+    """Text at the best places that the page has, without that of the template:
+    character references decoded, white space within a block as one space, one line
+    per block."""
+    own = own_blocks(page, template)
+    filled = {place for place, _ in own}
     allowed = next((found for found in choices if not filled.isdisjoint(found)), frozenset())
-    blocks: list[list[str]] = [[]]
-    for place, text, fresh in texts:
-        if fresh and blocks[-1]:
-            blocks.append([])
-        if place in allowed:
-            blocks[-1].append(text)
-    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
+    lines = (" ".join(html.unescape(text).split()) for place, text in own if place in allowed)
     return "\n".join(line for line in lines if line)
 
 
 def infer_wrappers(pages: DataFrame, host: str, html_col: str) -> DataFrame:
-    """``host`` and its ``wrapper`` (JSON list of [token, optional])."""
-
-    @F.arrow_udf("string")
-    def page_stream(page: pa.Array) -> pa.Array:
-        return pa.array([json.dumps([[t, False] for t in stream(p or "")]) for p in page.to_pylist()], type=pa.string())
+    """``host`` and its ``wrapper`` (JSON list of [token, optional, pages, texts])."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known: dict[tuple, list[list]] = {}
+            for name, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                own = page_wrapper(page.as_py() or "")
+                key = (name, *(item[0].rstrip("+") for item in own))
+                known[key] = align(known[key], own) if key in known else own
+            yield pa.RecordBatch.from_arrays([
+                pa.array([key[0] for key in known], type=pa.string()),
+                pa.array([json.dumps(frequent(w)) for w in known.values()], type=pa.string()),
+            ], names=["host", "wrapper"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         expressions = [json.loads(s) for s in sorted(rows["wrapper"], key=lambda s: (-len(s), s))]
         wrapper = expressions[0]
         for sample in expressions[1:]:
             wrapper = align(wrapper, sample)
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(frequent(wrapper))]})
 
-    streams = pages.select(F.col(host).alias("host"), page_stream(html_col).alias("wrapper")).distinct()
+    found = pages.select(F.col(host).alias("host"), html_col).mapInArrow(summarize, "host string, wrapper string")
     part = F.pmod(F.xxhash64("wrapper"), F.lit(GROUP))
-    some = streams.groupBy("host", part).applyInPandas(lambda rows: merge(rows), "host string, wrapper string")
+    some = found.groupBy("host", part).applyInPandas(lambda rows: merge(rows), "host string, wrapper string")
     return some.groupBy("host").applyInPandas(lambda rows: merge(rows), "host string, wrapper string")
 
 
@@ -224,12 +330,13 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     @F.arrow_udf("string")
     def extract(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        known: dict[str, list[frozenset[str]]] = {}
+        known: dict[str | None, tuple] = {None: ([],)}
         found = []
         for text, expression in zip(page.to_pylist(), wrapper.to_pylist(), strict=True):
             if expression not in known:
-                known[expression] = article_places(json.loads(expression)) if expression else []
-            found.append(main_text(text or "", known[expression]))
+                inferred = json.loads(expression)
+                known[expression] = article_places(inferred), template_texts(inferred)
+            found.append(main_text(text or "", *known[expression]))
         return pa.array(found, type=pa.string())
 
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))

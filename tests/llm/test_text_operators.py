@@ -186,6 +186,20 @@ def test_main_text_where_pages_of_a_host_differ_in_structure(spark):
     assert html_wrappers.extract_main_text(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("title", ["", "<title>Shop</title>", "<title>Item {i}</title>"])
+def test_text_that_all_pages_of_a_host_share_goes(spark, title):
+    shop = title + "<body><div class='top-strip'>Welcome to our shop</div><div><p>The <b>item</b> {i} is new<p>Price: {i}0</div>"
+    article = "<title>News</title><article><h1>One article</h1><p>Its long first paragraph stays, however often it is read.<p>Read {i} times</article>"
+    rows = [("http://shop.org/" + str(i), shop.format(i=i)) for i in range(6)] + [("http://news.org/" + str(i), article.format(i=i)) for i in range(6)]
+    rows += [("http://shop.org/404", "<body><div>Not found</div>"), ("http://copies.org/a", shop), ("http://copies.org/b", shop), ("http://copies.org/c", shop)]
+    found = {r["url"]: r["text"] for r in html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for i in range(6):
+        assert found[f"http://shop.org/{i}"] == f"The item {i} is new\nPrice: {i}0"
+        assert found[f"http://news.org/{i}"].startswith("One article\nIts long first paragraph stays")
+    assert found["http://shop.org/404"] == "Not found"
+    assert found["http://copies.org/a"].startswith("Welcome")
+
+
 @pytest.mark.parametrize("icon", ['<svg class="i"/>', '<svg-icon name="x"></svg-icon>', "<svg><path d='M0'>", "<svg><text>x</text></svg>", "<title-bar></title-bar>", "<SCRIPT>'<p>'</SCRIPT >"])
 def test_text_after_an_element_without_text_stays(icon):
     found = [text for _, text, _ in html_wrappers.places(f"<article><p>One</p>{icon}<p>Two</p></article>")]
