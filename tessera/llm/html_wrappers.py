@@ -6,8 +6,8 @@ slot: what only some of them have becomes an optional group. The result is a
 union-free regular expression of single, repeated and optional slots, the host's
 wrapper. Each slot knows which texts recur in it. What stands in the same slot on
 most pages, though these tell of different things, is part of the template and no
-text of the page; what changes is. Tag names and class words then tell which of the
-changing places hold the article.
+text of the page; what changes is. Tag names and class words help to tell which of
+the changing text is the article, unless an element so named holds most of it.
 
 Wrappers of a host are aligned in groups first, then the groups' wrappers are
 aligned, as one host may have a third of all pages.
@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from hashlib import blake2b
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -63,6 +64,16 @@ ASIDE_WORDS = frozenset(
 )
 #: Such words for an ``article`` element, which may be a comment or a teaser.
 OTHER_ARTICLES = frozenset("comment comments reply replies related promo".split())
+#: Of the words above, those for what may be long and is never the article.
+FIRM_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus newsletter popup promo promoted "
+    "reply replies respond sponsor sponsored subscribe".split()
+)
+#: Those that may also be what a part of an article is about: "related-work".
+TOPIC_WORDS = frozenset("header menu navigation notice notices related search share sharing social".split())
+#: Marks after the name of an element that stands beside the article: by its tag, by
+#: a firm word, by a topic, or by anything else.
+BESIDE = re.compile(r"[^!%~?]*[!%~?]")
 #: Words that tell of a layout, not of what an element holds: "has-sidebar".
 LAYOUT = re.compile(r"\b(?:has|no|with|without)-[a-z]+")
 SLOT = "#"
@@ -79,12 +90,18 @@ MOST_SENT = 16 << 20
 
 
 def _label(name: str, attributes: str) -> str:
-    """Tag name, with ``!`` for what stands beside the article."""
+    """Tag name, with a mark for what seems to stand beside the article."""
     if name in ("html", "body", "main", "h1"):
         return name
     known = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", LAYOUT.sub("", found.lower()))}
     beside = known & (OTHER_ARTICLES if name == "article" else ASIDE_WORDS)
-    return name + "!" * (name in ASIDE or bool(beside))
+    if name in ASIDE and name != "form":
+        return name + "!"
+    if beside & FIRM_WORDS:
+        return name + "%"
+    if name == "form" or beside - TOPIC_WORDS:
+        return name + "?"
+    return name + "~" * bool(beside)
 
 
 def _end_of(name: str, attributes: str, page: str, at: int, unclosed: set[str]) -> int:
@@ -99,17 +116,17 @@ def _end_of(name: str, attributes: str, page: str, at: int, unclosed: set[str])
     return len(page) if name in RAW else at
 
 
-def places(page: str) -> Iterable[tuple[str, str, bool]]:
+def places(page: str) -> Iterable[tuple[str, str, bool, bool]]:
     """Texts of a page in order: the place in the structure (labels of the open
-    elements), the raw text, and whether a new block begins with it. Missing end
-    tags are supplied."""
+    elements), the raw text, whether a new block begins with it, and whether it is
+    a link. Missing end tags are supplied."""
     names: list[str] = []
     stack = [""]
-    at, fresh = 0, True
+    at, fresh, link = 0, True, False
     unclosed: set[str] = set()
     while tag := MARKUP.search(page, at):
         if tag.start() > at:
-            yield stack[-1], page[at : tag.start()], fresh
+            yield stack[-1], page[at : tag.start()], fresh, link
             fresh = False
         at = tag.end()
         if tag[1]:
@@ -119,7 +136,9 @@ def places(page: str) -> Iterable[tuple[str, str, bool]]:
         name = tag[4].lower()
         if name in INLINE:
             if name == "br":
-                yield stack[-1], " ", fresh
+                yield stack[-1], " ", fresh, link
+            elif name == "a":
+                link = not tag[3]
             continue
         fresh = True
         if tag[3]:
@@ -136,20 +155,22 @@ def places(page: str) -> Iterable[tuple[str, str, bool]]:
             if len(names) <= DEEPEST:
                 stack.append(f"{around}/{label}")
             else:
-                stack.append(around + "!" * (label[-1] == "!" and "!" not in around))
+                stack.append(around + label[len(name) :] * (not BESIDE.match(around)))
     if at < len(page):
-        yield stack[-1], page[at:], fresh
+        yield stack[-1], page[at:], fresh, link
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """Place and raw text of each block that is not blank."""
-    found: list[tuple[str, list[str]]] = []
-    for place, text, fresh in places(page):
+def blocks(page: str) -> list[tuple[str, str, bool]]:
+    """Place and raw text of each block that is not blank, and whether
+    most of it is a link."""
+    found: list[tuple[str, list[str], list[bool]]] = []
+    for place, text, fresh, link in places(page):
         if fresh or not found:
-            found.append((place, []))
+            found.append((place, [], []))
         found[-1][1].append(text)
-    joined = ((place, "".join(texts)) for place, texts in found)
-    return [(place, text) for place, text in joined if not text.isspace()]
+        found[-1][2].append(link)
+    joined = ((place, "".join(texts), 2 * sum(len(t) for t, link in zip(texts, links, strict=True) if link) > sum(map(len, texts))) for place, texts, links in found)
+    return [block for block in joined if not block[1].isspace()]
 
 
 def groups(tokens: list[str]) -> list[tuple[str, list[int]]]:
@@ -194,16 +215,16 @@ def page_wrapper(page: str) -> list[list]:
     The subject is the heading or else the title, so versions of one article have
     one subject. The content is the two longest blocks."""
     found = blocks(page)
-    texts = [digest(text) for _, text in found]
+    texts = [digest(text) for _, text, _ in found]
     longest = sorted(range(len(found)), key=lambda k: (-len(found[k][1]), k))[:2]
     content = digest(" ".join(sorted(texts[k] for k in longest)))
-    heading = " ".join(text for place, text in found if place.endswith("/h1"))
+    heading = " ".join(text for place, text, _ in found if place.endswith("/h1"))
     title = TITLE.search(page)
     named = heading or (title[1] if title else "")
     subject = content if not named or named.isspace() else digest(named)
     return [
         [token, False, 1, {texts[k]: [1, [subject], [content]] for k in numbers}]
-        for token, numbers in groups([place + SLOT for place, _ in found])
+        for token, numbers in groups([place + SLOT for place, _, _ in found])
     ]
 
 
@@ -257,16 +278,7 @@ def template_texts(wrapper: list[list]) -> tuple[frozenset[tuple[str, str]], fro
     return by_subject, by_content | by_subject
 
 
-def article_places(wrapper: list[list]) -> list[frozenset[str]]:
-    """Places of the wrapper whose slots may hold article text, best ones first:
-    those in an ``article`` element, those in ``main``, and all, in each case
-    without what stands beside the article."""
-    clean = [p for p in (item[0].rstrip("+")[: -len(SLOT)] for item in wrapper) if "!" not in p]
-    inside = [frozenset(p for p in clean if container in p.split("/")) for container in ("article", "main")]
-    return [found for found in (*inside, frozenset(clean)) if found]
-
-
-def own_blocks(page: str, template: tuple[frozenset, frozenset]) -> list[tuple[str, str]]:
+def own_blocks(page: str, template: tuple[frozenset, frozenset]) -> list[tuple[str, str, bool]]:
     """The page's blocks without those of the template. Where subjects don't tell
     pages apart, one that has less than a fifth of its text for itself is a version
     of another page, and what they share is its text."""
@@ -274,21 +286,47 @@ def own_blocks(page: str, template: tuple[frozenset, frozenset]) -> list[tuple[s
     by_subject, by_content = template
     if not by_content:
         return found
-    known = [(place, digest(text)) for place, text in found]
+    known = [(place, digest(text)) for place, text, _ in found]
     own = [block for block, key in zip(found, known, strict=True) if key not in by_content]
-    size = lambda some: sum(len(text) for place, text in some if "!" not in place)
+    size = lambda some: sum(len(text) for place, text, _ in some if not {"!", "%"} & set(place))
     rest = [block for block, key in zip(found, known, strict=True) if key not in by_subject]
     return own if 5 * size(own) >= size(rest) else rest
 
 
-def main_text(page: str, choices: list[frozenset[str]], template: tuple[frozenset, frozenset] = (frozenset(), frozenset())) -> str:
-    """Text at the best places that the page has, without that of the template:
-    character references decoded, white space within a block as one space, one line
-    per block."""
+def _holds_article(element: str, inside: list[tuple[str, str, bool]], total: int) -> bool:
+    """Whether the article goes on in an element whose name says otherwise: it has
+    most of the page's running text, or it is a part of the article in paragraphs."""
+    mark, start = element[-1], len(element)
+    names = {name for place, _, _ in inside for name in place[start:].split("/")}
+    running = sum(len(text) for place, text, link in inside if not link and "!" not in place[start:])
+    if 2 * running > total and (mark != "%" or names & {"main", "h1"}):
+        return True
+    prose = sum(len(text) for place, text, link in inside if not link and place.endswith("/p"))
+    return mark == "~" and bool({"article", "main"} & set(element.split("/"))) and 2 * prose > sum(len(text) for _, text, _ in inside)
+
+
+def unmarked(found: list[tuple[str, str, bool]], total: int) -> list[tuple[str, str, bool]]:
+    """The blocks without the marks of elements that hold article text after all."""
+    kept = []
+    for element, part in groupby(found, key=lambda block: (BESIDE.match(block[0]) or [""])[0]):
+        inside = list(part)
+        if element and element[-1] != "!" and _holds_article(element, inside, total):
+            inside = unmarked([(element[:-1] + place[len(element) :], text, link) for place, text, link in inside], total)
+        kept += inside
+    return kept
+
+
+def main_text(page: str, template: tuple[frozenset, frozenset] = (frozenset(), frozenset())) -> str:
+    """Text of the page without that of the template and what stands beside the
+    article: in ``article`` elements, else in ``main``, else anywhere. Character
+    references are decoded; white space within a block is one space, and each block
+    is a line."""
     own = own_blocks(page, template)
-    filled = {place for place, _ in own}
-    allowed = next((found for found in choices if not filled.isdisjoint(found)), frozenset())
-    lines = (" ".join(html.unescape(text).split()) for place, text in own if place in allowed)
+    total = sum(len(text) for place, text, link in own if not link and "!" not in place)
+    clean = [(set(place.split("/")), text) for place, text, _ in unmarked(own, total) if not BESIDE.match(place)]
+    inside = ([text for names, text in clean if container in names] for container in ("article", "main"))
+    best = next(filter(None, inside), [text for _, text in clean])
+    lines = (" ".join(html.unescape(text).split()) for text in best)
     return "\n".join(line for line in lines if line)
 
 
@@ -330,13 +368,12 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     @F.arrow_udf("string")
     def extract(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        known: dict[str | None, tuple] = {None: ([],)}
+        known: dict[str, tuple[frozenset, frozenset]] = {}
         found = []
         for text, expression in zip(page.to_pylist(), wrapper.to_pylist(), strict=True):
             if expression not in known:
-                inferred = json.loads(expression)
-                known[expression] = article_places(inferred), template_texts(inferred)
-            found.append(main_text(text or "", *known[expression]))
+                known[expression] = template_texts(json.loads(expression))
+            found.append(main_text(text or "", known[expression]))
         return pa.array(found, type=pa.string())
 
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))

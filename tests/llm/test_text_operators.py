@@ -200,9 +200,21 @@ def test_text_that_all_pages_of_a_host_share_goes(spark, title):
     assert found["http://copies.org/a"].startswith("Welcome")
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body><form id='aspnetForm'><nav>Menu</nav><div><p>One</p><div>Two</div></div></form>", "One\nTwo"),
+    ("<form><article><p>One</article><div class='sidebar'>Beside</div></form>", "One"),
+    ("<article><p>One<section id='related-work'><h2>Work</h2><p>Two and more</section><div class='search-result'><p>Three</div></article>", "One\nWork\nTwo and more\nThree"),
+    ("<article><p>One and more<div class='related'><p><a href='/x'>Other story</a></div><form>Name</form></article>", "One and more"),
+    ("<div class='comments-open'><h1>One</h1><p>Two</div>", "One\nTwo"),
+    ("<p>Short<div id='comments'><article><p>A reader has much more to say</article></div>", "Short"),
+])
+def test_names_around_an_article_do_not_drop_it(page, text):
+    assert html_wrappers.main_text(page) == text
+
+
 @pytest.mark.parametrize("icon", ['<svg class="i"/>', '<svg-icon name="x"></svg-icon>', "<svg><path d='M0'>", "<svg><text>x</text></svg>", "<title-bar></title-bar>", "<SCRIPT>'<p>'</SCRIPT >"])
 def test_text_after_an_element_without_text_stays(icon):
-    found = [text for _, text, _ in html_wrappers.places(f"<article><p>One</p>{icon}<p>Two</p></article>")]
+    found = [text for _, text, *_ in html_wrappers.places(f"<article><p>One</p>{icon}<p>Two</p></article>")]
     assert found == ["One", "Two"]
 
 
