@@ -9,8 +9,8 @@ most pages, though these tell of different things, is part of the template and n
 text of the page; what changes is. Tag names and class words help to tell which of
 the changing text is the article, unless an element so named holds most of it.
 
-Wrappers of a host are aligned in groups first, then the groups' wrappers are
-aligned, as one host may have a third of all pages.
+Wrappers of a host are aligned in groups of bounded size, then those of the groups,
+and so on until one is left, as one host may have a third of all pages.
 """
 
 from __future__ import annotations
@@ -82,8 +82,8 @@ SLOT = "#"
 DEEPEST = 48
 #: Different pages that must share a text before it counts as template.
 WITNESSES = 3
-#: Parts in which the streams of a host are aligned first.
-GROUP = 256
+#: About so many wrappers are aligned in one task.
+GROUP = 64
 #: Wrappers up to so many characters in all are sent to every executor; beyond
 #: that, pages and wrappers meet by a shuffle.
 MOST_SENT = 16 << 20
@@ -330,7 +330,7 @@ def main_text(page: str, template: tuple[frozenset, frozenset] = (frozenset(), f
     return "\n".join(line for line in lines if line)
 
 
-def infer_wrappers(pages: DataFrame, host: str, html_col: str) -> DataFrame:
+def infer_wrappers(pages: DataFrame, host: str, html_col: str, group: int = GROUP) -> DataFrame:
     """``host`` and its ``wrapper`` (JSON list of [token, optional, pages, texts])."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -352,10 +352,14 @@ def infer_wrappers(pages: DataFrame, host: str, html_col: str) -> DataFrame:
             wrapper = align(wrapper, sample)
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(frequent(wrapper))]})
 
-    found = pages.select(F.col(host).alias("host"), html_col).mapInArrow(summarize, "host string, wrapper string")
-    part = F.pmod(F.xxhash64("wrapper"), F.lit(GROUP))
-    some = found.groupBy("host", part).applyInPandas(lambda rows: merge(rows), "host string, wrapper string")
-    return some.groupBy("host").applyInPandas(lambda rows: merge(rows), "host string, wrapper string")
+    found = materialize(pages.select(F.col(host).alias("host"), html_col).mapInArrow(summarize, "host string, wrapper string"))
+    while True:
+        most = found.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+        parts = -(-most // group)
+        dealt = found.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(max(1, parts))))
+        found = materialize(dealt.groupBy("host", "part").applyInPandas(lambda rows: merge(rows), "host string, wrapper string"))
+        if parts <= 1:
+            return found
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:
@@ -379,9 +383,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
     of_host, expression = (spans.free_name(name, pages.columns) for name in ("_host", "_wrapper"))
     hosted = pages.withColumn(of_host, host)
-    wrappers = materialize(
-        infer_wrappers(hosted, of_host, html_col).select(F.col("host").alias(of_host), F.col("wrapper").alias(expression))
-    )
+    wrappers = infer_wrappers(hosted, of_host, html_col).select(F.col("host").alias(of_host), F.col("wrapper").alias(expression))
     if (wrappers.agg(F.sum(F.length(of_host) + F.length(expression))).first()[0] or 0) <= MOST_SENT:
         wrappers = F.broadcast(wrappers)
     kept = [c for c in pages.columns if c not in (html_col, out)]

@@ -2,6 +2,7 @@
 
 All texts and conversations here are made up for the tests."""
 
+import json
 import os
 import random
 import re
@@ -224,6 +225,15 @@ def test_wrapper_alignment_makes_optional_and_repeated_groups():
     assert merged == [["h#", False], ["p#+", False], ["q#", True], ["f#", False]]
 
 
+def test_wrappers_of_a_host_are_aligned_in_small_groups(spark):
+    rows = [("a.org", f"<div>Top</div><p>Text {i}" + f"<h{i % 5 + 2}>Part {i}" * (i % 3)) for i in range(60)] + [("b.org", "<p>One")]
+    pages = spark.createDataFrame(rows, "host string, html string").repartition(12)
+    found = {r["host"]: json.loads(r["wrapper"]) for r in html_wrappers.infer_wrappers(pages, "host", "html", group=3).collect()}
+    assert sorted(found) == ["a.org", "b.org"]
+    token, optional, count, texts = found["a.org"][0]
+    assert (token, optional, count, [seen[0] for seen in texts.values()]) == ("/div#", False, 60, [60])
+
+
 def test_quality_model_separates_held_out_texts():
     draw = random.Random(5)
     good, bad = [f"word{i}" for i in range(80)], [f"spam{i}" for i in range(80)]
