@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import near_duplicates, packing, quality_model, quality_rules
+from tessera.llm import near_duplicates, packing, quality_model, quality_rules, spans
 from tessera.llm.queries import LEAST_SCORE, byte_pair_tokenizer
-from tessera.session import fresh_work_path
+from tessera.session import fresh_work_path, materialize
 from tessera.sources.tables import read_table
 
 
@@ -28,9 +28,21 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word runs."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of documents that share four fifths of their five-word
+    runs, the one with the smallest id. Rows are told apart by id and text, as an id
+    may stand on different texts; a row without an id stays."""
+    key = spans.free_name("_row", docs.columns)
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    named = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    found = near_duplicates.near_duplicates(keyed, key).where(F.col(key).isNotNull()).select(key, "component_id").distinct()
+    members = materialize(named.join(found, key))
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", key)).alias("first")).select(F.col(f"first.{key}").alias(key))
+    dropped = members.select(key).join(first, key, "left_anti")
+    kept = keyed.join(dropped, key, "left_anti")
+    repeated = members.where("rows > 1").select(key)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

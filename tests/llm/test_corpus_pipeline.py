@@ -60,6 +60,12 @@ def test_repeated_rows_without_an_id_stay(spark, texts):
     assert corpus_pipeline.keep_distinct(spark, rows, "").count() == 3
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark, texts):
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[2])]
+    left = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left)) == sorted([rows[0], rows[2], rows[3]])
+
+
 def test_page_columns_with_names_in_use(spark):
     pages = spark.createDataFrame([("http://a.org", "<p>One</p>", "own", 5)], "url string, html string, _host string, _wrapper int")
     assert [tuple(r) for r in html_wrappers.extract_main_text(pages).collect()] == [("http://a.org", "own", 5, "One")]
