@@ -8,7 +8,7 @@ of its rules rejects alone, therefore never reads a text again.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +55,33 @@ def _table(characters: str) -> np.ndarray:
     return found
 
 
-_SYMBOL, _UPPER = _table(SYMBOLS), _table("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-_LETTER = _UPPER | _table("abcdefghijklmnopqrstuvwxyz")
+_SYMBOL = _table(SYMBOLS)
+#: No letter has a code point from here on.
+LETTERS_END = 0x40000
+
+
+@lru_cache(maxsize=1)
+def _letter_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, whether it is an upper-case letter, and any letter."""
+    characters = [chr(c) for c in range(LETTERS_END + 1)]
+    return tuple(np.array([c.isalpha() and test(c) for c in characters]) for test in (str.isupper, str.isalpha))
+
+
+def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of UTF-8, whether an upper-case letter, or any, begins there."""
+    upper, letter = _letter_tables()
+    ascii_only = data < 0x80
+    flags = [table[:256][data] & ascii_only for table in (upper, letter)]
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        first = data[lead].astype(np.int32)
+        a, b, c = (data[np.minimum(lead + k, len(data) - 1)].astype(np.int32) & 0x3F for k in (1, 2, 3))
+        short, middle = (first & 0x1F) << 6 | a, (first & 0x0F) << 12 | a << 6 | b
+        point = np.where(first < 0xE0, short, np.where(first < 0xF0, middle, (first & 0x07) << 18 | a << 12 | b << 6 | c))
+        point = np.minimum(point, LETTERS_END)
+        for found, table in zip(flags, (upper, letter), strict=True):
+            found[lead] = table[point]
+    return flags[0], flags[1]
 
 
 def _repeats(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +127,7 @@ def measure(column: pa.Array) -> pa.Array:
     later = _repeats(spans.span_hashes(data, begin, close), line_doc)[1]
     lines_of = np.searchsorted(begin, ends)
 
+    upper, letter = _letters(data)
     shouted = data[stops - 1] == ord("!") if len(stops) else np.zeros(0, dtype=bool)
     values = {
         "n_words": n_words,
@@ -110,8 +136,8 @@ def measure(column: pa.Array) -> pa.Array:
         "n_dup_lines": per_text(later, lines_of),
         "n_repeat_words": per_text(repeated, of_text),
         "n_lines": np.diff(lines_of),
-        "n_upper": per_text(_UPPER[data]),
-        "n_letters": per_text(_LETTER[data]),
+        "n_upper": per_text(upper),
+        "n_letters": per_text(letter),
         "n_shouted": per_text(shouted, of_text),
     }
     return pa.StructArray.from_arrays([pa.array(values[m].astype(np.int64)) for m in MEASURES], names=MEASURES)

@@ -103,6 +103,13 @@ def test_quality_measures_and_policies(spark):
     assert sum(r["rejects_alone"] for r in report.values()) <= len(texts) - len(kept)
 
 
+def test_letters_of_every_script_count():
+    texts = [*odd_texts(300), "Новости из USA и ещё", "ВСЁ ЗАГЛАВНЫМИ", "Ελλάδα ΝΑΤΟ", "漢字 USA", "𐐀𐐨 Ａａ ß É", None]
+    measured = quality_rules.measure(pa.array(texts)).to_pylist()
+    expected = [(sum(c.isalpha() and c.isupper() for c in t or ""), sum(c.isalpha() for c in t or "")) for t in texts]
+    assert [(m["n_upper"], m["n_letters"]) for m in measured] == expected
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = ["same text"] * 60 + [None, "", ""] + [f"text {i} " * (i % 13) for i in range(400)]
     placed = sharding.shard_documents(documents(spark, texts), "id", shards=4).toPandas()
