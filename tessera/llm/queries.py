@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, html_wrappers, near_duplicates, packing, quality_model, quality_rules, sharding, token_counts
+from . import bpe, embedding_whitening, html_wrappers, near_duplicates, packing, quality_model, quality_rules, sharding, source_divergence, token_counts
 
 #: Least score of a document that counts as good.
 LEAST_SCORE = 0.3
@@ -88,3 +88,20 @@ def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Number of unigram tokens of every document."""
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return read_table(spark, tables, "documents").select("doc_id", token_counts.counter(pieces)("text").alias("n_tokens"))
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The eight largest components of every embedding, uncorrelated and scaled.
+
+    ``deviation`` is null where it exceeds 64 bits; the operator itself returns it whole."""
+    white = embedding_whitening.whiten(read_table(spark, tables, "embeddings").select("vec_id", "embedding"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    deviation = F.expr("try_cast(deviation as bigint)").alias("deviation")
+    return white.select("vec_id", "n", deviation, "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
+
+
+def audit_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ, and what sets each apart."""
+    return source_divergence.divergence(read_table(spark, tables, "documents").select("text", "lang", "source"))

@@ -15,6 +15,8 @@ import pandas as pd
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+#: Bytes of a span that are hashed one block after another.
+SHORT_SPAN = 40
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -77,10 +79,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, ends: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every maximal run of non-blank bytes within a text,
-    and for each text the index of its first word (with the word total last)."""
-    ink = ~_BLANK[data]
+    and for each text the index of its first word (with the word total last).
+    ``blank`` tells for each byte value whether it separates words."""
+    ink = ~blank[data]
     starts = ink.copy()
     starts[1:] &= ~ink[:-1] | text_starts(len(data), ends)[1:]
     stops = ink.copy()
@@ -97,7 +100,9 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """64-bit hash of the bytes of each span, eight bytes at a time."""
+    """64-bit hash of the bytes of each span. The first bytes are mixed in eight
+    at a time; what a long span has beyond them is hashed in one step, as a sum of
+    its blocks, each mixed with its place."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     eights = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
     left = stops - starts
@@ -105,11 +110,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     h = mix(h ^ (eights[starts] & _LOW_BYTES[np.minimum(left, 8)])) if len(starts) else h
     at = 8
     longer = np.flatnonzero(left > at)
-    while longer.size:
+    while longer.size and at < SHORT_SPAN:
         part = eights[starts[longer] + at] & _LOW_BYTES[np.minimum(left[longer] - at, 8)]
         h[longer] = mix(h[longer] * np.uint64(3) ^ part)
         at += 8
         longer = longer[left[longer] > at]
+    if longer.size:
+        blocks = (left[longer] - at + 7) // 8
+        place = ragged(np.zeros(len(longer), dtype=np.int64), blocks)
+        begin = np.repeat(starts[longer] + at, blocks) + 8 * place
+        part = eights[begin] & _LOW_BYTES[np.minimum(np.repeat(stops[longer], blocks) - begin, 8)]
+        mixed = mix(part ^ mix(place.astype(np.uint64) + np.uint64(1)))
+        h[longer] = mix(h[longer] * np.uint64(3) ^ np.add.reduceat(mixed, prefix(blocks)[:-1]))
     return h
 
 
