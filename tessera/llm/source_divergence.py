@@ -47,6 +47,19 @@ def _strings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(spans.prefix(lengths)), pa.py_buffer(flat)]).cast(pa.string())
 
 
+def _alphabetical(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct terms by their first eight bytes."""
+    at = starts[first]
+    head = np.zeros(len(first), dtype=np.uint64)
+    for k in range(8):
+        byte = np.where(at + k < stops[first], data[np.minimum(at + k, len(data) - 1)], 0) if len(at) else head
+        head = head << np.uint64(8) | byte.astype(np.uint64)
+    order = np.argsort(head)
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    return place[codes], first[order]
+
+
 def term_counts(texts: pa.Array, langs: pa.Array, copies: pa.Array) -> pa.RecordBatch:
     """Terms of each (language, source) with their occurrences and documents.
     ``copies`` lists for each text its sources and how often each has it."""
@@ -54,6 +67,7 @@ def term_counts(texts: pa.Array, langs: pa.Array, copies: pa.Array) -> pa.Record
     data = spans.lower_ascii(data)
     starts, stops, of_text = spans.words(data, ends, _NO_TERM)
     codes, first = spans.distinct(spans.span_hashes(data, starts, stops))
+    codes, first = _alphabetical(data, starts, stops, codes, first)
     size = max(len(first), 1)
     text = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(of_text))
     keys, times = np.unique(text * size + codes, return_counts=True)
@@ -71,7 +85,8 @@ def term_counts(texts: pa.Array, langs: pa.Array, copies: pa.Array) -> pa.Record
     place, found = pd.factorize(group[owner] * size + np.repeat(term, many))
     docs = np.bincount(place, weights=weight[owner], minlength=len(found)).astype(np.int64)
     n = np.bincount(place, weights=weight[owner] * np.repeat(times, many), minlength=len(found)).astype(np.int64)
-    which, group = found % size, found // size
+    order = np.argsort(found)  # neighbours that are alike take less room in a shuffle
+    docs, n, which, group = docs[order], n[order], found[order] % size, found[order] // size
     return pa.record_batch({
         "lang": lang.dictionary.take(pa.array(group // max(len(source.dictionary), 1))),
         "source": source.dictionary.take(pa.array(group % max(len(source.dictionary), 1))),
@@ -92,7 +107,7 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def count_terms(docs: DataFrame) -> DataFrame:
     """Occurrences and documents of every term, per language and source, from
     columns lang, source and text without nulls."""
-    keyed = docs.where("text != ''").withColumn("key", F.sha2("text", 256))
+    keyed = docs.where("text != ''").withColumn("key", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
     per_source = keyed.groupBy("lang", "key", "source").agg(F.count("*").alias("copies"))
     copies = per_source.groupBy("lang", "key").agg(F.collect_list(F.struct("source", "copies")).alias("copies"))
     texts = keyed.groupBy("lang", "key").agg(F.first("text").alias("text"))
