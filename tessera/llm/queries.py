@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, embedding_whitening, html_wrappers, near_duplicates, packing, quality_model, quality_rules, sharding, source_divergence, token_counts
+from . import bpe, embedding_whitening, html_wrappers, language_model, near_duplicates, packing, quality_model, quality_rules, sharding, source_divergence, token_counts
 
 #: Least score of a document that counts as good.
 LEAST_SCORE = 0.3
@@ -90,6 +90,14 @@ def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents").select("doc_id", token_counts.counter(pieces)("text").alias("n_tokens"))
 
 
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document by a model of the corpus and by single
+    words; a seventh of the documents is held out from training."""
+    docs = read_table(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), ~F.col("held_out"), byte_pair_tokenizer())
+
+
 def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The eight largest components of every embedding, uncorrelated and scaled.
 

@@ -40,13 +40,6 @@ _NO_TERM[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 _COUNTS = "lang string, source string, term string, n long, docs long"
 
 
-def _strings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """The given spans as an Arrow column."""
-    lengths = stops - starts
-    flat = data[spans.ragged(starts, lengths)]
-    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(spans.prefix(lengths)), pa.py_buffer(flat)]).cast(pa.string())
-
-
 def _alphabetical(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct terms by their first eight bytes."""
     at = starts[first]
@@ -90,7 +83,7 @@ def term_counts(texts: pa.Array, langs: pa.Array, copies: pa.Array) -> pa.Record
     return pa.record_batch({
         "lang": lang.dictionary.take(pa.array(group // max(len(source.dictionary), 1))),
         "source": source.dictionary.take(pa.array(group % max(len(source.dictionary), 1))),
-        "term": _strings(data, starts[first], stops[first]).take(pa.array(which)),
+        "term": spans.span_texts(data, starts[first], stops[first]).take(pa.array(which)),
         "n": pa.array(n),
         "docs": pa.array(docs),
     })

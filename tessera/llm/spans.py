@@ -125,6 +125,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return h
 
 
+def span_texts(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The spans as an Arrow column of texts."""
+    lengths = stops - starts
+    flat = data[ragged(starts, lengths)]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(prefix(lengths)), pa.py_buffer(flat)]).cast(pa.string())
+
+
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each span the number of its distinct value, and for each distinct
     value the index of the first span that has it."""
