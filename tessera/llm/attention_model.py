@@ -29,18 +29,22 @@ STEP, WINDOW = 32, 48
 #: A float's bits, read as a whole number, are its logarithm in these units and from this zero.
 UNIT, ZERO = np.float32(2**23 / np.log(2)), np.float32(127 * 2**23 - 366_000)
 BATCH = 64
+#: Windows scored at once.
+SCORED = 256
 NONE, TINY = np.float32(0), np.float32(1e-30)
 
 
-#: Least weight of a code, and largest of anything, as bits: about exp(-30) and exp(60).
-LEAST, MOST = ZERO - 30 * UNIT, ZERO + 60 * UNIT
+#: Least weight of a code, and largest of anything, as bits: about exp(-20) and exp(20).
+LEAST, MOST = ZERO - 20 * UNIT, ZERO + 20 * UNIT
 #: How strongly training pulls the sum of a choice's weights to 1, so that none leaves that range.
 PULL = np.float32(0.02)
 
 
 def positive(bits: np.ndarray, least: np.float32 = LEAST) -> np.ndarray:
-    """About exp(x), for ``bits`` = x * UNIT + ZERO."""
-    return np.clip(bits, least, MOST).astype(np.int32).view(np.float32)
+    """About exp(x), for ``bits`` = x * UNIT + ZERO, which are overwritten."""
+    np.maximum(bits, least, out=bits)
+    np.minimum(bits, MOST, out=bits)
+    return bits.astype(np.int32).view(np.float32)
 
 
 def windows(codes: np.ndarray, edges: np.ndarray, end: int) -> np.ndarray:
@@ -115,21 +119,25 @@ class Scorer:
         hidden += self.before[some[:, WINDOW - STEP - 1 : WINDOW - 1].ravel()]
         np.maximum(hidden, 0, out=hidden)
         target = some[:, WINDOW - STEP + 1 :].ravel()
-        logs, ones = np.zeros(len(target)), np.ones(PLACES, np.float32)
+        ones = np.ones(PLACES, np.float32)
+        of_class = hidden @ self.to_class
+        of_class += self.class_bias
+        of_class = positive(of_class)
+        share = of_class[np.arange(len(target)), np.minimum(target // PLACES, CLASSES - 1)] / (of_class @ ones)
+        place = target % PLACES
         for k, rows in _by_class(target):
-            near = hidden[rows]
-            of_class = positive(near @ self.to_class + self.class_bias)
-            of_place = positive(near @ self.to_place[k] + self.place_bias[k])
-            chosen = of_place[np.arange(len(rows)), target[rows] % PLACES]
-            logs[rows] = np.log(of_class[:, k] / (of_class @ ones)) + np.log(chosen / (of_place @ ones))  # above -50
-        return logs
+            of_place = hidden[rows] @ self.to_place[k]
+            of_place += self.place_bias[k]
+            of_place = positive(of_place)
+            share[rows] *= of_place[np.arange(len(rows)), place[rows]] / (of_place @ ones)
+        return np.where(target == NOTHING, 0.0, np.log(share))  # a share is above exp(-87), the least of its kind
 
     def text_scores(self, codes: np.ndarray, edges: np.ndarray, end: int) -> np.ndarray:
         """Natural logarithm of the probability of each text's codes together."""
         scores = np.zeros(len(edges) - 1)
-        for at, count in spans.row_ranges(edges, BATCH * STEP):
+        for at, count in spans.row_ranges(edges, SCORED * STEP):
             if count == 1:  # a long text goes through in parts
-                logs = [self.score(part) for part in _parts(windows(codes[edges[at] : edges[at + 1]], edges[at : at + 2] - edges[at], end))]
+                logs = [self.score(part) for part in _parts(windows(codes[edges[at] : edges[at + 1]], edges[at : at + 2] - edges[at], end), SCORED)]
                 scores[at] = sum(part.sum() for part in logs)
             else:
                 own = edges[at : at + count + 1]
@@ -139,9 +147,9 @@ class Scorer:
         return scores
 
 
-def _parts(some: np.ndarray) -> Iterator[np.ndarray]:
-    for at in range(0, len(some), BATCH):
-        yield some[at : at + BATCH]
+def _parts(some: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    for at in range(0, len(some), size):
+        yield some[at : at + size]
 
 
 def _slope(weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -206,7 +214,7 @@ def train(w: dict[str, np.ndarray], some: np.ndarray, rate: float) -> dict[str,
     """The weights after one pass over the windows, in their order (Adam)."""
     w = {name: value.copy() for name, value in w.items()}
     mean, square = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
-    for step, part in enumerate(_parts(some), 1):
+    for step, part in enumerate(_parts(some, BATCH), 1):
         for name, g in gradients(w, part).items():
             mean[name] += 0.1 * (g - mean[name])
             square[name] += 0.01 * (g * g - square[name])

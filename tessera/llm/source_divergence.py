@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import fresh_work_path, materialize
 from . import spans
 
 #: Documents of a language that must have a term for it to count.
@@ -173,7 +173,9 @@ def divergence(
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
     of_term = Window.partitionBy("lang", "term")
     counted = count_terms(docs).select("*", F.sum("docs").over(of_term).alias("lang_docs"), F.sum("n").over(of_term).alias("lang_n"))
-    kept = materialize(counted.where(F.col("lang_docs") >= least_docs).select("lang", "source", "term", "n", "lang_n"))
+    path = fresh_work_path(docs.sparkSession, "kept-terms")
+    counted.where(F.col("lang_docs") >= least_docs).select("lang", "source", "term", "n", "lang_n").write.parquet(path)
+    kept = docs.sparkSession.read.parquet(path)
 
     langs = kept.groupBy("lang", "term").agg(F.first("lang_n").alias("n"), F.count("*").alias("entries")).groupBy("lang").agg(
         F.count("*").alias("terms"), F.sum("n").alias("lang_total"), F.sum("entries").alias("entries")
