@@ -1,7 +1,7 @@
 """Conversations as training windows of a bounded token budget.
 
 Turns are written with control strings around them and cut into windows at turn
-borders: prefix sums of the turns' tokens say which span a turn falls into. Each
+borders: running sums of the turns' tokens say which span a turn falls into. Each
 window repeats the system turn and a little of the history before its span, so
 that an answer keeps its context. Only assistant turns of the span itself are
 under the loss mask, so no answer is trained twice.
@@ -33,9 +33,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """Words and symbols of a turn, plus four for what marks it."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]")) + 4
+def most_tokens(text: Column) -> Column:
+    """As many byte-pair tokens as a text may come to: one for two letters from A to
+    Z, one for any other ASCII character but a single space, and one for each byte
+    beyond ASCII."""
+    return F.regexp_count(text, F.lit(r"[A-Za-z]{1,2}|[^\sA-Za-z]|[^\S ]| (?= )")) + F.octet_length(text) - F.length(text)
 
 
 def _in_parts(said: DataFrame, part_turns: int, history_turns: int) -> DataFrame:
@@ -47,8 +49,8 @@ def _in_parts(said: DataFrame, part_turns: int, history_turns: int) -> DataFrame
     following = F.struct((F.col("part") + part_turns).alias("part"), F.lit(True).alias("guest"))
     late = (F.col("role") != "system") & (F.col("t") - F.col("part") >= part_turns - history_turns)
     placed = F.explode(F.when(late, F.array(own, following)).otherwise(F.array(own))).alias("at")
-    columns = ["c", "t", "role", "raw", "part", "guest"]
-    turns = said.select("c", "t", "role", "raw", placed).select("c", "t", "role", "raw", "at.*")
+    columns = ["c", "t", "role", "raw", "exact", "part", "guest"]
+    turns = said.select("c", "t", "role", "raw", "exact", placed).select("c", "t", "role", "raw", "exact", "at.*")
     # the system turn of conversations that have more than one part
     parted = (
         said.groupBy("c").agg(F.min(F.struct("t", "role")).alias("first"), F.min("part").alias("low"), F.collect_set("part").alias("parts"))
@@ -58,7 +60,7 @@ def _in_parts(said: DataFrame, part_turns: int, history_turns: int) -> DataFrame
     system = (
         said.where("role = 'system'").drop("part")
         .join(parted, F.col("c").eqNullSafe(F.col("of")) & F.col("t").eqNullSafe(F.col("opening")))
-        .groupBy("c", "t", "role", "parts").agg(F.min("raw").alias("raw"))
+        .groupBy("c", "t", "role", "parts").agg(F.min(F.struct("raw", "exact")).alias("said")).select("c", "t", "role", "parts", "said.*")
         .withColumn("part", F.explode("parts")).withColumn("guest", F.lit(True))
     )
     return turns.select(*columns).unionAll(system.select(*columns))
@@ -74,6 +76,7 @@ def chat_windows(
     history_budget: int = HISTORY_BUDGET,
     history_turns: int = HISTORY_TURNS,
     part_turns: int = PART_TURNS,
+    tokens: str | None = None,
 ) -> DataFrame:
     """One row per window: the conversation, ``part`` (the turn number at which
     its part begins), ``window`` (from 0 in each part), ``text``, ``repeated``
@@ -90,30 +93,31 @@ def chat_windows(
     said = turns.select(
         F.col(conversation).alias("c"), F.col(turn).alias("t"),
         F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("raw"),
+        (F.col(tokens) if tokens else F.lit(None)).cast("long").alias("exact"),
     )
     said = _in_parts(said, part_turns, history_turns)
     head = F.concat(F.lit(TURN_START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(ROLE_BREAK)), F.lit("\n"))
     said = (
-        said.withColumn("tokens", estimated_tokens(F.col("raw")))
-        .withColumn("head", F.length(head)).withColumn("body", escape(F.col("raw")))
+        said.withColumn("head", F.length(head)).withColumn("body", escape(F.col("raw")))
         .withColumn("line", F.concat(head, F.col("body"), F.lit(TURN_END)))
+        .withColumn("tokens", F.coalesce(F.col("exact") + most_tokens(F.concat(head, F.lit(TURN_END))), most_tokens(F.col("line"))))
     )
     order = Window.partitionBy("c", "part").orderBy("t", "role", "raw")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = lambda name: F.first(name).over(so_far)
     opens = (F.row_number().over(order) == 1) & (F.col("role") == "system")
     said = said.withColumn("opens", opens).withColumn("upto", F.sum("tokens").over(so_far))
-    said = said.withColumn("system", F.when(first("opens") & ~F.col("opens"), first("line")).otherwise("")).withColumn(
-        "room", F.greatest(F.lit(1), F.floor((F.lit(budget - history_budget) - F.when(first("opens"), first("tokens")).otherwise(0)) / 2))
-    )
-    # a long turn is a stretch of its own; others share one while their start lies
-    # in the same half of the room
-    long = F.col("tokens") > F.col("room")
-    said = said.withColumn("long", long).withColumn("stretch", F.sum(F.when(long | F.lag(long, 1, False).over(order), 1).otherwise(0)).over(so_far))
-    said = said.withColumn("half", F.floor((F.col("upto") - F.col("tokens")) / F.col("room")))
-    place = F.struct("guest", "stretch", "half")
-    fresh = ~F.col("guest") & F.coalesce(place != F.lag(place).over(order), F.lit(True))
-    said = said.withColumn("window", F.sum(fresh.cast("int")).over(so_far) - 1)
+    said = said.withColumn("system", F.when(first("opens") & ~F.col("opens"), first("line")).otherwise(""))
+    room = F.lit(budget - history_budget) - F.when(first("opens"), first("tokens")).otherwise(0)
+    # what each turn takes of its window; a part has few enough turns to be gone through for each
+    taken = F.collect_list(F.when(F.col("opens") | F.col("guest"), 0).otherwise(F.col("tokens")).cast("long")).over(so_far)
+    said = said.withColumn("room", room).withColumn("taken", taken)
+    fill = lambda window, full: F.struct(window.cast("int").alias("window"), full.cast("long").alias("full"))
+    said = said.withColumn("window", F.aggregate(
+        "taken", fill(F.lit(0), F.lit(0)),
+        lambda at, size: F.when((at["full"] > 0) & (at["full"] + size > F.col("room")), fill(at["window"] + 1, size)).otherwise(fill(at["window"], at["full"] + size)),
+        lambda at: at["window"],
+    )).drop("taken")
     earlier = F.array(*[
         F.when(
             ~F.lag("opens", k, True).over(order) & (F.col("upto") - F.col("tokens") - F.lag("upto", k).over(order) + F.lag("tokens", k).over(order) <= history_budget),

@@ -80,6 +80,10 @@ SLOT = "#"
 #: Elements nested deeper share the place of the one around them, so that a long
 #: page without end tags keeps short places.
 DEEPEST = 48
+#: Elements that hold the article; they have a place of their own at any depth.
+CONTAINERS = ("article", "main")
+#: Elements that are text, or parts of a text, and not what holds it together.
+TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption address hgroup".split())
 #: Different pages that must share a text before it counts as template.
 WITNESSES = 3
 #: About so many wrappers are aligned in one task.
@@ -116,12 +120,17 @@ def _end_of(name: str, attributes: str, page: str, at: int, unclosed: set[str])
     return len(page) if name in RAW else at
 
 
-def places(page: str) -> Iterable[tuple[str, str, bool, bool]]:
+def places(page: str, elements: list[tuple[str, int]] | None = None) -> Iterable[tuple[str, str, bool, bool]]:
     """Texts of a page in order: the place in the structure (labels of the open
     elements), the raw text, whether a new block begins with it, and whether it is
-    a link. Missing end tags are supplied."""
+    a link. Missing end tags are supplied. ``elements`` receives the page's elements in
+    order, each with its name and the number of the one around it; the text is in the
+    one that ``elements[0]`` names."""
     names: list[str] = []
     stack = [""]
+    elements = [] if elements is None else elements
+    elements.append(("", 0))
+    inside = [0]
     at, fresh, link = 0, True, False
     unclosed: set[str] = set()
     while tag := MARKUP.search(page, at):
@@ -145,14 +154,21 @@ def places(page: str) -> Iterable[tuple[str, str, bool, bool]]:
             if name in names:
                 while names.pop() != name:
                     stack.pop()
+                    inside.pop()
                 stack.pop()
+                inside.pop()
+                elements[0] = ("", inside[-1])
         elif name not in VOID:
             while names and (names[-1] == "p" or names[-1] in ENDS.get(name, ())):
                 names.pop()
                 stack.pop()
+                inside.pop()
             names.append(name)
+            elements.append((name, inside[-1]))
+            inside.append(len(elements) - 1)
+            elements[0] = ("", inside[-1])
             label, around = _label(name, tag[5]), stack[-1]
-            if len(names) <= DEEPEST:
+            if len(names) <= DEEPEST or (name in CONTAINERS and f"/{name}" not in around):
                 stack.append(f"{around}/{label}")
             else:
                 stack.append(around + label[len(name) :] * (not BESIDE.match(around)))
@@ -160,16 +176,22 @@ def places(page: str) -> Iterable[tuple[str, str, bool, bool]]:
         yield stack[-1], page[at:], fresh, link
 
 
-def blocks(page: str) -> list[tuple[str, str, bool]]:
+def blocks(page: str, elements: list[tuple[str, int]] | None = None, inside: list[int] | None = None) -> list[tuple[str, str, bool]]:
     """Place and raw text of each block that is not blank, and whether
-    most of it is a link."""
+    most of it is a link. ``elements`` receives the page's elements, ``inside`` the
+    number of the one in which each block begins."""
     found: list[tuple[str, list[str], list[bool]]] = []
-    for place, text, fresh, link in places(page):
+    elements = [] if elements is None else elements
+    begun = []
+    for place, text, fresh, link in places(page, elements):
         if fresh or not found:
             found.append((place, [], []))
+            begun.append(elements[0][1])
         found[-1][1].append(text)
         found[-1][2].append(link)
-    joined = ((place, "".join(texts), 2 * sum(len(t) for t, link in zip(texts, links, strict=True) if link) > sum(map(len, texts))) for place, texts, links in found)
+    joined = [(place, "".join(texts), 2 * sum(len(t) for t, link in zip(texts, links, strict=True) if link) > sum(map(len, texts))) for place, texts, links in found]
+    if inside is not None:
+        inside += [element for element, block in zip(begun, joined, strict=True) if not block[1].isspace()]
     return [block for block in joined if not block[1].isspace()]
 
 
@@ -278,19 +300,45 @@ def template_texts(wrapper: list[list]) -> tuple[frozenset[tuple[str, str]], fro
     return by_subject, by_content | by_subject
 
 
+def _around_most(elements: list[tuple[str, int]], inside: list[int], sizes: list[int]) -> range:
+    """Numbers of the elements within the innermost one that holds more than half of
+    the sizes, each of which lies in the element that ``inside`` names. It is an element
+    that holds text together, an article as a whole; none if only the page does so."""
+    held, last = [0] * len(elements), list(range(len(elements)))
+    for element, size in zip(inside, sizes, strict=True):
+        held[element] += size
+    for element in range(len(elements) - 1, 0, -1):
+        around = elements[element][1]
+        held[around] += held[element]
+        last[around] = max(last[around], last[element])
+    core = max((e for e in range(1, len(elements)) if 2 * held[e] > held[0]), default=0)
+    while core and elements[core][0] in TEXTUAL:
+        core = elements[core][1]
+    element = core
+    while element:
+        core = element if elements[element][0] == "article" else core
+        element = elements[element][1]
+    return range(core, last[core] + 1) if elements[core][0] not in ("", "html", "body") else range(0)
+
+
 def own_blocks(page: str, template: tuple[frozenset, frozenset]) -> list[tuple[str, str, bool]]:
-    """The page's blocks without those of the template. Where subjects don't tell
-    pages apart, one that has less than a fifth of its text for itself is a version
-    of another page, and what they share is its text."""
-    found = blocks(page)
+    """The page's blocks without those of the template; a text that pages share stays
+    if it lies within the element that holds most of the page's own text. Where
+    subjects don't tell pages apart, one that has less than a fifth of its text for
+    itself is a version of another page, and what they share is its text."""
+    elements: list[tuple[str, int]] = []
+    inside: list[int] = []
+    found = blocks(page, elements, inside)
     by_subject, by_content = template
     if not by_content:
         return found
+    elements[0] = ("", 0)
     known = [(place, digest(text)) for place, text, _ in found]
-    own = [block for block, key in zip(found, known, strict=True) if key not in by_content]
-    size = lambda some: sum(len(text) for place, text, _ in some if not {"!", "%"} & set(place))
-    rest = [block for block, key in zip(found, known, strict=True) if key not in by_subject]
-    return own if 5 * size(own) >= size(rest) else rest
+    size = lambda flags: [len(text) * (own and not {"!", "%"} & set(place)) for (place, text, _), own in zip(found, flags, strict=True)]
+    own, rest = ([key not in shared for key in known] for shared in (by_content, by_subject))
+    own = own if 5 * sum(size(own)) >= sum(size(rest)) else rest
+    core = _around_most(elements, inside, size(own))
+    return [block for block, new, element in zip(found, own, inside, strict=True) if new or element in core]
 
 
 def _holds_article(element: str, inside: list[tuple[str, str, bool]], total: int) -> bool:

@@ -208,6 +208,29 @@ def test_text_that_all_pages_of_a_host_share_goes(spark, title):
     assert found["http://copies.org/a"].startswith("Welcome")
 
 
+def test_text_that_articles_share_stays(spark):
+    recipe = (
+        "<title>Dish {i}</title><body><div class='top-strip'>Welcome</div><article><h1>Dish {i}</h1><p>By the kitchen team</p><h2>Ingredients</h2>"
+        "<ul><li>{i} eggs and {i}0 g of flour</ul><h2>Method</h2><p>Stir it for {i} minutes, then bake it for {i}0 minutes</p></article><div>Come back soon</div>"
+    )
+    rows = [(f"http://food.org/{i}", recipe.format(i=i)) for i in range(5)]
+    found = {r["url"]: r["text"] for r in html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for i in range(5):
+        assert found[f"http://food.org/{i}"] == (
+            f"Dish {i}\nBy the kitchen team\nIngredients\n{i} eggs and {i}0 g of flour\nMethod\nStir it for {i} minutes, then bake it for {i}0 minutes"
+        )
+    divided = recipe.replace("article", "div")
+    rows = [(f"http://food.org/{i}", divided.format(i=i)) for i in range(5)]
+    found = {r["url"]: r["text"] for r in html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found["http://food.org/3"].startswith("Dish 3\nBy the kitchen team\nIngredients\n") and "soon" not in found["http://food.org/3"]
+
+
+@pytest.mark.parametrize("depth", [3, 47, 60, 300])
+def test_articles_count_at_any_depth(depth):
+    page = "<body>" + "<div>" * depth + "<article><p>One<div><p>Two</div></article><p>Beside</p>" + "</div>" * depth
+    assert html_wrappers.main_text(page) == "One\nTwo"
+
+
 @pytest.mark.parametrize(("page", "text"), [
     ("<body><form id='aspnetForm'><nav>Menu</nav><div><p>One</p><div>Two</div></div></form>", "One\nTwo"),
     ("<form><article><p>One</article><div class='sidebar'>Beside</div></form>", "One"),
@@ -333,6 +356,23 @@ def test_quality_model_of_odd_labels(spark):
     assert docs.limit(0).select(untrained("text")).count() == 0
 
 
+@needs_vocabulary
+def test_chat_windows_keep_their_budget(spark, tokenizer):
+    draw, rows = random.Random(9), []
+    said = {0: lambda: "word and more " * draw.randint(1, 60), 1: lambda: "漢字仮名" * draw.randint(1, 30), 2: lambda: "zqxj! ßß\n\n  1234 " * draw.randint(1, 20)}
+    for conv in range(12):
+        rows += [(conv, turn, "system" if turn == 0 else ("assistant", "user")[turn % 2], said[conv % 3]()) for turn in range(40)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    counted = turns.withColumn("exact", F.size(bpe.encoder(tokenizer)("text")))
+    for table, tokens in ((turns, None), (counted, "exact")):
+        windows = chat_windows.chat_windows(table, budget=1200, history_budget=100, tokens=tokens)
+        sizes = windows.select("conv_id", F.size(bpe.encoder(tokenizer)("text")).alias("n"), F.size(chat_windows.read_turns(F.col("text"), F.col("repeated"))).alias("own")).collect()
+        assert all(r["n"] <= 1200 for r in sizes if r["own"] > 1)
+        assert sum(r["own"] for r in sizes) == len(rows)
+    # with exact counts, windows are well filled
+    assert np.mean([r["n"] for r in sizes]) > 600
+
+
 def test_chat_windows_of_an_empty_table_and_of_nulls(spark):
     schema = "conv_id long, turn long, role string, text string, part string, window string"
     assert chat_windows.chat_windows(spark.createDataFrame([], schema)).count() == 0
