@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import exports, ml, quality, reading_frames, sequence, sketches, trade, weather, words
+from tessera.operators import exports, fire_danger, ml, product_space, quality, reading_frames, sequence, sketches, trade, trade_series, weather, word_sets, words
 from tessera.plans import jobs
 from tessera.session import fresh_work_path
 from tessera.sources import tables as tb
@@ -138,7 +138,8 @@ def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The run names are metadata (one per output folder), not data rows.
     for (run,) in sorted(shards.select(folder).distinct().collect()):
         # the prefix reaches the scan, so a run reads its own files' lines only
-        own = shards.where(F.col("shard_file").startswith(f"{run}/") & (folder == run))
+        # (files that lie in no folder are a run of their own)
+        own = shards.where((F.col("shard_file").startswith(f"{run}/") if run else F.lit(True)) & (folder == run))
         valid = words.parse_count_lines(own).where("valid")
         upsert.apply_run(spark, base, run, valid.select(F.lit(run).alias("run"), F.col("key").alias("word"), F.col("count").alias("n")))
     return upsert.read_totals(spark, base)
@@ -565,3 +566,42 @@ def fasta_open_reading_frames(spark: SparkSession, tables_dir: str) -> DataFrame
 def word_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each word the most frequent word one edit away, to find typing errors."""
     return words.spelling_suggestions(tb.text_lines(spark, tables_dir))
+
+
+def trade_value_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years in which a country's trade moves to a new level."""
+    return trade_series.value_breaks(tb.trade_records(spark, tables_dir))
+
+
+def trade_price_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade record with the last price of its commodity known before."""
+    return trade_series.price_asof(tb.trade_records(spark, tables_dir))
+
+
+def trade_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly Fisher price index of each country's trade per flow."""
+    return trade_series.price_index(tb.trade_records(spark, tables_dir))
+
+
+def trade_product_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strongest links between commodities that the same countries export."""
+    return product_space.product_space(tb.trade_records(spark, tables_dir))
+
+
+def trade_load_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts in which each extract file was loaded, by a streaming job."""
+    src = tb.table_path(tables_dir, "trade_records")
+    schema = tb.trade_records(spark, tables_dir).schema
+    work = fresh_work_path(spark, "load-sessions")
+    sj.load_sessions_stream(spark, src, schema, f"{work}/bursts", f"{work}/checkpoint")
+    return sj.read_result(spark, f"{work}/bursts", "source_file string, started timestamp, ended timestamp, lines bigint")
+
+
+def word_sets_frequent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of words that at least one line in a hundred holds together."""
+    return word_sets.frequent_word_sets(tb.text_lines(spark, tables_dir))
+
+
+def fire_danger_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buildup index, fire weather index and daily severity of every reading."""
+    return fire_danger.danger_index(tb.fire_readings(spark, tables_dir))

@@ -83,3 +83,11 @@ def test_sample_by_flow(spark, sf):
     for flow, n in m.items():
         assert abs(kept.get(flow, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, catalog.trade_sample_by_flow(spark, sf).collect()))
+
+
+def test_a_sample_does_not_depend_on_how_the_table_is_stored(spark, sf):
+    from tessera.operators.aggregates import sample_within
+
+    rows = tb.trade_records(spark, sf)
+    first, second = (sorted(map(str, sample_within(stored, 0.05).collect())) for stored in (rows, rows.repartition(7)))
+    assert first == second and first != sorted(map(str, sample_within(rows, 0.05, seed=1).collect()))

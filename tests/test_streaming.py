@@ -68,6 +68,46 @@ def test_incremental_load_takes_extracts_in_parts(spark, data_root, scratch):
     assert sorted(map(str, got.collect())) == sorted(map(str, typed.collect()))
 
 
+def test_incremental_load_counts_copies_over_all_files_of_a_delivery(spark, data_root, scratch):
+    trade = tb.trade_records(spark, f"{data_root}/sf0.001")
+    typed, _ = quality.trade_typed_load(trade)
+    assert typed.count() > typed.dropDuplicates().count()
+    trade.repartition(8).write.parquet(f"{scratch}/landing/first")
+    args = (f"{scratch}/typed", f"{scratch}/quarantine", f"{scratch}/manifest", f"{scratch}/ckpt")
+    sj.incremental_trade_load(spark, f"{scratch}/landing", trade.schema, *args, max_files_per_trigger=3)
+    trade.repartition(3).write.parquet(f"{scratch}/landing/again")
+    sj.incremental_trade_load(spark, f"{scratch}/landing", trade.schema, *args, max_files_per_trigger=1)
+    got = sj.read_loaded_table(spark, args[0], args[2])
+    assert sorted(map(str, got.collect())) == sorted(map(str, typed.collect()))
+
+
+def test_load_sessions_join_late_lines_and_survive_restarts(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2017, 3, 1, 10)
+    at = lambda *minutes: [("a.csv", t0 + dt.timedelta(minutes=m)) for m in minutes]
+    # Made-up load times: the last arrival fills the gap between two bursts.
+    for i, rows in enumerate([at(0, 10, 30), [*at(50), ("b.csv", t0)], at(20, 0, 60.0001)]):
+        spark.createDataFrame(rows, "source_file string, loaded_at timestamp").coalesce(1).write.parquet(f"{scratch}/in/f{i}")
+        schema = spark.read.parquet(f"{scratch}/in/f{i}").schema
+        sj.load_sessions_stream(spark, f"{scratch}/in", schema, f"{scratch}/out", f"{scratch}/ck")
+        got = sj.read_result(spark, f"{scratch}/out", "source_file string, started timestamp, ended timestamp, lines long").orderBy("source_file", "started").collect()
+        found = [(r["source_file"], (r["started"] - t0).total_seconds() / 60, round((r["ended"] - t0).total_seconds() / 60, 4), r["lines"]) for r in got]
+        assert found == [
+            [("a.csv", 0, 10, 2), ("a.csv", 30, 30, 1)],
+            [("a.csv", 0, 10, 2), ("a.csv", 30, 30, 1), ("a.csv", 50, 50, 1), ("b.csv", 0, 0, 1)],
+            [("a.csv", 0, 30, 5), ("a.csv", 50, 50, 1), ("a.csv", 60.0001, 60.0001, 1), ("b.csv", 0, 0, 1)],
+        ][i]
+
+
+def test_totals_count_files_that_lie_in_no_folder(spark, scratch):
+    from tessera.plans import catalog
+
+    rows = [("part-0", 1, "word\t2"), ("r/part-0", 1, "word\t3"), ("/part-0", 1, "word\t4")]  # made-up stored counts
+    spark.createDataFrame(rows, "shard_file string, line_no long, line string").write.parquet(f"{scratch}/word_count_shards.parquet")
+    assert [tuple(r) for r in catalog.word_totals_upsert(spark, scratch).collect()] == [("word", 9, 2)]
+
+
 def test_maxima_and_year_counts_stream(spark, data_root, scratch):
     from tessera.operators import trade as tr
     from tessera.operators import weather
