@@ -92,7 +92,8 @@ def test_load_sessions_join_late_lines_and_survive_restarts(spark, scratch):
         schema = spark.read.parquet(f"{scratch}/in/f{i}").schema
         sj.load_sessions_stream(spark, f"{scratch}/in", schema, f"{scratch}/out", f"{scratch}/ck")
         got = sj.read_result(spark, f"{scratch}/out", "source_file string, started timestamp, ended timestamp, lines long").orderBy("source_file", "started").collect()
-        found = [(r["source_file"], (r["started"] - t0).total_seconds() / 60, round((r["ended"] - t0).total_seconds() / 60, 4), r["lines"]) for r in got]
+        minute = lambda time: round((time - t0).total_seconds() / 60, 4)
+        found = [(r["source_file"], minute(r["started"]), minute(r["ended"]), r["lines"]) for r in got]
         assert found == [
             [("a.csv", 0, 10, 2), ("a.csv", 30, 30, 1)],
             [("a.csv", 0, 10, 2), ("a.csv", 30, 30, 1), ("a.csv", 50, 50, 1), ("b.csv", 0, 0, 1)],
