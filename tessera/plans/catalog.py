@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import exports, fire_danger, ml, product_space, quality, reading_frames, sequence, sketches, trade, trade_series, weather, word_sets, words
+from tessera.operators import anomalies, exports, fire_danger, ml, product_space, quality, reading_frames, sequence, shared_segments, sketches, trade, trade_series, weather, word_sets, words
 from tessera.plans import jobs
 from tessera.session import fresh_work_path
 from tessera.sources import tables as tb
@@ -605,3 +605,13 @@ def word_sets_frequent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fire_danger_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buildup index, fire weather index and daily severity of every reading."""
     return fire_danger.danger_index(tb.fire_readings(spark, tables_dir))
+
+
+def fire_weather_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unlike all others the weather of each reading is, to find faulty sensors."""
+    return anomalies.weather_anomalies(tb.fire_readings(spark, tables_dir))
+
+
+def fasta_shared_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of 16 bases or more that two records share, on either strand."""
+    return shared_segments.shared_segments(tb.fasta_lines(spark, tables_dir))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import formatting as fmt
+from tessera.functions import numbers as num
 from tessera.operators import exports, quality, sequence, trade, weather, words
 from tessera.operators.aggregates import first_value_per_key
 from tessera.session import materialize
@@ -176,28 +177,43 @@ def run_trade_mean_unit_price(
 
 def trade_reports(rows: DataFrame, year: str = "2016", flow: str = "Export", country: str = "Brazil") -> DataFrame:
     """Every line of the trade reports: ``report``, ``key1`` to ``key3``, ``value`` and,
-    for the top commodities, ``comm_code``."""
-    prices = ["year", "category", "quantity_name"]
-    results = {
-        "ex1": (trade.country_count(rows, country), ["country"], "n"),
-        "ex2": (trade.count_per_year(rows), ["year"], "n"),
-        "exe3": (trade.top_commodity_per_flow(rows, year), ["flow"], "quantity"),
-        "exe4": (trade.mean_value_per_year(rows), ["year"], "avg_trade_usd"),
-        "exe5": (trade.mean_unit_price(rows, flow, country), prices, "avg_unit_price"),
-        "exe5_skip": (trade.mean_unit_price(rows, flow, country, on_zero="skip"), prices, "avg_unit_price"),
-        "exe6": (trade.max_value_per_unit_year(rows), ["quantity_name", "year"], "max_trade_usd"),
-        "exe7": (trade.count_per_flow_year(rows), ["flow", "year"], "n"),
-    }
-    lines = [
-        found.select(
-            F.lit(report).alias("report"),
-            *[(F.coalesce(keys[i], F.lit("")) if i < len(keys) else F.lit("")).alias(f"key{i + 1}") for i in range(3)],
-            F.col(value).cast("double").alias("value"),
-            (F.col("comm_code") if report == "exe3" else F.lit(None).cast("string")).alias("comm_code"),
-        )
-        for report, (found, keys, value) in results.items()
-    ]
-    return reduce(DataFrame.unionAll, lines)
+    for the top commodities, ``comm_code``.
+
+    The rows are read once and added up by the keys of all reports together; each report
+    follows from these sums, which are as many as there are units, flows and years.
+    """
+    own = F.coalesce(F.col("country_or_area") == country, F.lit(False))
+    priced = own & F.coalesce((F.col("flow") == flow) & F.col("category").isNotNull(), F.lit(False))
+    usd, quantity = num.plain_decimal("trade_usd"), num.plain_decimal("quantity")
+    price = lambda on_zero: F.when(priced, num.unit_price(num.readable_number("trade_usd"), num.readable_or_zero("quantity"), on_zero))
+    keyed = rows.select(
+        "year", "flow", "quantity_name", own.alias("own"), priced.alias("priced"), F.when(priced, F.col("category")).alias("category"),
+        usd.alias("usd"), price("ieee").alias("price"), price("skip").alias("price_skip"),
+        F.when((F.col("year") == year) & quantity.isNotNull(), F.struct((-quantity).alias("less"), "comm_code")).alias("top"),
+    )
+    both = lambda value: F.struct(F.sum(value).alias("sum"), F.count(value).alias("n"))
+    parts = materialize(keyed.groupBy("year", "flow", "quantity_name", "own", "priced", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.max("usd").alias("most"), F.min("top").alias("top"), *(both(c).alias(c) for c in ("usd", "price", "price_skip")),
+    ))
+
+    def report(name: str, keys: list[Column | str], value: Column, found: Column | bool = True, code: Column | None = None) -> DataFrame:
+        own_keys = [(F.col(k) if isinstance(k, str) else k).alias(f"k{i}") for i, k in enumerate(keys)]
+        sums = parts.where(found).groupBy(*own_keys).agg(value.cast("double").alias("value"), (F.lit(None).cast("string") if code is None else code).alias("comm_code"))
+        named = [F.coalesce(f"k{i}", F.lit("")) if i < len(keys) else F.lit("") for i in range(3)]
+        return sums.select(F.lit(name).alias("report"), *(c.alias(f"key{i + 1}") for i, c in enumerate(named)), "value", "comm_code")
+
+    line, prices = F.col("year") != "year", ["year", "category", "quantity_name"]
+    lines, mean, top = F.sum("n"), lambda c: F.sum(f"{c}.sum") / F.sum(f"{c}.n"), F.min("top")
+    return reduce(DataFrame.unionAll, [
+        report("ex1", [F.lit(country)], lines, line & F.col("own")),
+        report("ex2", ["year"], lines, line),
+        report("exe3", ["flow"], -top["less"], F.col("top").isNotNull(), top["comm_code"]),
+        report("exe4", ["year"], mean("usd"), F.col("usd.n") > 0),
+        report("exe5", prices, mean("price"), F.col("priced") & (F.col("price.n") > 0)),
+        report("exe5_skip", prices, mean("price_skip"), F.col("priced") & (F.col("price_skip.n") > 0)),
+        report("exe6", ["quantity_name", "year"], F.max("most"), F.col("most").isNotNull()),
+        report("exe7", ["flow", "year"], lines, line),
+    ])
 
 
 def run_trade_reports(rows: DataFrame, output_path: str) -> DataFrame:
