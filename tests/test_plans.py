@@ -60,3 +60,20 @@ def test_word_postings_and_load_audit_shuffle_little(spark, data_root):
     assert exchanges(words.word_document_frequency(lines)) <= 2
     audit = quality.load_audit(tb.trade_records(spark, f"{data_root}/sf0.001"))
     assert audit._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_trade_reports_read_their_rows_once(spark, data_root):
+    from tessera.plans import jobs
+    from tessera.sources import tables as tb
+
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = tb.trade_records(spark, f"{data_root}/sf0.001")
+    reports = jobs.trade_reports(rows.mapInArrow(seen, rows.schema))
+    assert len({r["report"] for r in reports.collect()}) == 8
+    assert read.value == rows.count()
