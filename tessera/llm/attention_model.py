@@ -108,15 +108,15 @@ class Scorer:
         """Natural logarithm of the probability of each code that the windows score;
         0 for those that fill up a text's last window."""
         inside, own = some[:, :WINDOW], some[:, WINDOW - STEP : WINDOW].ravel()
-        found = np.matmul(self.query[own].reshape(len(some), STEP, WIDTH), self.key[inside].transpose(0, 2, 1))
+        found = np.matmul(self.query.take(own, axis=0).reshape(len(some), STEP, WIDTH), self.key.take(inside, axis=0).transpose(0, 2, 1))
         found += self.distance
         found = positive(found, NONE)
         total = found @ np.ones(WINDOW, np.float32) + TINY
-        hidden = np.matmul(found, self.value[inside])
+        hidden = np.matmul(found, self.value.take(inside, axis=0))
         hidden /= total[:, :, None]
         hidden = hidden.reshape(-1, WIDTH)
-        hidden += self.own[own]
-        hidden += self.before[some[:, WINDOW - STEP - 1 : WINDOW - 1].ravel()]
+        hidden += self.own.take(own, axis=0)
+        hidden += self.before.take(some[:, WINDOW - STEP - 1 : WINDOW - 1].ravel(), axis=0)
         np.maximum(hidden, 0, out=hidden)
         target = some[:, WINDOW - STEP + 1 :].ravel()
         ones = np.ones(PLACES, np.float32)
@@ -126,7 +126,7 @@ class Scorer:
         share = of_class[np.arange(len(target)), np.minimum(target // PLACES, CLASSES - 1)] / (of_class @ ones)
         place = target % PLACES
         for k, rows in _by_class(target):
-            of_place = hidden[rows] @ self.to_place[k]
+            of_place = hidden.take(rows, axis=0) @ self.to_place[k]
             of_place += self.place_bias[k]
             of_place = positive(of_place)
             share[rows] *= of_place[np.arange(len(rows)), place[rows]] / (of_place @ ones)
