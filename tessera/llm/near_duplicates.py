@@ -38,6 +38,8 @@ from .components import connected_components
 BANDS, ROWS = 32, 5
 UNIVERSE = 1 << 20
 BLOCK = 2048
+#: Keys under which the members of one large cluster look up its size.
+DEALT = 64
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -193,10 +195,16 @@ def near_duplicates(
     def shingles_of(text: pa.Array) -> pa.Array:
         return spans.by_slices(text, lambda part: pa.array([s.tobytes() for s in shingle_sets(part, width)], type=pa.binary()), pa.binary())
 
-    counts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    # only clusters of several blocks are looked up, under DEALT keys each, as one may hold most documents
+    counts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 1")
+    dealt = counts.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+    sized = (
+        clusters.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(DEALT)).cast("int")).join(dealt, ["cluster", "deal"], "left")
+        .select("id", "cluster", F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     members = (
-        texts.join(clusters.join(counts, "cluster"), "id")
+        texts.join(sized, "id")
         .select("id", "cluster", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block"), shingles_of("text").alias("shingles"))
     )
     members = materialize(members)
@@ -205,16 +213,19 @@ def near_duplicates(
 
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        # what the largest component of a cluster has not taken in meets every block
+        # what the largest component of a cluster has not taken in meets every block;
+        # shingle sets are dealt by cluster and block, never by cluster alone
+        held = materialize(large.select("cluster", "block").distinct())
         found = connected_components(links).select(F.col("node").alias("id"), "component")
         placed = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         sizes = placed.groupBy("cluster", "component").count()
         main = sizes.groupBy("cluster").agg(F.max(F.struct("count", "component")).alias("m")).select("cluster", F.col("m.component").alias("main"))
-        outside = placed.join(main, "cluster").where("component <> main")
+        outside = placed.join(held.join(main, "cluster"), ["cluster", "block"]).where("component <> main")
         chunks = outside.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("parts"))
-        outside = outside.join(chunks, "cluster").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "parts"))
+        by_block = held.join(chunks, "cluster")
+        outside = outside.join(by_block, ["cluster", "block"]).withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "parts"))
         every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        met = large.join(chunks, "cluster").select(
+        met = large.join(by_block, ["cluster", "block"]).select(
             "id", "cluster", "block", "shingles", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("probe")
         )
         across = outside.select("id", "cluster", every, "shingles", "part", F.lit(True).alias("probe")).unionByName(met)

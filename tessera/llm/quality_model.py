@@ -157,19 +157,21 @@ def train(
     of their id. Labels other than 0 and 1, and labels without a document, don't
     count. Without any label the model gives 0.5 everywhere."""
     chosen = (
-        labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).cast("int").alias("_label"))
-        .orderBy(F.xxhash64(id_col), id_col).limit(most_rows)
+        labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+        .orderBy(F.xxhash64("id"), "id").limit(most_rows)
     )
+    given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(F.col(c).cast("string").alias(f"metadata{k}") for k, c in enumerate(metadata)))
     rows = (
-        docs.join(F.broadcast(chosen), id_col)
-        .select(F.xxhash64(id_col).alias("at"), "_label", _sparse()(text_col, *(F.col(c).cast("string") for c in metadata)).alias("f"))
-        .toArrow().sort_by([("at", "ascending"), ("_label", "ascending")])
+        given.join(F.broadcast(chosen), "id")
+        .select(F.xxhash64("id").alias("at"), "label", F.xxhash64("text").alias("own"), _sparse()("text", *given.columns[2:]).alias("f"))
+        .orderBy("at", "label", "own").limit(most_rows)  # an id may stand on any number of rows
+        .toArrow().sort_by([("at", "ascending"), ("label", "ascending"), ("own", "ascending")])
     )
     found = rows["f"].combine_chunks()
     ids, values = found.field(0), found.field(1)
     return fit([
         (ids[k].values.to_numpy(), values[k].values.to_numpy(), label)
-        for k, label in enumerate(rows["_label"].to_pylist())
+        for k, label in enumerate(rows["label"].to_pylist())
     ])
 
 

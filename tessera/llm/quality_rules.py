@@ -164,9 +164,10 @@ def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     A null or empty text has no words, so it fails ``few_words``. Repeated rows
     have an entry each.
     """
-    others = [c for c in docs.columns if c != text_col and c not in (*MEASURES, "failed")]
-    measured = docs.select(*others, _measured(text_col).alias("_measures"))
-    return measured.select(*others, "_measures.*", failed_bits(F.col("_measures")).alias("failed"))
+    others = [c for c in docs.columns if c != text_col and c.lower() not in (*MEASURES, "failed")]
+    measures = spans.free_name("_measures", others)
+    measured = docs.select(*others, _measured(text_col).alias(measures))
+    return measured.select(*others, f"{measures}.*", failed_bits(F.col(measures)).alias("failed"))
 
 
 def policy_bits(version: str) -> int:

@@ -16,8 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from . import spans
 
+if TYPE_CHECKING:
+    import ahocorasick
+
 SPACE_MARK = "▁"
 UNKNOWN_COST = 10.0
 
@@ -41,6 +44,8 @@ def read_pieces(path: str) -> tuple[tuple[str, float], ...]:
 
 @lru_cache(maxsize=2)
 def _automaton(pieces: tuple[tuple[str, float], ...]) -> tuple[ahocorasick.Automaton, float, bool]:
+    import ahocorasick
+
     found = ahocorasick.Automaton()
     for piece, score in pieces:
         found.add_word(piece, (len(piece), score))

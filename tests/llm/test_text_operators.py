@@ -379,3 +379,13 @@ def test_chat_windows_of_an_empty_table_and_of_nulls(spark):
     rows = [(None, None, None, None, "x", None), (None, 0, "assistant", None, None, "y"), (1, 0, "system", "s", None, None)]
     found = chat_windows.chat_windows(spark.createDataFrame(rows, schema)).orderBy("conv_id").collect()
     assert [(r["conv_id"], len(r["loss"]), r["repeated"]) for r in found] == [(None, 1, 0), (1, 0, 0)]
+
+
+def test_quality_columns_with_names_in_use(spark):
+    docs = spark.createDataFrame([(1, "one two", 7, 8), (1, None, 7, 8), (2, "three", 7, 8)], "doc_id long, text string, _measures int, _label int")
+    entries = quality_rules.ledger(docs).orderBy("n_words").collect()
+    assert [(r["n_words"], r["_measures"]) for r in entries] == [(0, 7), (1, 7), (2, 7)]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    model = quality_model.train(docs, labels, metadata=("_label",), most_rows=2)  # three rows have a label
+    scores = docs.select(quality_model.scorer(model)("text", F.col("_label").cast("string")).alias("score")).collect()
+    assert len(scores) == 3 and all(0 <= r["score"] <= 1 for r in scores)
