@@ -32,7 +32,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     runs, the one with the smallest id. Rows are told apart by id and text, as an id
     may stand on different texts; a row without an id stays."""
     key = spans.free_name("_row", docs.columns)
-    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    row = F.unhex(F.md5(F.to_json(F.struct("doc_id", "text"))))
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), row))
     named = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
     found = near_duplicates.near_duplicates(keyed, key).where(F.col(key).isNotNull()).select(key, "component_id").distinct()
     members = materialize(named.join(found, key))
