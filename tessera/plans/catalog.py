@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import anomalies, exports, fire_danger, ml, product_space, quality, reading_frames, sequence, shared_segments, sketches, trade, trade_series, weather, word_sets, words
+from tessera.operators import anomalies, exports, fire_danger, ml, passages, product_space, quality, reading_frames, sequence, shared_segments, sketches, trade, trade_series, weather, word_sets, words
 from tessera.plans import jobs
 from tessera.session import fresh_work_path
 from tessera.sources import tables as tb
@@ -615,3 +615,8 @@ def fire_weather_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fasta_shared_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of 16 bases or more that two records share, on either strand."""
     return shared_segments.shared_segments(tb.fasta_lines(spark, tables_dir))
+
+
+def text_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of four words or more that several files share, to trace quotations."""
+    return passages.repeated_passages(tb.text_lines(spark, tables_dir))
