@@ -30,6 +30,16 @@ from . import spans
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 #: Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: First and last code points of the letters and numbers that Unicode 16.0 added; the
+#: tables of Python 3.13 and before lack them.
+NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4),
+    (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3),
+    (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C), (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+]
+NEW_NUMBERS = [
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA),
+]
 NO_RANK = np.int32(2**31 - 1)
 LONG_WORD = 64
 
@@ -39,6 +49,9 @@ def _classes() -> np.ndarray:
     """Letter, number, space or other for each code point."""
     kinds = {"L": LETTER, "N": NUMBER}
     table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], dtype=np.uint8)
+    for kind, added in ((LETTER, NEW_LETTERS), (NUMBER, NEW_NUMBERS)):
+        for first, last in added:
+            table[first : last + 1] = kind
     table[WHITE_SPACE] = SPACE
     return table
 
@@ -60,6 +73,8 @@ class BytePairTokenizer:
         of = byte_symbols()
         vocab = spec["model"]["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        # tasks use the classes of the session, whatever their own Python knows
+        self.classes = _classes()
         self.special = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
         pieces: dict[int, bytes] = {i: bytes(of[c] for c in piece) for piece, i in vocab.items()}
         pieces |= {i: piece for piece, i in self.special.items()}
@@ -135,7 +150,7 @@ class BytePairTokenizer:
     def word_starts(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, dict[int, int]]:
         """Where words begin, and the ids of control tokens by their start."""
         size = len(data)
-        table = _classes()
+        table = self.classes
         kind = table[:256][np.minimum(data, 127)]
         lead = np.flatnonzero(data >= 0xC0)
         if lead.size:

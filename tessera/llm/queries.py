@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_work_path
 from ..sources.tables import read_table
-from . import bpe, embedding_whitening, html_wrappers, language_model, near_duplicates, packing, quality_model, quality_rules, sharding, source_divergence, token_counts
+from . import bpe, embedding_whitening, html_wrappers, language_model, near_duplicates, packing, policy_ablation, quality_model, quality_rules, sharding, source_divergence, token_counts
 
 #: Least score of a document that counts as good.
 LEAST_SCORE = 0.3
@@ -113,3 +114,13 @@ def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def audit_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How far the sources of each language differ, and what sets each apart."""
     return source_divergence.divergence(read_table(spark, tables, "documents").select("text", "lang", "source"))
+
+
+def ablate_policy(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that each rule of the default policy rejects, and that it alone does.
+
+    The rejections are written as a table of doc_id, rule and only_this, for reading
+    what a rule would admit again; the report counts its rows."""
+    path = fresh_work_path(spark, "policy-rejections")
+    policy_ablation.rejections(read_table(spark, tables, "documents")).write.parquet(path)
+    return policy_ablation.ablation(spark.read.parquet(path))

@@ -50,6 +50,16 @@ def test_encoding_equals_the_tokenizers_library(tokenizer):
     assert tokenizer.decode(pa.array([[200, 150], None], type=pa.list_(pa.int32()))).to_pylist()[1] == ""
 
 
+@needs_vocabulary
+def test_letters_of_every_script_are_split_as_the_tokenizers_library_does(tokenizer):
+    from tokenizers import Tokenizer
+
+    known = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    points = [c for c in range(0x80, 0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"{chr(c)}'s a{chr(c)}1 " for c in points[i : i + 512]) for i in range(0, len(points), 512)]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == [known.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @needs_vocabulary
 def test_token_counts_equal_a_unigram_tokenizer():
     from tokenizers import Tokenizer, models, normalizers
