@@ -51,3 +51,12 @@ def test_segments_equal_a_comparison_of_all_positions(spark, block):
 
 def test_segments_of_no_lines(spark):
     assert shared_segments(spark.createDataFrame([], "file_name string, line_no long, value string")).count() == 0
+
+
+def test_seeds_are_not_sent_to_every_task(spark):
+    draw = random.Random(5)
+    text = "".join(draw.choice("ACGT") for _ in range(400))
+    rows = [(file, no, line) for file in ("a.fa", "b.fa") for no, line in enumerate([">r", text])]
+    found = shared_segments(spark.createDataFrame(rows, "file_name string, line_no long, value string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan and [r["length"] for r in found.collect()] == [400]
