@@ -174,3 +174,17 @@ def test_empty_result_reads_as_empty_table(spark, scratch):
     sj.trade_count_per_year_stream(spark, f"{scratch}/in", src_schema, f"{scratch}/out", f"{scratch}/ck")
     got = sj.read_result(spark, f"{scratch}/out", "year string, n long")
     assert got.count() == 0 and got.columns == ["year", "n"]
+
+
+def test_rows_of_one_batch_are_read_by_many_tasks(spark, scratch):
+    spark.range(8000).repartition(8).write.parquet(f"{scratch}/typed/batch_id=0/attempt=a1")
+    spark.range(5).write.parquet(f"{scratch}/typed/batch_id=0/attempt=a2")
+    spark.range(1).write.parquet(f"{scratch}/manifest/batch_id=0/attempt=a1")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = sj.read_committed(spark, f"{scratch}/typed", f"{scratch}/manifest", "id long")
+        per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r["count"] for r in per_task) == 8000 and len(per_task) > 1
