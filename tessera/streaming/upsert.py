@@ -12,11 +12,15 @@ Nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.fs import has_data, new_attempt_name
 
+TOTALS = "word string, n bigint, runs bigint"
+
 
 def _log_path(base: str) -> str:
     return f"{base}/_runs"
@@ -47,7 +51,7 @@ def read_totals(spark: SparkSession, base: str) -> DataFrame:
     """The current totals: ``word``, ``n``, ``runs``."""
     v, attempt = current_version(spark, base)
     if v == 0:
-        return spark.createDataFrame([], "word string, n bigint, runs bigint")
+        return spark.createDataFrame([], TOTALS)
     return spark.read.parquet(_version_path(base, v, attempt)).select("word", "n", "runs")
 
 
@@ -56,15 +60,35 @@ def apply_run(spark: SparkSession, base: str, run: str, counts: DataFrame) -> bo
 
     Returns False when the run was applied before (nothing changes).
     """
+    return apply_runs(spark, base, [(run, counts)]) == [run]
+
+
+def apply_runs(spark: SparkSession, base: str, runs: Iterable[tuple[str, DataFrame]]) -> list[str]:
+    """Merge runs (name and per-word counts) into the totals, one after the other, and
+    return the names of those that were not applied before.
+
+    The log grows by an entry per run, so it is read once, before the first.
+    """
     log = applied_runs(spark, base)
-    if log is not None and log.where(F.col("run") == F.lit(run)).limit(1).count() > 0:
-        return False
+    applied = set() if log is None else {row["run"] for row in log.select("run").collect()}
     v, attempt = current_version(spark, base)
+    added = []
+    for run, counts in runs:
+        if run not in applied:
+            attempt = _merge(spark, base, run, counts, v, attempt)
+            v += 1
+            applied.add(run)
+            added.append(run)
+    return added
+
+
+def _merge(spark: SparkSession, base: str, run: str, counts: DataFrame, v: int, attempt: str | None) -> str:
+    """Write version ``v + 1``, the current totals with one more run, and log it."""
     run_counts = counts.groupBy("word").agg(F.sum("n").alias("rn"))
     if v == 0:
         merged = run_counts.select("word", F.col("rn").alias("n"), F.lit(1).cast("bigint").alias("runs"))
     else:
-        old = spark.read.parquet(_version_path(base, v, attempt)).select("word", "n", "runs")
+        old = spark.read.schema(TOTALS).parquet(_version_path(base, v, attempt))
         merged = old.join(run_counts, "word", "full_outer").select(
             "word",
             (F.coalesce("n", F.lit(0)) + F.coalesce("rn", F.lit(0))).cast("bigint").alias("n"),
@@ -75,5 +99,5 @@ def apply_run(spark: SparkSession, base: str, run: str, counts: DataFrame) -> bo
     new_attempt = new_attempt_name()
     merged.write.parquet(_version_path(base, v + 1, new_attempt))
     entry = spark.createDataFrame([(run, v + 1, new_attempt)], "run string, version int, attempt string")
-    entry.write.parquet(f"{_log_path(base)}/entry={new_attempt}")
-    return True
+    entry.coalesce(1).write.parquet(f"{_log_path(base)}/entry={new_attempt}")
+    return new_attempt

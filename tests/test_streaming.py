@@ -188,3 +188,14 @@ def test_rows_of_one_batch_are_read_by_many_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sum(r["count"] for r in per_task) == 8000 and len(per_task) > 1
+
+
+def test_the_log_of_runs_is_read_once_for_all_runs(spark, scratch, monkeypatch):
+    reads, read = [], upsert.applied_runs
+    monkeypatch.setattr(upsert, "applied_runs", lambda *args: reads.append(args) or read(*args))
+    runs = [(f"run {k}", spark.createDataFrame([("x", k), ("y", 1)], "word string, n long")) for k in range(4)]
+    assert upsert.apply_runs(spark, f"{scratch}/totals", runs[:1]) == ["run 0"]
+    reads.clear()
+    assert upsert.apply_runs(spark, f"{scratch}/totals", [*runs, runs[2]]) == ["run 1", "run 2", "run 3"]
+    assert len(reads) <= 2
+    assert sorted(map(tuple, upsert.read_totals(spark, f"{scratch}/totals").collect())) == [("x", 6, 4), ("y", 4, 4)]
