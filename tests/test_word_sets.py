@@ -24,3 +24,14 @@ def test_word_sets_at_exactly_the_limit_and_of_no_lines(spark):
     found = frequent_word_sets(spark.createDataFrame([(line,) for line in lines], "value string")).collect()
     assert [tuple(r) for r in found] == [("a b", 2, 7)]
     assert frequent_word_sets(spark.createDataFrame([], "value string")).count() == 0
+
+
+def test_the_tree_gets_frequent_words_only(spark, monkeypatch):
+    from tessera.operators import word_sets
+
+    seen, grow = [], word_sets.FPGrowth.fit
+    monkeypatch.setattr(word_sets.FPGrowth, "fit", lambda self, data: seen.extend(data.collect()) or grow(self, data))
+    lines = [f"a b rare{'x' * k}" for k in range(150)] + ["a alone"] * 2 + [None]
+    found = frequent_word_sets(spark.createDataFrame([(line,) for line in lines], "value string"), percent=2)
+    assert [tuple(r) for r in found.collect()] == [("a b", 2, 150)]
+    assert len(seen) == 150 and all(len(r["items"]) == 2 for r in seen)
