@@ -113,3 +113,13 @@ def test_stored_counts_against_a_fresh_count(spark):
     shards = spark.createDataFrame([("r/p0", 1, "um\t1"), ("r/p1", 1, "um\t1"), ("r/p1", 2, "tres\t4"), ("r/p1", 3, "\t9")], "shard_file string, line_no long, line string")
     got = sorted(map(tuple, words.stored_count_check(lines, shards).collect()))
     assert got == [("dois", 1, 0, -1), ("tres", 0, 4, 4), ("um", 2, 2, 0)]
+
+
+def test_pairs_of_words_are_counted_where_they_are_made(spark):
+    import re
+
+    line = " ".join("".join(chr(97 + int(d)) for d in str(k)) for k in range(300))  # a made-up line of 300 different words
+    found = words.word_cooccurrence_in_line(spark.createDataFrame([(1, line), (2, line)], "line_id long, value string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(a#\d+L?, b#", plan)
+    assert found.groupBy("lines").count().collect() == [(2, 300 * 299 // 2)]
