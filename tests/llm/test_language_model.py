@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,18 @@ def test_scores_equal_plain_counts(spark, monkeypatch):
     assert found[0].words == 1.5
 
 
+@needs_vocabulary
+def test_the_network_trains_on_every_text(spark, monkeypatch):
+    tokenizer = BytePairTokenizer(f"{FOLDER}/byte_bpe_50k.json")
+    texts = [f"text number {k} " + "and so on " * (k % 30) for k in range(200)]
+    vocabulary = lm.make_vocabulary(np.ones(tokenizer.size + 1), np.ones(tokenizer.size + 1, dtype=bool))
+    codes, edges, _ = lm.encode(lm.read_words(pa.array(texts)), tokenizer, vocabulary)
+    seen = []
+    monkeypatch.setattr(lm, "_train_round", lambda lessons, weights, rate: seen.extend(bytes(r.codes) for r in lessons.collect()) or weights)
+    lm.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), tokenizer, vocabulary, least=1)
+    assert sorted(seen) == sorted(row.tobytes() for row in am.windows(codes, edges, vocabulary.end).astype(np.int16))
+
+
 @needs_vocabulary
 def test_tables_without_training_rows(spark):
     tokenizer = BytePairTokenizer(f"{FOLDER}/byte_bpe_50k.json")
