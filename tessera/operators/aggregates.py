@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.formatting import concat_layout
 
+#: Rows that one task counts copies of, on average.
+DEALT_ROWS = 1 << 17
+
 
 def project_constant(df: DataFrame, **literals) -> DataFrame:
     """Add one literal column per keyword argument."""
@@ -36,6 +39,17 @@ def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
+def count_copies(df: DataFrame, count_col: str) -> DataFrame:
+    """One row per distinct row (nulls equal), with the number of copies.
+
+    Rows are dealt by their values before any are counted, to a number of tasks that
+    grows with the table. Counted where they are read, all different rows of a file
+    split would be in memory at once.
+    """
+    dealt = df.repartition(1 + df.count() // DEALT_ROWS, *df.columns)
+    return dealt.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+
+
 def sample_within(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 

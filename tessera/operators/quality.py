@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import numbers as num
+from tessera.operators.aggregates import count_copies
 from tessera.operators.weather import MONTHS
 
 TRADE_COLUMNS = [
@@ -61,7 +62,7 @@ def trade_typed_load(trade: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def exact_dedup(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """One row per distinct row (nulls equal), with the number of copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+    return count_copies(df, count_col)
 
 
 def number_check(trade: DataFrame, fields: tuple[str, ...] = ("trade_usd", "weight_kg", "quantity")) -> DataFrame:

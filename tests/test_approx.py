@@ -91,3 +91,13 @@ def test_a_sample_does_not_depend_on_how_the_table_is_stored(spark, sf):
     rows = tb.trade_records(spark, sf)
     first, second = (sorted(map(str, sample_within(stored, 0.05).collect())) for stored in (rows, rows.repartition(7)))
     assert first == second and first != sorted(map(str, sample_within(rows, 0.05, seed=1).collect()))
+
+
+def test_tasks_that_count_copies_grow_with_the_table(spark, monkeypatch):
+    from tessera.operators import aggregates, quality
+
+    monkeypatch.setattr(aggregates, "DEALT_ROWS", 100)
+    rows = spark.range(1000).selectExpr("if(id % 3 = 0, null, id % 300) as a", "string(id % 2) as b")
+    found = quality.exact_dedup(rows)
+    assert found.rdd.getNumPartitions() == 11
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.groupBy("a", "b").agg(F.count("*").alias("copies")).collect()))
