@@ -56,10 +56,10 @@ def sample_within(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     Every row gets the same chance whatever its group, so each group (for
     example each flow) is sampled at the same rate. A hash of the seed, the row and
     the number of its copy decides, so the same rows give the same sample however
-    the table is stored. Copies are counted before the shuffle.
+    the table is stored.
     """
     columns = df.columns
-    lines = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    lines = count_copies(df, "_copies")
     copy = lines.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     draw = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(1 << 52)) / float(1 << 52)
     return copy.where(draw < fraction).select(*columns)

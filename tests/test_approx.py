@@ -99,5 +99,5 @@ def test_tasks_that_count_copies_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(aggregates, "DEALT_ROWS", 100)
     rows = spark.range(1000).selectExpr("if(id % 3 = 0, null, id % 300) as a", "string(id % 2) as b")
     found = quality.exact_dedup(rows)
-    assert found.rdd.getNumPartitions() == 11
+    assert found.rdd.getNumPartitions() == aggregates.sample_within(rows, 0.5).rdd.getNumPartitions() == 11
     assert sorted(map(str, found.collect())) == sorted(map(str, rows.groupBy("a", "b").agg(F.count("*").alias("copies")).collect()))
