@@ -6,6 +6,9 @@ them can start such a passage, and a longer passage differs less often than the
 begins with. So starts are tried with the least length first, and those that are left
 with all lengths up to twice as much, then twice as much again. A copy of many pages has
 few starts, and the number of steps grows with the logarithm of the longest passage.
+
+Most words of a text start nothing that is found elsewhere. They are told by a slim row,
+a passage's key and the word before it; only what is left is described in full.
 """
 
 from __future__ import annotations
@@ -13,8 +16,10 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
@@ -27,6 +32,8 @@ CHUNK = 1 << 10
 TRIED = 1 << 18
 #: Odd factors that mix words into the two halves of a passage's key.
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
+#: Keys of the two hashes of a word.
+_HASHES = ("passages, first.", "passages, second")
 _PASSAGE = pa.schema([
     ("file_name", pa.string()), ("at", pa.int64()), ("size", pa.int32()), ("key_a", pa.int64()), ("key_b", pa.int64()),
     ("before", pa.int64()), ("after", pa.int64()),
@@ -36,40 +43,54 @@ _KEY = ["size", "key_a", "key_b"]
 
 
 def word_chunks(lines: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """``file_name``, ``chunk``, ``words``: the words of each file in the order of
-    ``line_no`` (then ``line_id``), cut after every ``chunk`` words."""
-    held = lines.select("file_name", "line_no", "line_id", tx.token_array("value").alias("words"))
-    held = held.withColumn("n", F.size("words")).where("n > 0")
-    # lines of one number all have the sum up to the last of them
-    rest = Window.partitionBy("file_name", "line_no").orderBy("line_id").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    placed = running_sum(held, ["file_name"], "line_no", "n", "end").withColumn("start", F.col("end") - F.sum("n").over(rest))
-    touched = F.sequence(F.floor(F.col("start") / chunk), F.floor((F.col("start") + F.col("n") - 1) / chunk))
-    parts = placed.select("file_name", "start", "n", "words", F.explode(touched).alias("chunk"))
+    """``file_name``, ``chunk``, ``text``: the words of each file in the order of
+    ``line_no`` (then ``line_id``), cut after every ``chunk`` words and joined by spaces."""
+    words = tx.token_array("value")
+    held = lines.select("file_name", "line_no", "line_id", F.array_join(words, " ").alias("text"), F.size(words).alias("n")).where("n > 0")
+    placed = running_sum(held, ["file_name"], "line_no", "n", "end", then="line_id").withColumn("start", F.col("end") - F.col("n"))
+    touched = F.sequence(F.floor(F.col("start") / chunk), F.floor((F.col("end") - 1) / chunk))
+    parts = placed.select("file_name", "start", "n", "text", F.explode(touched).alias("chunk"))
     low, part = _overlap(F.col("start"), F.col("n"), chunk, F.col("start"))
     parts = parts.select("file_name", "chunk", low.alias("low"), part.alias("part"))
-    return parts.groupBy("file_name", "chunk").agg(_in_order("low", "part").alias("words"))
+    return parts.groupBy("file_name", "chunk").agg(_in_order("low", "part").alias("text"))
 
 
 def _overlap(start: Column, n: Column, chunk: int, origin: Column) -> tuple[Column, Column]:
-    """Where ``n`` words from ``start`` on enter this row's chunk, and those of ``words``
+    """Where ``n`` words from ``start`` on enter this row's chunk, and those of ``text``
     (whose first one stands at ``origin``) that lie in both."""
     low = F.greatest(start, F.col("chunk") * chunk)
     high = F.least(start + n, (F.col("chunk") + 1) * chunk)
-    return low, F.slice("words", (low - origin + 1).cast("int"), (high - low).cast("int"))
+    return low, F.array_join(F.slice(F.split("text", " "), (low - origin + 1).cast("int"), (high - low).cast("int")), " ")
+
+
+def _in_order(place: str, text: str) -> Column:
+    """The texts of a group as one, in the order of their places."""
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(place, text))), lambda p: p[text]), " ")
+
 
+def _short_words(text: str) -> Column:
+    """The text with a digest for each word of more than 64 characters, so that a block's
+    size is bounded. Digests hold digits and are therefore never words themselves."""
+    short = F.transform(F.split(text, " "), lambda w: F.when(F.length(w) > 64, F.sha2(w, 256)).otherwise(w))
+    return F.when(F.col(text).rlike("[^ ]{65}"), F.array_join(short, " ")).otherwise(F.col(text))
 
-def _in_order(place: str, words: str) -> Column:
-    """The word lists of a group as one, in the order of their places."""
-    return F.flatten(F.transform(F.array_sort(F.collect_list(F.struct(place, words))), lambda p: p[words]))
+
+def _word_hashes(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    """Two hashes of each word of consecutive texts."""
+    words = pc.split_pattern(texts.combine_chunks(), " ").flatten().dictionary_encode()
+    different, at = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
+    return [pd.util.hash_array(different, hash_key=key, categorize=False)[at] for key in _HASHES]
 
 
 def passages_from(shortest: int, longest: int, chunk: int):
     """For a group of starts and the words from there on, all passages of these lengths."""
 
     def work(key: tuple[pa.Scalar, ...], starts: pa.Table, pieces: pa.Table) -> pa.Table:
+        if not len(starts):
+            return _PASSAGE.empty_table()
         pieces = pieces.sort_by("chunk")
         origin = pieces["chunk"][0].as_py() * chunk
-        words = [pieces[c].combine_chunks().flatten().to_numpy().view(np.uint64) for c in ("word_a", "word_b")]
+        words = _word_hashes(pieces["text"])
         first, count = starts["first"].to_numpy(), starts["count"].to_numpy()
         at = np.repeat(first - origin - np.cumsum(count) + count, count) + np.arange(count.sum())
         keys = [np.zeros(len(at), dtype=np.uint64) for _ in words]
@@ -88,10 +109,11 @@ def passages_from(shortest: int, longest: int, chunk: int):
 
 
 def _rows(file: str, at: np.ndarray, size: int, keys: list[np.ndarray], words: np.ndarray, origin: int) -> pa.Table:
-    """Passages of one length with the words beside them (null at the ends of the file)."""
-    last = len(words) - 1
-    before = pa.array(words[np.maximum(at - 1, 0)], mask=at == 0)
-    after = pa.array(words[np.minimum(at + size, last)], mask=at + size > last)
+    """Passages of one length with the words beside them. The start and the end of a
+    file count as a word that no other file has."""
+    last, edge = len(words) - 1, _word_hashes(pa.chunked_array([[file.replace(" ", "\n") + "\n"]]))[0].view(np.int64)
+    before = np.where(at == 0, edge, words[np.maximum(at - 1, 0)])
+    after = np.where(at + size > last, edge, words[np.minimum(at + size, last)])
     columns = [pa.repeat(pa.scalar(file, pa.string()), len(at)), at + origin, np.full(len(at), size, dtype=np.int32), *(k.view(np.int64) for k in keys), before, after]
     return pa.table(columns, schema=_PASSAGE)
 
@@ -101,33 +123,39 @@ def _try_lengths(chunks: DataFrame, starts: DataFrame, shortest: int, longest: i
     block = max(1, tried // (longest - shortest + 1))
     starts = starts.withColumn("block", F.floor(F.col("first") / block))
     # a block reads from one word before it to one word after its last passage
-    low, high = F.greatest(F.col("block") * block - 1, F.lit(0)), (F.col("block") + 1) * block + longest
-    read = F.sequence(F.floor(low / chunk), F.floor(high / chunk))
-    needed = starts.select("file_name", "block").distinct().select("file_name", "block", F.explode(read).alias("chunk"))
-    pieces = needed.join(chunks, ["file_name", "chunk"]).select(
-        F.col("file_name").alias("text_file"), F.col("block").alias("text_block"), "chunk",
-        F.transform("words", lambda w: F.xxhash64(w)).alias("word_a"), F.transform("words", lambda w: F.xxhash64(F.lit(1), w)).alias("word_b"),
-    )
+    if block >= chunk + longest:  # few pieces of text go to two blocks: all are dealt out
+        first = F.greatest(F.ceil((F.col("chunk") * chunk - longest) / block) - 1, F.lit(0))
+        pieces = chunks.withColumn("block", F.explode(F.sequence(first, F.floor((F.col("chunk") + 1) * chunk / block))))
+    else:
+        low, high = F.greatest(F.col("block") * block - 1, F.lit(0)), (F.col("block") + 1) * block + longest
+        read = F.sequence(F.floor(low / chunk), F.floor(high / chunk))
+        needed = starts.select("file_name", "block").distinct().select("file_name", "block", F.explode(read).alias("chunk"))
+        pieces = needed.join(chunks, ["file_name", "chunk"])
+    pieces = pieces.select(F.col("file_name").alias("text_file"), F.col("block").alias("text_block"), "chunk", _short_words("text").alias("text"))
     groups = starts.groupBy("file_name", "block").cogroup(pieces.groupBy("text_file", "text_block"))
     return groups.applyInArrow(passages_from(shortest, longest, chunk), _PASSAGE_DDL)
 
 
+def _openings(passages: DataFrame) -> DataFrame:
+    """Starts of those passages, all of one length, that differ in the word before them."""
+    differing = passages.groupBy("key_a").agg(F.min("before").alias("least"), F.max("before").alias("most")).where("least != most")
+    return passages.join(differing, "key_a", "left_semi").select("file_name", F.col("at").alias("first"), F.lit(1).alias("count"))
+
+
 def _shared(passages: DataFrame) -> DataFrame:
     """Passages of two or more files that differ in the word before them; ``complete``
     where they differ in the word after them too."""
-    sides = ["before", "after"]
+    beside = [(f, f"{name}_{side}", side) for side in ("before", "after") for name, f in (("least", F.min), ("most", F.max))]
     # by file first, so that a frequent passage leaves one row a file
     by_file = passages.groupBy(*_KEY, "file_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("at").alias("at"),
-        *[f(s).alias(f"{name}_{s}") for s in sides for name, f in (("least", F.min), ("most", F.max), ("known", F.count))],
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("at"), *[f(side).alias(name) for f, name, side in beside]
     )
     places = by_file.groupBy(*_KEY).agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("files"), F.min(F.struct("file_name", "at")).alias("place"),
-        *[f(f"{name}_{s}").alias(f"{name}_{s}") for s in sides for name, f in (("least", F.min), ("most", F.max), ("known", F.sum))],
+        *[f(name).alias(name) for f, name, _ in beside],
     )
-    differs = lambda s: (F.col(f"known_{s}") < F.col("occurrences")) | (F.col(f"least_{s}") != F.col(f"most_{s}"))
-    return places.where((F.col("files") > 1) & differs("before")).select(
-        *_KEY, "occurrences", "files", "place.file_name", "place.at", differs("after").alias("complete")
+    return places.where("files > 1 and least_before != most_before").select(
+        *_KEY, "occurrences", "files", "place.file_name", "place.at", (F.col("least_after") != F.col("most_after")).alias("complete")
     )
 
 
@@ -143,7 +171,8 @@ def repeated_passages(lines: DataFrame, least: int = 4, chunk: int = CHUNK, trie
     files) has as many passages as words, and each is a row.
     """
     chunks = materialize(word_chunks(lines, chunk))
-    starts = chunks.select("file_name", (F.col("chunk") * chunk).alias("first"), F.size("words").alias("count"))
+    starts = chunks.select("file_name", (F.col("chunk") * chunk).alias("first"), F.size(F.split("text", " ")).alias("count"))
+    starts = materialize(_openings(_try_lengths(chunks, starts, least, least, chunk, tried)))
     shortest = longest = least
     complete = []
     while True:
@@ -164,6 +193,6 @@ def _with_words(found: DataFrame, chunks: DataFrame, chunk: int) -> DataFrame:
     parts = found.withColumn("chunk", F.explode(touched)).join(chunks, ["file_name", "chunk"])
     _, part = _overlap(F.col("at"), F.col("size"), chunk, F.col("chunk") * chunk)
     parts = parts.select(*_KEY, "occurrences", "files", "chunk", part.alias("part"))
-    return parts.groupBy(*_KEY, "occurrences", "files").agg(_in_order("chunk", "part").alias("words")).select(
-        F.array_join("words", " ").alias("passage"), F.col("size").cast("bigint").alias("tokens"), "occurrences", "files"
+    return parts.groupBy(*_KEY, "occurrences", "files").agg(_in_order("chunk", "part").alias("passage")).select(
+        "passage", F.col("size").cast("bigint").alias("tokens"), "occurrences", "files"
     )

@@ -28,11 +28,12 @@ def running_sums(
     order: str,
     values: dict[str, Column],
     chunk_size: int = DEFAULT_CHUNK,
+    then: str | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``values``: the sum of that value over rows
     of the same group whose ``order`` is at or before this row's (ties
-    included). All sums share one pass: one chunk window, one chunk-total
-    aggregate and one join."""
+    included, unless the column ``then`` puts them in order). All sums share
+    one pass: one chunk window, one chunk-total aggregate and one join."""
     group = list(group)
     chunk = "_rs_chunk"
     names = list(values)
@@ -40,6 +41,8 @@ def running_sums(
     for i, name in enumerate(names):
         d = d.withColumn(f"_rs_v{i}", F.coalesce(values[name].cast("bigint"), F.lit(0).cast("bigint")))
     in_chunk = Window.partitionBy(*group, chunk).orderBy(order)
+    if then:
+        in_chunk = in_chunk.orderBy(order, then).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for i in range(len(names)):
         d = d.withColumn(f"_rs_in{i}", F.sum(f"_rs_v{i}").over(in_chunk))
     totals = d.groupBy(*group, chunk).agg(
@@ -64,11 +67,13 @@ def running_sum(
     value: Column | str,
     out: str,
     chunk_size: int = DEFAULT_CHUNK,
+    then: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same group whose
-    ``order`` is at or before this row's (ties included)."""
+    ``order`` is at or before this row's (ties included, unless the column
+    ``then`` puts them in order)."""
     value = F.col(value) if isinstance(value, str) else value
-    return running_sums(df, group, order, {out: value}, chunk_size)
+    return running_sums(df, group, order, {out: value}, chunk_size, then)
 
 
 def sums_since(

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from tessera.operators import passages
 from tessera.operators.passages import repeated_passages
 
 SCHEMA = "line_id long, file_name string, line_no long, value string"
@@ -38,7 +39,7 @@ def as_lines(files, draw):
     return rows
 
 
-@pytest.mark.parametrize(("chunk", "tried"), [(1 << 10, 1 << 18), (4, 8)])
+@pytest.mark.parametrize(("chunk", "tried"), [(1 << 10, 1 << 18), (4, 8), (4, 24)])
 def test_passages_equal_a_comparison_of_all_positions(spark, chunk, tried):
     draw = random.Random(8)
     text = lambda n, letters: [draw.choice(letters) for _ in range(n)]
@@ -58,3 +59,19 @@ def test_passages_equal_a_comparison_of_all_positions(spark, chunk, tried):
 def test_passages_of_no_lines_and_of_one_file(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
     assert repeated_passages(spark.createDataFrame([(1, "a", 1, "one two three four " * 3), (2, "b", 1, "")], SCHEMA)).count() == 0
+
+
+def test_only_words_that_can_start_a_passage_are_described_in_full(spark, monkeypatch):
+    described, shared = [], passages._shared
+    monkeypatch.setattr(passages, "_shared", lambda found: described.append(found.count()) or shared(found))
+    alone = lambda name: " ".join(f"{name}{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(600))
+    copied = " ".join(f"z{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(300))
+    rows = [(1, "one", 1, f"{alone('x')} {copied}"), (2, "two", 1, f"{alone('y')} {copied}")]
+    assert [tuple(r)[1:] for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()] == [(300, 2, 2)]
+    assert described[0] == 2
+
+
+def test_passages_with_long_words_are_whole(spark):
+    words = ["a" * 64, "é" * 65, "b" * 5000, "c"]
+    rows = [(1, "one", 1, " ".join(["x", *words, "y"])), (2, "two", 1, " ".join(words)), (3, "three", 1, " ".join([*words[:2], "b" * 4999, "c"]))]
+    assert [tuple(r) for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()] == [(" ".join(words), 4, 2, 2)]

@@ -134,6 +134,13 @@ def test_running_sum_matches_brute_force(spark):
         assert got[(g, o)] == sum(v for gg, oo, v in rows if gg == g and oo <= o)
 
 
+def test_running_sum_puts_ties_in_order(spark):
+    rows = [(o, t, 10 * o + t) for o in (1, 2, 40) for t in range(5)]
+    df = spark.createDataFrame([("g", *r) for r in reversed(rows)], "g string, o long, t long, v long")
+    got = {(r.o, r.t): r.s for r in scans.running_sum(df, ["g"], "o", "v", "s", chunk_size=16, then="t").collect()}
+    assert got == {(o, t): sum(r[2] for r in rows if r[:2] <= (o, t)) for o, t, _ in rows}
+
+
 def test_sequence_lines_keep_blank_lines(spark):
     df = _lines(spark, FILES)
     got = sequence.sequence_lines(df)
