@@ -55,6 +55,25 @@ def test_probabilities_of_all_codes_sum_to_one_and_training_helps():
     assert scorer.text_scores(codes[:5], edges, 99)[0] == pytest.approx(scores[codes[4]], rel=1e-4)
 
 
+def test_training_follows_adam_and_leaves_the_given_weights():
+    codes = np.random.default_rng(2).integers(0, 300, 3 * am.BATCH * am.STEP).astype(np.int32)
+    some = am.windows(codes, np.array([0, len(codes)]), 999)
+    given = am.start(np.bincount(codes, minlength=am.CODES))
+    kept = {name: value.copy() for name, value in given.items()}
+    found = am.train(given, some, 0.01)
+    w, mean, square = dict(kept), dict.fromkeys(kept, 0.0), dict.fromkeys(kept, 0.0)
+    for step in (1, 2, 3):
+        slopes = am.gradients(w, some[(step - 1) * am.BATCH : step * am.BATCH])
+        for name, g in slopes.items():
+            mean[name] = 0.9 * mean[name] + 0.1 * g
+            square[name] = 0.99 * square[name] + 0.01 * g * g
+            w[name] = (w[name] - 0.01 * step / 20 * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    for name, value in kept.items():
+        assert np.array_equal(given[name], value)
+        assert not np.array_equal(found[name], value)
+        assert np.abs(found[name] - w[name]).mean() < 1e-5
+
+
 def by_hand(rows):
     """Known words and base score of each text, from texts and whether they train."""
     split = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(t or "")] + [None]
