@@ -81,6 +81,25 @@ def test_incremental_load_counts_copies_over_all_files_of_a_delivery(spark, data
     assert sorted(map(str, got.collect())) == sorted(map(str, typed.collect()))
 
 
+def test_lines_of_one_delivery_are_dealt_out_once(spark, scratch, monkeypatch):
+    plans, typed = [], sj.typed_trade
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().partition("InMemoryRelation")[0]
+    monkeypatch.setattr(sj, "typed_trade", lambda checked: plans.append(plan(checked)) or typed(checked))
+    # Made-up lines: one comes twice, one has no country, one no year.
+    line = lambda country, year: (country, year, "010110", "Horses", "Export", "5", "1", "items", "1", None, "a.csv", None)
+    lines = [line("Chile", "2001")] * 2 + [line(None, "2002"), line("Peru", None), line("country_or_area", "year")]
+    trade = spark.createDataFrame(lines, ", ".join(f"{c} {'timestamp' if c == 'loaded_at' else 'string'}" for c in quality.TRADE_COLUMNS))
+    args = (f"{scratch}/typed", f"{scratch}/quarantine", f"{scratch}/manifest", f"{scratch}/ckpt")
+    for deliveries in (["first"], ["again", "and again"]):
+        for name in deliveries:
+            trade.repartition(2).write.parquet(f"{scratch}/landing/{name}")
+        sj.incremental_trade_load(spark, f"{scratch}/landing", trade.schema, *args)
+        got = sj.read_loaded_table(spark, args[0], args[2]).select("country_or_area", "year")
+        assert sorted(map(tuple, got.collect()), key=str) == [("Chile", 2001), ("Chile", 2001), (None, 2002)]
+        assert sj.read_committed(spark, args[1], args[2], "reason string").count() == 1
+    assert ["Aggregate" in p for p in plans] == [False, True]
+
+
 def test_load_sessions_join_late_lines_and_survive_restarts(spark, scratch):
     import datetime as dt
 
