@@ -71,6 +71,15 @@ def test_only_words_that_can_start_a_passage_are_described_in_full(spark, monkey
     assert described[0] == 2
 
 
+def test_a_frequent_passage_has_few_keys_to_compare(spark, monkeypatch):
+    compared, openings = [], passages._openings
+    monkeypatch.setattr(passages, "_openings", lambda keys: compared.append(keys.groupBy("key_a").count().agg({"count": "max"}).first()[0]) or openings(keys))
+    often = lambda name: " ".join(f"{name}{chr(97 + k // 26)}{chr(97 + k % 26)} one two three four" for k in range(300))
+    rows = [(1, "one", 1, often("x")), (2, "two", 1, often("y"))]
+    assert [tuple(r) for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()] == [("one two three four", 4, 600, 2)]
+    assert compared == [4]
+
+
 def test_passages_with_long_words_are_whole(spark):
     words = ["a" * 64, "é" * 65, "b" * 5000, "c"]
     rows = [(1, "one", 1, " ".join(["x", *words, "y"])), (2, "two", 1, " ".join(words)), (3, "three", 1, " ".join([*words[:2], "b" * 4999, "c"]))]
