trade_price_asof: records are shuffled once and looked up in order

Symptom: every record was shuffled to look up its last price, and its commodity, unit and load time five times more.
Evidence: on 2.4 million records, 347 MB shuffled, 107 of them for the records themselves; load times are nearly all different, so reducing records to one a load time saved nothing.
Fix: all records of a commodity and unit go to one task, which finds last prices in order of load time. Commodities with more than 131,072 records keep the lookup by load time, which shares them out.
Effect: at 1 GB of input CPU 655 -> 388 s, shuffle 3.37 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.46 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 304 -> 369 MB; at 6 GB of input CPU 3453 -> 2559 s, shuffle 20.27 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 7.50 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 472 -> 470 MB; with hot keys, at 1 GB of input CPU 745 -> 438 s, shuffle 3.37 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.46 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 304 -> 369 MB.

@@ -13,6 +13,9 @@ from tessera.session import materialize
 
 #: Costs of cuttings that differ by less are equal.
 EQUAL_COSTS = 1e-9
+#: Records of one commodity and unit that are put in order by a single task at most.
+ORDERED_TOGETHER = 1 << 17
+_ITEM = ["comm_code", "quantity_name"]
 
 
 def level_runs(values: np.ndarray) -> list[tuple[int, int]]:
@@ -83,25 +86,52 @@ def price_asof(trade: DataFrame) -> DataFrame:
     ``last_loaded_at``: the last price of the same commodity and unit that was loaded
     before it; the smallest, if several were loaded at that time.
 
+    Records of a commodity and unit are put in order by one task, which needs them once.
+    Only those with too many records for that are shared out by load time.
+    """
+    usd, quantity = num.plain_decimal("trade_usd"), num.plain_decimal("quantity")
+    records = trade.where(F.coalesce(F.col("year") != "year", F.lit(True))).select(
+        "country_or_area", "year", "comm_code", "flow", "quantity_name", "source_file", "loaded_at", F.when(quantity > 0, usd / quantity).alias("price")
+    )
+    frequent = records.groupBy(*_ITEM).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ORDERED_TOGETHER).select(*_ITEM).collect()
+    if not frequent:
+        return _last_price_in_order(records)
+    # at most one in ORDERED_TOGETHER records, so the list stays small
+    listed = F.broadcast(trade.sparkSession.createDataFrame(frequent, "code string, unit string"))
+    same = F.col("comm_code").eqNullSafe(F.col("code")) & F.col("quantity_name").eqNullSafe(F.col("unit"))
+    return _last_price_in_order(records.join(listed, same, "left_anti")).unionAll(_last_price_by_time(records.join(listed, same, "left_semi")))
+
+
+def _last_price_in_order(records: DataFrame) -> DataFrame:
+    """Last prices of commodities that one task can hold in order."""
+    # the largest is the last one loaded, and of those the one with the smallest price
+    known = F.when(F.col("price").isNotNull(), F.struct("loaded_at", F.nullif(-F.col("price"), F.lit(float("nan"))).alias("below")))
+    dealt = records.repartition(*_ITEM).withColumn("known", known)
+    last = F.expr(f"max(known) OVER (PARTITION BY {', '.join(_ITEM)} ORDER BY loaded_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)")
+    named = F.col("comm_code").isNotNull() & F.col("quantity_name").isNotNull() & F.col("loaded_at").isNotNull()
+    found = dealt.withColumn("last", last).withColumn("last", F.when(named, F.col("last")))
+    price = F.when(F.col("last").isNotNull(), F.coalesce(-F.col("last.below"), F.lit(float("nan"))))
+    return found.select(*records.columns, price.alias("last_price"), F.col("last.loaded_at").alias("last_loaded_at"))
+
+
+def _last_price_by_time(records: DataFrame) -> DataFrame:
+    """Last prices of commodities with any number of records.
+
     Prices are reduced to one per commodity, unit and load time first. Neighbouring
     load times form chunks of similar size, so a commodity with a large share of all
     records takes many tasks, and chunks hand their last price on. Records then look up
     their own load time; none are paired with each other.
     """
-    item, usd, quantity = ["comm_code", "quantity_name"], num.plain_decimal("trade_usd"), num.plain_decimal("quantity")
-    records = trade.where(F.coalesce(F.col("year") != "year", F.lit(True))).select(
-        "country_or_area", "year", "comm_code", "flow", "quantity_name", "source_file", "loaded_at", F.when(quantity > 0, usd / quantity).alias("price")
-    )
-    times = records.groupBy(*item, "loaded_at").agg(F.min("price").alias("price"))
-    times = materialize(times.repartitionByRange(*item, "loaded_at").withColumn("chunk", F.spark_partition_id()))
+    times = records.groupBy(*_ITEM, "loaded_at").agg(F.min("price").alias("price"))
+    times = materialize(times.repartitionByRange(*_ITEM, "loaded_at").withColumn("chunk", F.spark_partition_id()))
     known = F.when(F.col("price").isNotNull(), F.struct("loaded_at", "price"))
     before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
-    inside = times.withColumn("last", F.max(known).over(before(Window.partitionBy(*item, "chunk").orderBy("loaded_at"))))
-    ends = times.groupBy(*item, "chunk").agg(F.max(known).alias("end"))
-    ends = ends.select(*item, "chunk", F.max("end").over(before(Window.partitionBy(*item).orderBy("chunk"))).alias("carried"))
+    inside = times.withColumn("last", F.max(known).over(before(Window.partitionBy(*_ITEM, "chunk").orderBy("loaded_at"))))
+    ends = times.groupBy(*_ITEM, "chunk").agg(F.max(known).alias("end"))
+    ends = ends.select(*_ITEM, "chunk", F.max("end").over(before(Window.partitionBy(*_ITEM).orderBy("chunk"))).alias("carried"))
     last = F.coalesce("last", "carried")
-    earlier = inside.join(ends, [*item, "chunk"]).select(*item, "loaded_at", last["price"].alias("last_price"), last["loaded_at"].alias("last_loaded_at"))
-    return records.join(earlier, [*item, "loaded_at"], "left").select(*records.columns, "last_price", "last_loaded_at")
+    earlier = inside.join(ends, [*_ITEM, "chunk"]).select(*_ITEM, "loaded_at", last["price"].alias("last_price"), last["loaded_at"].alias("last_loaded_at"))
+    return records.join(earlier, [*_ITEM, "loaded_at"], "left").select(*records.columns, "last_price", "last_loaded_at")
 
 
 def price_index(trade: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def test_value_breaks_of_a_country(spark):
     assert found[0]["change"] is None and found[1]["change"] == pytest.approx(10) and found[2]["change"] is None
 
 
-def test_last_price_equals_a_nested_loop(spark):
+@pytest.mark.parametrize("together", [1 << 17, 100, 0])
+def test_last_price_equals_a_nested_loop(spark, monkeypatch, together):
+    monkeypatch.setattr(trade_series, "ORDERED_TOGETHER", together)
     draw = random.Random(2)
     rows = [
         line(code=draw.choice(["1", "1", "1", "2"]), usd=draw.choice(["5", "12", "n/a", "-3", "8."]), quantity=draw.choice(["2", "4", "0", "", "-1", None]),
@@ -94,6 +96,25 @@ def test_last_price_equals_a_nested_loop(spark):
     assert sorted(map(str, got)) == sorted(map(str, want))
 
 
+@pytest.mark.parametrize("together", [1 << 17, 0])
+def test_last_price_of_records_without_code_unit_or_time(spark, monkeypatch, together):
+    monkeypatch.setattr(trade_series, "ORDERED_TOGETHER", together)
+    untimed = (*line(code="3", usd="9")[:-1], None)
+    endless = {"usd": "9" * 400, "quantity": "9" * 400}  # each infinite, so their price is no number
+    rows = [line(code=None), line(code=None, minutes=1), line(unit=None), line(unit=None, minutes=1), untimed, untimed, line(code="3")]
+    rows += [line(code="4", **endless), line(code="4", minutes=1, **endless), line(code="4", usd="7", minutes=1), line(code="4", minutes=2)]
+    found = trade_series.price_asof(spark.createDataFrame(rows, FIELDS)).where("last_price IS NOT NULL").collect()
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    got = sorted((r["comm_code"], str(r["loaded_at"]), str(r["last_price"]), str(r["last_loaded_at"])) for r in found)
+    assert got == [("3", str(T0), "9.0", "None"), *[("4", str(at(1)), "nan", str(T0))] * 2, ("4", str(at(2)), "7.0", str(at(1)))]
+
+
+def test_records_are_shuffled_once_for_their_last_price(spark):
+    found = trade_series.price_asof(spark.createDataFrame([line(), line(minutes=1)], FIELDS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("block", [512, 4])
 def test_product_space_equals_one_list_of_all_links(spark, monkeypatch, block):
     monkeypatch.setattr(product_space, "MERGED", 3)
