@@ -209,6 +209,19 @@ def test_rows_of_one_batch_are_read_by_many_tasks(spark, scratch):
     assert sum(r["count"] for r in per_task) == 8000 and len(per_task) > 1
 
 
+def test_only_rows_of_committed_attempts_are_read(spark, scratch):
+    for k, attempt in enumerate(("batch_id=0/attempt=a2", "batch_id=0/attempt=a1", "batch_id=3/attempt=a4", "batch_id=3/attempt=a3", "batch_id=12/attempt=a5")):
+        spark.range(k, k + 1).write.parquet(f"{scratch}/typed/{attempt}")
+        # one was stopped while its counts were written
+        spark.range(9).write.parquet(f"{scratch}/manifest/{attempt}{'/_temporary/0' if attempt[-1] == '3' else ''}")
+    spark.range(1).write.parquet(f"{scratch}/manifest/batch_id=13/attempt=a6")  # a batch without valid lines
+    spark.range(0).write.parquet(f"{scratch}/typed/batch_id=13/attempt=a6")
+    rows = sj.read_committed(spark, f"{scratch}/typed", f"{scratch}/manifest", "id long")
+    assert sorted((r["id"], r["batch_id"]) for r in rows.collect()) == [(1, 0), (2, 3), (4, 12)]
+    assert all("/typed/" in file for file in rows.inputFiles())
+    assert sj.read_committed(spark, f"{scratch}/typed", f"{scratch}/none", "id long").count() == 0
+
+
 def test_the_log_of_runs_is_read_once_for_all_runs(spark, scratch, monkeypatch):
     reads, read = [], upsert.applied_runs
     monkeypatch.setattr(upsert, "applied_runs", lambda *args: reads.append(args) or read(*args))
